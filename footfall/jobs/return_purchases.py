@@ -1,0 +1,34 @@
+"""Who will buy next: a purchase model whose features and labels both come from the clickstream."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.domain import PURCHASE, SEED
+from footfall.functions.times import utc_time
+from footfall.operators.features import Examples
+from footfall.operators.logistic import LogisticModel
+from footfall.operators.sessions import user_activity
+from footfall.operators.splits import TRAIN, subset, train_test_split
+from footfall.runtime.workspace import materialize
+
+MEASURES = ("visits", "seconds_on_site", "purchases")
+
+
+def predict_later_purchases(
+    events: DataFrame, cutoff: str, test_share: float = 0.3, seed: int = SEED
+) -> DataFrame:
+    """Predict from each user's history before ``cutoff`` whether they buy from then on.
+
+    Every user with a history gets a row with its measures, the ``label``, the ``subset`` and the
+    ``probability``. The measures enter the model as ``ln(1 + x)``, which tames shared accounts.
+    """
+    is_history = F.col("ts") < utc_time(cutoff)
+    later_purchases = events.where(~is_history & (F.col("event") == PURCHASE))
+    buyers = later_purchases.select("user_id", F.lit(1).alias("label")).distinct()
+    history = user_activity(events.where(is_history)).select("user_id", *MEASURES)
+    users = materialize(history.join(buyers, "user_id", "left").fillna(0, ["label"]))
+
+    features = {f"log_{name}": F.log1p(name) for name in MEASURES}
+    split = train_test_split(users, "user_id", test_share, seed).withColumns(features)
+    model = LogisticModel.fit(Examples(subset(split, TRAIN), "user_id", "label", tuple(features)))
+    return model.predict(split).select("user_id", *MEASURES, "label", "subset", "probability")

@@ -1,0 +1,60 @@
+"""Streaming jobs over the clickstream and the customer records."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.domain import PURCHASE, SESSION_GAP_MINUTES
+from footfall.functions.times import epoch_day
+from footfall.operators import traffic
+from footfall.operators.dashboard import key_figures
+from footfall.streaming.incremental import EventStore, SessionTable
+from footfall.streaming.sinks import Destination, LiveTable
+
+
+def store_events(events: DataFrame, destination: Destination) -> LiveTable:
+    """Land each event once in an :class:`EventStore`, however often it is delivered."""
+    store = EventStore(events.sparkSession, destination.table_folder)
+    return LiveTable(destination.for_each_batch(events, store.apply), store.read)
+
+
+def track_sessions(
+    events: DataFrame, destination: Destination, gap_minutes: float = SESSION_GAP_MINUTES
+) -> LiveTable:
+    """Keep a :class:`SessionTable` current, open sessions included.
+
+    Spark's ``session_window`` would have to drop late rows, or else emit all sessions every batch.
+    """
+    table = SessionTable(events.sparkSession, destination.table_folder, gap_minutes)
+    return LiveTable(destination.for_each_batch(events, table.apply), table.read)
+
+
+def track_hourly_events(events: DataFrame, destination: Destination) -> LiveTable:
+    """Keep ``events`` and ``revenue`` per hour and event type current."""
+    totals = traffic.hourly_volume(events, ["event"], traffic.revenue())
+    return destination.keep_current(totals, ["hour_start", "event"], epoch_day(F.col("hour_start"), 28))
+
+
+def track_page_reach(events: DataFrame, destination: Destination) -> LiveTable:
+    """Keep ``events`` and estimated ``users`` per page current. A page's state is one fixed sketch."""
+    return destination.keep_current(traffic.page_reach(events, exact=False), ["page"])
+
+
+def track_daily_conversion(events: DataFrame, destination: Destination) -> LiveTable:
+    """Keep each day's exact ``buyers``, ``visitors`` and ``conversion`` current."""
+    bought = F.col("bought")
+    roles = traffic.dated_events(events).select(
+        "event_date", "user_id", (F.col("event") == PURCHASE).alias("bought")
+    )
+    return destination.keep_daily_summary(
+        roles.dropna(),
+        "event_date",
+        ["user_id", "bought"],
+        F.count_if(bought).alias("buyers"),
+        F.count_if(~bought).alias("visitors"),
+        F.try_divide(F.count_if(bought), F.count_if(~bought)).alias("conversion"),
+    )
+
+
+def track_region_figures(customers: DataFrame, destination: Destination) -> LiveTable:
+    """Keep the dashboard's key figures per region current as customer records arrive."""
+    return destination.keep_current(key_figures(customers, ["region"]), ["region"])
