@@ -58,11 +58,11 @@ class Draws:
             raise ValueError("give each value a weight of 0 or more, and at least one above 0")
         *edges, whole = accumulate(weights)
         draw = self.unit(name) * whole
-        below_edge = [F.when(draw < edge, value) for edge, value in zip(edges, values)]
-        return F.coalesce(*below_edge, F.lit(values[-1]))
+        edges_passed = sum(((draw >= edge).cast("int") for edge in edges), F.lit(0))
+        return F.lit(list(values))[edges_passed]
 
     def poisson(self, name: str, mean: float) -> Column:
-        """By looking the draw up in the distribution, so meant for means up to a few hundred."""
+        """By looking the draw up in the distribution, so meant for means up to about 100."""
         counts = range(math.ceil(mean + 8 * math.sqrt(mean) + 10))
         weights = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts]
         return self.choice(name, counts, weights)

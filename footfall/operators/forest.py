@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.domain import SEED
+from footfall.functions.evaluation import computed_once
 from footfall.operators.features import Examples, all_finite, feature_array
 from footfall.operators.metrics import with_prediction
+from footfall.runtime.parallel import spread
 from footfall.sources.tables import inline_table
 
 # While a forest grows, each row carries a bootstrap count and a node id for every tree.
@@ -74,9 +76,11 @@ class ForestModel:
         complete = all_finite(self.features)
         zeros = F.lit([0.0] * len(self.features))
         values = F.when(complete, feature_array(self.features)).otherwise(zeros)
-        scored = self.trees.transform(
-            rows.select(F.struct("*").alias("row"), array_to_vector(values).alias("features"))
-        ).select("row.*", vector_to_array("probability")[1].alias("probability"))
+        inputs = spread(rows).select(
+            F.struct("*").alias("row"), array_to_vector(values).alias("features")
+        )
+        vote = computed_once(vector_to_array("probability")[1])
+        scored = self.trees.transform(inputs).select("row.*", vote.alias("probability"))
         return with_prediction(scored, F.when(complete, F.col("probability")))
 
     def importances(self, spark: SparkSession) -> DataFrame:

@@ -16,6 +16,9 @@ from footfall.sources.tables import inline_table
 
 TOLERANCE = 1e-10
 
+# With fewer rows, a task spends longer sending its gradient than computing it.
+MIN_ROWS_PER_TASK = 25_000
+
 # The conditioning row's value in every feature, and what it adds to each feature's sum of squares.
 CONDITIONING_VALUE = 1e9
 CONDITIONING_MASS = 16.0
@@ -48,7 +51,7 @@ def fit_coefficients(
         standardization=False,
         maxIter=max_iterations,
         tol=TOLERANCE,
-    ).fit(weighted.union(conditioning))
+    ).fit(weighted.union(conditioning).coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)))
     return Coefficients(model.coefficients.toArray().tolist(), model.intercept)
 
 

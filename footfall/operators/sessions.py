@@ -154,7 +154,7 @@ def compare_gaps(events: DataFrame, gaps_minutes: Sequence[int]) -> DataFrame:
     return every_gap.join(stats, "gap_minutes", "left").fillna(0, ["sessions"])
 
 
-def daily_session_stats(session_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def daily_session_stats(session_rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per ``start_date``: sessions, their mean length, and a median within ``1/accuracy`` by rank."""
     return session_rows.groupBy(F.col("started_at").cast("date").alias("start_date")).agg(
         F.count("*").alias("sessions"),

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import computed_once
 from footfall.operators.logistic import Coefficients, fit_coefficients, sigmoid, weight_table
 from footfall.operators.tfidf import MAX_TERMS, Vocabulary, scale_vectors
 from footfall.runtime.parallel import run_concurrently, spread
@@ -122,7 +123,7 @@ class TextClassifier:
             rows = scale_vectors(rows, "features", regression.weights, f"_products_{index}")
             products = F.unwrap_udt(f"_products_{index}")["values"]
             margins.append(F.aggregate(products, F.lit(regression.intercept), lambda a, b: a + b))
-        return rows.select(*documents.columns, F.array(*margins).alias("_margins"))
+        return rows.select(*documents.columns, computed_once(F.array(*margins)).alias("_margins"))
 
 
 def is_labelled(classes: Sequence[str] | None = None) -> Column:

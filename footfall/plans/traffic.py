@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.clickstream_report import run_clickstream_report, summarize, write_report_tables
+from footfall.jobs.clickstream_report import (
+    run_clickstream_report,
+    summarize,
+    summary_lines,
+    write_report_tables,
+)
 from footfall.jobs.partition_trial import run_partition_trial
 from footfall.operators import traffic
 from footfall.operators.joins import stack
@@ -53,6 +58,11 @@ FROM totals
 """
 
 
+def clickstream_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact summary as lines of display text, for a terminal or a message."""
+    return summary_lines(clickstream_summary_exact(spark, data_dir))
+
+
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's three CSV tables with exact counts, and return what the files hold."""
     output = OutputFolder(scratch_folder(spark, "report-tables"))

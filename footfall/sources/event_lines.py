@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.domain import EVENTS, PAGES
 from footfall.functions.categories import within_domain
+from footfall.functions.evaluation import computed_once
+from footfall.runtime.parallel import spread
 from footfall.sources.files import OutputFolder
 
 FIELDS = ("event_id", "user_id", "ts", "page", "event", "price")
@@ -58,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         price.try_cast("double"),
     )
     typed = {name: F.when(F.col("status") == OK, value) for name, value in zip(FIELDS, values)}
-    return trimmed.withColumn("status", status).withColumns(typed).drop("_fields")
+    return trimmed.withColumn("status", computed_once(status)).withColumns(typed).drop("_fields")
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> Ingest:
@@ -68,7 +70,7 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> Ingest:
     ``ingest/outcome=quarantine``, so they can never be from different runs.
     """
     accepted = F.col("status") == OK
-    routed = parse_lines(lines).select(
+    routed = parse_lines(spread(lines)).select(
         "line_id",
         *FIELDS,
         *(F.when(~accepted, F.col(name)).alias(name) for name in ("file_name", "raw_line", "status")),

@@ -13,6 +13,7 @@ from footfall.functions.numeric import finite
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -58,6 +59,6 @@ class OutputFolder:
 
     def parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Parquet, optionally in one folder per value of a column."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.option("partitionOverwriteMode", "STATIC")
         writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=partition_by)
         return read_files(rows.sparkSession, f"{self.path}/{name}", "parquet", rows.schema)

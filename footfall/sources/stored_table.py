@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.runtime.filesystem import list_names, publish_text, read_text
-from footfall.runtime.workspace import cached
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,34 +48,27 @@ class StoredTable:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def upsert(
-        self,
-        load: int,
-        changes: DataFrame,
-        merge: Merge,
-        affected: Callable[[DataFrame], set[str]] | None = None,
-    ) -> bool:
-        """Apply a load unless it was applied before, and say whether it was new.
-
-        Args:
-            changes: The load's rows, in the table's columns.
-            merge: Turns the affected partitions' rows and the changes into their replacement.
-            affected: Finds the partitions to rewrite; by default, those the changes belong in.
+    def holds(self, load: int) -> bool:
+        return load in self.applied_loads()
+
+    def rewrite(
+        self, load: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Apply a load: replace the rows of ``partitions`` by what ``update`` makes of them.
+
+        Resulting rows that belong in other partitions are added there. If the table already holds
+        the load, nothing happens.
         """
         applied = self.applied_loads()
         if load in applied:
-            return False
+            return
         attempt = f"data/{len(applied):010d}_{uuid.uuid4().hex}"
-        with cached(changes):
-            rewritten = (affected or self.partitions_of)(changes)
-            merged = merge(self.read(rewritten), changes).withColumn("period", self._partition_name())
-            merged.hint("rebalance", "period").write.parquet(
-                f"{self.folder}/{attempt}", partitionBy="period"
-            )
-        kept = [folder for folder in self._current_folders() if _partition_of(folder) not in rewritten]
+        rows = update(self.read(partitions)).withColumn("period", self._partition_name())
+        writer = rows.hint("rebalance", "period").write.partitionBy("period")
+        writer.parquet(f"{self.folder}/{attempt}")
+        kept = [path for path in self._current_folders() if _partition_of(path) not in partitions]
         commit = f"{self.folder}/commits/{len(applied):010d}_load_{load}.json"
         publish_text(self.spark, commit, json.dumps(kept + self._folders_in(attempt)))
-        return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that later loads replaced or that failed loads left, for a retention job.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions.times import utc_time
 from footfall.sources.files import OutputFolder
 
+SAMPLES_PER_SLICE = 2_000
+
 
 def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataFrame:
     """Write all rows to ``events_by_time``, a folder per ``slice_no``, and return the stored table.
@@ -20,9 +22,9 @@ def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataF
     for number, end in enumerate(ends, start=1):
         slice_no = slice_no.when(ts <= utc_time(end), number)
     arranged = (
-        # The second key lets a mass of rows with one time, or none, span several tasks.
-        events.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange("ts", "_origin")
+        # The salt lets a mass of rows with one time, even of identical rows, span several tasks.
+        events.withColumn("_salt", F.hash(*events.columns, F.spark_partition_id()))
+        .repartitionByRange("ts", "_salt")
         .select(*events.columns, slice_no.otherwise(len(ends) + 1).alias("slice_no"))
         .sortWithinPartitions("slice_no", "ts")
     )
@@ -30,16 +32,17 @@ def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataF
 
 
 def _slice_ends(times: DataFrame, slices: int) -> list[str]:
-    """The last time of every slice but the final one.
+    """The last time of every slice but the final one: quantiles of a sample of the times.
 
-    One pass usually finds them. When several quantiles fall on one very frequent time, the
-    missing ends are sought among the other times.
+    When several quantiles fall on one very frequent time, the missing ends are sought among the
+    other times.
     """
     ends: set[str] = set()
-    while (missing := slices - 1 - len(ends)) > 0:
+    while (missing := slices - 1 - len(ends)) > 0 and (size := times.count()):
+        sample = times.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
         shares = [(index + 1) / (missing + 1) for index in range(missing)]
-        found = times.agg(F.percentile_approx("ts", shares).cast("array<string>")).first()[0]
-        if not found or ends.issuperset(found):
+        found = sample.agg(F.percentile_approx("ts", shares).cast("array<string>")).first()[0]
+        if ends.issuperset(found):
             break
         ends.update(found)
         times = times.where(~F.col("ts").isin([utc_time(end) for end in found]))

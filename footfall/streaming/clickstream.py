@@ -25,7 +25,8 @@ def track_sessions(
     Spark's ``session_window`` would have to drop late rows, or else emit all sessions every batch.
     """
     table = SessionTable(events.sparkSession, destination.table_folder, gap_minutes)
-    return LiveTable(destination.for_each_batch(events, table.apply), table.read)
+    query = destination.for_each_batch(events.select("user_id", "ts"), table.apply)
+    return LiveTable(query, table.read)
 
 
 def track_hourly_events(events: DataFrame, destination: Destination) -> LiveTable:

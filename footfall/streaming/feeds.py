@@ -1,5 +1,7 @@
 """Tables as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.runtime.workspace import scratch_folder
@@ -24,6 +26,7 @@ def replay_table(
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches:
-        folder, files = scratch_folder(spark, name), max(batches, table.rdd.getNumPartitions())
+        folder = scratch_folder(spark, name)
+        files = batches * math.ceil(max(1, table.rdd.getNumPartitions()) / batches)
         table.repartitionByRange(files, arrival).write.parquet(folder)
     return watch_folder(spark, folder, SCHEMAS[name], files // batches)

@@ -1,39 +1,59 @@
 """Stored tables that take the clickstream load by load, never reading an earlier load again.
 
-``apply(load, events)`` merges one load and says whether it was new; a repeated load changes
-nothing. A scheduler can call it directly, and the streaming jobs call it for each batch.
+``apply(load, events)`` merges one numbered load; a repeated load changes nothing. A scheduler can
+call it directly, and the streaming jobs call it for each batch.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.domain import SESSION_GAP_MINUTES
 from footfall.functions.times import epoch_day, epoch_seconds, from_epoch_seconds
-from footfall.operators.sessions import activity_cells, gap_seconds, merge_spans
+from footfall.operators.sessions import activity_cells, gap_seconds, merge_spans, timed_events
 from footfall.operators.traffic import hourly_volume, revenue
 from footfall.sources.stored_table import StoredTable
 from footfall.sources.tables import SCHEMAS
 
 
-class HourlyPageTable:
-    """``events``, ``revenue`` and the ``last_load`` that added to them, per hour and page."""
+class IncrementalTable(ABC):
+    """A stored table that knows which partitions a load affects, and how."""
 
-    SCHEMA = "hour_start timestamp_ntz, page string, events bigint, revenue double, last_load int"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = StoredTable(spark, folder, self.SCHEMA, epoch_day(F.col("hour_start"), 7))
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column) -> None:
+        self.stored = StoredTable(spark, folder, schema, partition)
 
     def read(self) -> DataFrame:
         return self.stored.read()
 
-    def apply(self, load: int, events: DataFrame) -> bool:
-        totals = hourly_volume(events, ["page"], revenue()).withColumn("last_load", F.lit(load))
-        return self.stored.upsert(load, totals, self._add)
+    def apply(self, load: int, events: DataFrame) -> None:
+        if not self.stored.holds(load):
+            affected = self._affected(events)
+            self.stored.rewrite(load, affected, lambda rows: self._merge(rows, events, load))
+
+    @abstractmethod
+    def _affected(self, events: DataFrame) -> set[str]:
+        """The partitions whose stored rows the events may change."""
+
+    @abstractmethod
+    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
+        """What those rows become."""
+
+
+class HourlyPageTable(IncrementalTable):
+    """``events``, ``revenue`` and the ``last_load`` that added to them, per hour and page."""
 
-    @staticmethod
-    def _add(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = "hour_start timestamp_ntz, page string, events bigint, revenue double, last_load int"
+        super().__init__(spark, folder, schema, epoch_day(F.col("hour_start"), span_days=7))
+
+    def _affected(self, events: DataFrame) -> set[str]:
+        return self.stored.partitions_of(events.select(F.col("ts").alias("hour_start")))
+
+    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
+        added = hourly_volume(events, ["page"], revenue()).withColumn("last_load", F.lit(load))
         return (
-            stored.unionByName(totals)
+            stored.unionByName(added)
             .groupBy("hour_start", "page")
             .agg(
                 F.sum("events").alias("events"),
@@ -43,89 +63,79 @@ class HourlyPageTable:
         )
 
 
-class SessionTable:
+class SessionTable(IncrementalTable):
     """One row per session. A late event may move a session's start or join two sessions.
 
     Sessions are stored by their first and last day. They have no greatest length, and this way a
     load rewrites just those whose days come within a gap of one of its events.
     """
 
-    SCHEMA = (
-        "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint, "
-        "first_load int, last_load int"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: float = SESSION_GAP_MINUTES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_minutes: float = SESSION_GAP_MINUTES
+    ) -> None:
+        schema = (
+            "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint, "
+            "first_load int, last_load int"
+        )
         days = F.concat_ws("_", epoch_day(F.col("started_at")), epoch_day(F.col("ended_at")))
-        self.stored = StoredTable(spark, folder, self.SCHEMA, days)
+        super().__init__(spark, folder, schema, days)
         self.gap_minutes = gap_minutes
 
-    def read(self) -> DataFrame:
-        return self.stored.read()
+    def _affected(self, events: DataFrame) -> set[str]:
+        gap = gap_seconds(self.gap_minutes)
+        reach_by_day = (
+            timed_events(events)
+            .groupBy(F.col("ts").cast("date"))
+            .agg(
+                epoch_day(from_epoch_seconds(F.min("second") - gap)).alias("first"),
+                epoch_day(from_epoch_seconds(F.max("second") + gap)).alias("last"),
+            )
+            .collect()
+        )
 
-    def apply(self, load: int, events: DataFrame) -> bool:
-        cells = activity_cells(events, self.gap_minutes).drop("cell")
-        cells = cells.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        return self.stored.upsert(load, cells, self._merge, self._within_reach)
+        def is_within_reach(partition: str) -> bool:
+            first, last = map(int, partition.split("_"))
+            return any(first <= reach["last"] and reach["first"] <= last for reach in reach_by_day)
 
-    def _within_reach(self, cells: DataFrame) -> set[str]:
-        def days_of(partition: str) -> tuple[int, ...]:
-            return tuple(map(int, partition.split("_")))
+        return set(filter(is_within_reach, self.stored.partitions()))
 
-        gap = gap_seconds(self.gap_minutes)
-        widened = cells.select(
-            from_epoch_seconds(F.col("first_second") - gap).alias("started_at"),
-            from_epoch_seconds(F.col("last_second") + gap).alias("ended_at"),
-        )
-        stored = {partition: days_of(partition) for partition in self.stored.partitions()}
-        reach = [days_of(partition) for partition in self.stored.partitions_of(widened)]
-        return {
-            partition
-            for partition, (first, last) in stored.items()
-            if any(first <= end and start <= last for start, end in reach)
-        }
-
-    def _merge(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
-        spans = stored.withColumns(
+    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
+        loads = {"first_load": F.min, "last_load": F.max}
+        cells = activity_cells(events, self.gap_minutes).drop("cell")
+        cells = cells.withColumns(dict.fromkeys(loads, F.lit(load)))
+        earlier = stored.withColumns(
             {
                 "first_second": epoch_seconds(F.col("started_at")),
                 "last_second": epoch_seconds(F.col("ended_at")),
             }
-        ).select(*cells.columns)
-        loads = {"first_load": F.min, "last_load": F.max}
-        return merge_spans(spans.unionByName(cells), self.gap_minutes, loads).select(*stored.columns)
+        )
+        spans = earlier.select(*cells.columns).union(cells)
+        return merge_spans(spans, self.gap_minutes, loads).select(*stored.columns)
 
 
-class EventStore:
+class EventStore(IncrementalTable):
     """Each event once, as it first arrived, with the number of its ``deliveries``.
 
     Events are stored by day of arrival. A load reads just the stored ids to find the days that
     hold its events, which are normally the last few, and rewrites only those.
     """
 
-    SCHEMA = f"{SCHEMAS['web_events']}, deliveries bigint"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = StoredTable(spark, folder, self.SCHEMA, epoch_day(F.col("received_at")))
-
-    def read(self) -> DataFrame:
-        return self.stored.read()
-
-    def apply(self, load: int, events: DataFrame) -> bool:
-        deliveries = events.withColumn("deliveries", F.lit(1).cast("bigint"))
-        return self.stored.upsert(load, deliveries, self._keep_earliest, self._days_to_rewrite)
+        schema = f"{SCHEMAS['web_events']}, deliveries bigint"
+        super().__init__(spark, folder, schema, epoch_day(F.col("received_at")))
 
-    def _days_to_rewrite(self, deliveries: DataFrame) -> set[str]:
-        known = self.read().join(deliveries.select("event_id").distinct(), "event_id", "left_semi")
-        return self.stored.partitions_of(known.unionByName(deliveries))
+    def _affected(self, events: DataFrame) -> set[str]:
+        known = self.read().join(events.select("event_id").distinct(), "event_id", "left_semi")
+        return self.stored.partitions_of(known.select("received_at").union(events.select("received_at")))
 
-    @staticmethod
-    def _keep_earliest(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
         details = [name for name in stored.columns if name not in ("event_id", "deliveries")]
-        earliest: Column = F.min_by(F.struct(*details), "received_at")
         return (
-            stored.unionByName(deliveries)
+            stored.unionByName(events.withColumn("deliveries", F.lit(1)))
             .groupBy("event_id")
-            .agg(earliest.alias("earliest"), F.sum("deliveries").alias("deliveries"))
+            .agg(
+                F.min_by(F.struct(*details), "received_at").alias("earliest"),
+                F.sum("deliveries").alias("deliveries"),
+            )
             .select("event_id", "earliest.*", "deliveries")
         )

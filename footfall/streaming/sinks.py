@@ -3,7 +3,6 @@
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.functions.times import epoch_day
 from footfall.operators.joins import join_matching_nulls
 from footfall.runtime.workspace import cached
-from footfall.sources.stored_table import Merge, StoredTable
+from footfall.sources.stored_table import StoredTable
 
 # For state that grows with the input: keep it on disk, and checkpoint only what each batch changed.
 STATE_ON_DISK = {
@@ -52,7 +51,7 @@ class Destination:
         return f"{self.folder}/table"
 
     def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[int, DataFrame], object]
+        self, stream: DataFrame, apply: Callable[[int, DataFrame], None]
     ) -> StreamingQuery:
         """Call ``apply`` with each batch's number and rows. A restart may repeat the last call."""
         writer = stream.writeStream.outputMode("update")
@@ -64,8 +63,13 @@ class Destination:
         """Mirror a streaming aggregate: each batch replaces the rows whose ``keys`` it changed."""
         partition = F.lit(0) if partition is None else partition
         table = StoredTable(totals.sparkSession, self.table_folder, totals.schema, partition)
-        query = self.for_each_batch(totals, partial(table.upsert, merge=_replace_by(keys)))
-        return LiveTable(query, table.read)
+
+        def apply(batch: int, changed: DataFrame) -> None:
+            # Computing a batch is what advances the stream's state, so even a repeat is computed.
+            with cached(changed):
+                table.rewrite(batch, table.partitions_of(changed), _replace_with(changed, keys))
+
+        return LiveTable(self.for_each_batch(totals, apply), table.read)
 
     def keep_daily_summary(
         self, facts: DataFrame, date: str, identity: Sequence[str], *aggregates: Column
@@ -82,16 +86,13 @@ class Destination:
         def summarize(days: Collection[str]) -> DataFrame:
             return seen.read(days).groupBy(date).agg(*aggregates)
 
-        def remember(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return stored.unionByName(arrived).dropDuplicates(keys)
-
         table = StoredTable(spark, self.table_folder, summarize([]).schema, F.lit(0))
 
         def apply(batch: int, rows: DataFrame) -> None:
-            with cached(rows):
-                days = seen.partitions_of(rows)
-                seen.upsert(batch, rows, remember, lambda _: days)
-            table.upsert(batch, summarize(days), _replace_by([date]))
+            with cached(rows.dropDuplicates(keys)) as arrived:
+                days = seen.partitions_of(arrived)
+                seen.rewrite(batch, days, lambda known: known.union(arrived).dropDuplicates(keys))
+            table.rewrite(batch, table.partitions(), _replace_with(summarize(days), [date]))
 
         return LiveTable(self.for_each_batch(facts, apply), table.read)
 
@@ -108,12 +109,12 @@ class Destination:
             return writer.start()
 
 
-def _replace_by(keys: Sequence[str]) -> Merge:
-    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
+def _replace_with(changed: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    def update(stored: DataFrame) -> DataFrame:
         unchanged = join_matching_nulls(stored, changed.select(*keys), keys, "left_anti")
         return unchanged.unionByName(changed)
 
-    return replace
+    return update
 
 
 @contextmanager
