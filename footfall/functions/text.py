@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of two or more Unicode letters, numbers or underscores. Java's \w covers ASCII only.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Runs of two or more Unicode letters, numbers or underscores. Java's \w covers just the ASCII ones.
+TOKEN_PATTERN = r"[\w\p{L}\p{N}]{2,}"
 
 
 def lower_case(text: Column) -> Column:

@@ -1,11 +1,14 @@
-"""Seeded train and test splits of exact size.
+"""Seeded train and test splits of exact size, for tables with a unique key.
 
 ``randomSplit`` and ``sampleBy`` give sizes that are only approximate and members that depend on
 the partitioning. Here every row draws a number from its key, and the lowest draws are held out.
-The table itself is never sorted or shuffled: counts per bucket of draws show which buckets are
-held out whole, and only the keys of the one bucket in which a quota runs out are put in order.
+
+The table itself is never sorted or shuffled. Counts per bucket of draws show in which bucket the
+last held-out draw lies, and only the keys of that bucket are put in order. Buckets are even,
+whatever the data, because the draws are.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -20,17 +23,23 @@ from footfall.runtime.parallel import broadcast_if_small
 from footfall.runtime.workspace import materialize
 
 TRAIN, TEST = "train", "test"
+
+# 16,384 buckets: few enough for one task to add up, small enough for one task to sort.
 BUCKET_BITS = 14
 
 
 def train_test_split(
     rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED
 ) -> DataFrame:
-    """Add ``subset``: ``test`` for ``ceil(n * test_share)`` rows, else ``train``. Keys are unique."""
-    drawn = _with_draws(rows, key, seed)
-    buckets = materialize(drawn.groupBy("_bucket").agg(F.count("*").alias("_size")))
-    quota = _test_rows(buckets.agg(total("_size")).first()[0], test_share)
-    return _hold_out(drawn, buckets.withColumn("_quota", F.lit(quota)), []).drop("_quota")
+    """Add ``subset``: ``test`` for ``ceil(n * test_share)`` of the n rows, else ``train``."""
+    draw = _draw(key, seed)
+    buckets, size = _count_buckets(rows, draw, [])
+    quotas = buckets.withColumn("_quota", F.lit(_test_rows(size, test_share)))
+    last = _last_test_draws(rows, draw, quotas, []).select("_last.*").first()
+    if last is None:
+        return rows.withColumn("subset", F.lit(TRAIN))
+    limit = F.struct(F.lit(last.bits).alias("bits"), F.lit(last.key).alias("key"))
+    return rows.withColumn("subset", _subset(draw, limit))
 
 
 def stratified_split(
@@ -41,13 +50,15 @@ def stratified_split(
     Test places are dealt to the labels by largest remainder, ties going to the first label. The
     added column ``class_test_rows`` is the number that the row's label got.
     """
-    drawn = _with_draws(rows.where(F.col(label).isNotNull()), key, seed)
-    buckets = materialize(drawn.groupBy(label, "_bucket").agg(F.count("*").alias("_size")))
-    size = buckets.agg(total("_size")).first()[0]
-    classes = buckets.groupBy(label).agg(F.sum("_size").alias("_size"))
-    quotas = _deal_places(classes, label, _test_rows(size, test_share), size)
-    split = _hold_out(drawn, buckets.join(quotas, label), [label])
-    return split.select(*rows.columns, F.col("_quota").alias("class_test_rows"), "subset")
+    labelled, draw = rows.where(F.col(label).isNotNull()), _draw(key, seed)
+    buckets, size = _count_buckets(labelled, draw, [label])
+    quotas = _deal_places(buckets, label, _test_rows(size, test_share), size)
+    limits = _last_test_draws(labelled, draw, buckets.join(quotas, label), [label])
+    return labelled.join(broadcast_if_small(limits), label, "left").select(
+        *rows.columns,
+        F.coalesce("_quota", F.lit(0)).alias("class_test_rows"),
+        _subset(draw, F.col("_last")).alias("subset"),
+    )
 
 
 def subset(rows: DataFrame, name: str) -> DataFrame:
@@ -56,24 +67,34 @@ def subset(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _test_rows(size: int, test_share: float) -> int:
-    """In exact fractions: as floats, 0.07 of 100 is just above 7 and would be rounded up to 8."""
+    """In exact fractions: as floats, 0.07 of 100 is just above 7 and would become 8."""
     if not 0 <= test_share <= 1:
         raise ValueError("the test share must lie between 0 and 1")
-    return -(-size * Fraction(str(test_share)) // 1)
+    return math.ceil(size * Fraction(str(test_share)))
 
 
-def _with_draws(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    bits = Draws(F.col(key), seed).bits("split")
-    return rows.withColumns(
-        {"_draw": F.struct(bits.alias("bits"), key), "_bucket": F.shiftright(bits, 64 - BUCKET_BITS)}
-    )
+def _draw(key: str, seed: int) -> Column:
+    return F.struct(Draws(F.col(key), seed).bits("split").alias("bits"), F.col(key).alias("key"))
+
+
+def _bucket(draw: Column) -> Column:
+    return F.shiftright(draw["bits"], 64 - BUCKET_BITS).alias("_bucket")
+
 
+def _subset(draw: Column, last_test_draw: Column) -> Column:
+    return F.when(draw <= last_test_draw, TEST).otherwise(TRAIN)
 
-def _deal_places(classes: DataFrame, label: str, places: int, size: int) -> DataFrame:
+
+def _count_buckets(rows: DataFrame, draw: Column, strata: Sequence[str]) -> tuple[DataFrame, int]:
+    """The ``_size`` of each stratum's buckets, and the sum of them all."""
+    buckets = materialize(rows.groupBy(*strata, _bucket(draw)).agg(F.count("*").alias("_size")))
+    return buckets, buckets.agg(total("_size")).first()[0]
+
+
+def _deal_places(buckets: DataFrame, label: str, places: int, size: int) -> DataFrame:
     """Each label's ``_quota``. The products can exceed 64 bits, hence the decimals."""
-    claim = F.col("_size").cast("decimal(19,0)") * F.lit(places).cast("decimal(18,0)")
-    shares = classes.select(
-        label,
+    claim = F.sum("_size").cast("decimal(19,0)") * F.lit(places).cast("decimal(18,0)")
+    shares = buckets.groupBy(label).agg(
         F.call_function("div", claim, F.lit(size)).alias("_whole"),
         (claim % size).alias("_remainder"),
     )
@@ -83,26 +104,20 @@ def _deal_places(classes: DataFrame, label: str, places: int, size: int) -> Data
     return ranked.select(label, quota.alias("_quota"))
 
 
-def _hold_out(drawn: DataFrame, buckets: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """Mark the ``_quota`` lowest draws of each stratum as test rows."""
+def _last_test_draws(
+    rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str]
+) -> DataFrame:
+    """Per stratum with a ``_quota`` above 0, the ``_last`` of that many lowest draws."""
     bucket = [*strata, "_bucket"]
-    drawn_before = F.sum("_size").over(Window.partitionBy(*strata).orderBy("_bucket")) - F.col("_size")
-    buckets = materialize(buckets.withColumn("_places", F.col("_quota") - drawn_before))
-
-    divided = broadcast_if_small(buckets.where(F.col("_places").between(1, F.col("_size") - 1)))
-    last_test_draws = (
-        drawn.select(*bucket, "_draw")
-        .join(divided, bucket)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw")))
-        .where(F.col("_rank") == F.col("_places"))
-        .select(*bucket, F.col("_draw").alias("_last_test_draw"))
+    drawn_so_far = F.sum("_size").over(Window.partitionBy(*strata).orderBy("_bucket"))
+    places_left = F.col("_quota") - (drawn_so_far - F.col("_size"))
+    last_buckets = buckets.withColumn("_places", places_left).where(
+        F.col("_places").between(1, F.col("_size"))
     )
-    all_test = (F.col("_places") >= F.col("_size")).alias("_all_test")
-    verdicts = buckets.select(*bucket, "_quota", all_test).join(last_test_draws, bucket, "left")
-
-    held_out: Column = F.col("_all_test") | (F.col("_draw") <= F.col("_last_test_draw"))
     return (
-        drawn.join(broadcast_if_small(verdicts), bucket)
-        .withColumn("subset", F.when(held_out, TEST).otherwise(TRAIN))
-        .drop("_bucket", "_draw", "_all_test", "_last_test_draw")
+        rows.select(*strata, _bucket(draw), draw.alias("_last"))
+        .join(broadcast_if_small(last_buckets), bucket)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy("_last")))
+        .where(F.col("_rank") == F.col("_places"))
+        .select(*strata, "_quota", "_last")
     )

@@ -126,7 +126,8 @@ class Vocabulary:
     def long_form(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
         """One row per document and known ``term`` in it, with its ``term_count`` and ``weight``."""
         entries = F.inline(F.arrays_zip("term_indexes", "term_counts", "weights"))
-        names = self.table(documents.sparkSession).select("term_index", "term")
+        # At most max_terms rows, whatever the size of the corpus.
+        names = F.broadcast(self.table(documents.sparkSession).select("term_index", "term"))
         return (
             self.sparse_rows(documents)
             .select(key, entries.alias("term_index", "term_count", "weight"))

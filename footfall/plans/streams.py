@@ -18,7 +18,7 @@ from footfall.streaming.sinks import Destination
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "web_events", "received_at")
+    return replay_table(spark, data_dir, "web_events")
 
 
 def _destination(spark: SparkSession) -> Destination:
@@ -76,7 +76,7 @@ GROUP BY event_date
 
 def stream_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's key figures per region."""
-    customers = replay_table(spark, data_dir, "shoppers", "customer_id")
+    customers = replay_table(spark, data_dir, "shoppers")
     return clickstream.track_region_figures(customers, _destination(spark)).drain()
 
 
@@ -86,7 +86,7 @@ REGION_FIGURES_SQL = f"SELECT region, {KEY_FIGURES_SQL} FROM shoppers GROUP BY r
 def stream_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One purchase probability and class for each new prospect."""
     return scoring.score_prospects(
-        replay_table(spark, data_dir, "new_prospects", "prospect_id"),
+        replay_table(spark, data_dir, "new_prospects"),
         _destination(spark),
         lambda: LogisticModel.fit(usable_prospects(spark, data_dir)),
     ).drain()
@@ -95,7 +95,7 @@ def stream_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new reviews, and how many of them are predicted positive and negative."""
     return scoring.track_daily_sentiment(
-        as_corpus(replay_table(spark, data_dir, "new_reviews", "posted_at")),
+        as_corpus(replay_table(spark, data_dir, "new_reviews")),
         _destination(spark),
         lambda: sentiment_model(spark, data_dir),
     ).drain()

@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.runtime.workspace import scratch_folder
 from footfall.sources.tables import SCHEMAS, read_table, table_path
 
+MIN_FILES_PER_BATCH = 4
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that are in a folder or land there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, arrival: str, batches: int = 3
-) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to backfill a streaming job.
 
-    A table with enough files is streamed where it lies. One with fewer is first divided, by its
-    ``arrival`` column, into files in the shared folder.
+    A batch consists of whole files. A table with enough of them is streamed where it lies; one
+    with fewer is first copied, without a shuffle, into smaller files in the shared folder.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
+    files, wanted = len(table.inputFiles()), batches * MIN_FILES_PER_BATCH
+    if files < wanted:
         folder = scratch_folder(spark, name)
-        files = batches * math.ceil(max(1, table.rdd.getNumPartitions()) / batches)
-        table.repartitionByRange(files, arrival).write.parquet(folder)
-    return watch_folder(spark, folder, SCHEMAS[name], files // batches)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(folder)
+        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, SCHEMAS[name], math.ceil(files / batches))

@@ -1,6 +1,6 @@
 """Starting a stream that writes to a stored table."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -41,10 +41,14 @@ class Destination:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
     works off all that has arrived and then ends.
+
+    Every batch commits every partition of a job's state, and their number is fixed at the first
+    start. By default there is one for each core, not the many that suit a large batch shuffle.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @property
     def table_folder(self) -> str:
@@ -105,7 +109,10 @@ class Destination:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        spark = stream.sparkSession
+        state = {name: spark.conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with _settings(spark, {**state, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
 
@@ -118,13 +125,16 @@ def _replace_with(changed: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query copies them."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just for the moment in which a starting query copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, STATE_ON_DISK[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
