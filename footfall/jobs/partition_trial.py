@@ -33,4 +33,5 @@ def run_partition_trial(events: DataFrame, output_dir: str, partitions: int = 8)
         timings.append((layout, count, time.perf_counter() - started))
         counts.append(counted.select(F.lit(layout).alias("layout"), "page", "events"))
     measured = inline_table(events.sparkSession, timings, "layout string, partitions int, seconds double")
-    return PartitionTrial(stack(counts), OutputFolder(output_dir).json("partition_timings", measured.coalesce(1)))
+    stored = OutputFolder(output_dir).json("partition_timings", measured.coalesce(1))
+    return PartitionTrial(stack(counts), stored)

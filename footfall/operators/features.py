@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from footfall.functions.numeric import finite, is_finite
 from footfall.sources.tables import require_columns
@@ -63,7 +64,10 @@ def screen(table: DataFrame, key: str, label: str) -> Screening:
     """
     require_columns(table.columns, [key, label], "the feature table")
     features = tuple(name for name in table.columns if name not in (key, label))
-    usable = all_finite([label, *features]) & F.col(label).isin(0, 1)
+    for name in (label, *features):
+        if not isinstance(table.schema[name].dataType, (NumericType, BooleanType)):
+            raise TypeError(f"the column {name} is not a number: encode it or leave it out")
+    usable = all_finite([label, *features]) & F.col(label).cast("double").isin(0, 1)
     set_aside = table.where(~usable)
     count = set_aside.count()
     log.info("set aside %d rows that lack a feature or a label of 0 or 1", count)

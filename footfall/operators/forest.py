@@ -61,7 +61,9 @@ class ForestModel:
             maxBins=max_bins,
             impurity="gini",
             featureSubsetStrategy=str(math.isqrt(len(training.features))),
+            # Remember each row's place in each tree between levels, without checkpointing the last.
             cacheNodeIds=True,
+            checkpointInterval=max_depth + 1,
             seed=seed,
         )
         return cls(training.features, learner.fit(examples), rows)

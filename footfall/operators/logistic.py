@@ -14,7 +14,8 @@ from footfall.operators.features import Examples, Scaler
 from footfall.operators.metrics import with_prediction
 from footfall.sources.tables import inline_table
 
-TOLERANCE = 1e-10
+# Leaves weights within about 1e-6 of the optimum. Any tighter, and the line search stalls on noise.
+TOLERANCE = 1e-7
 
 # With fewer rows, a task spends longer sending its gradient than computing it.
 MIN_ROWS_PER_TASK = 25_000

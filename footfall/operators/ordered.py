@@ -9,7 +9,7 @@ Orders are ascending with nulls first.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ PIECES_PER_PARTITION = 8
 SAMPLES_PER_PIECE = 16
 
 
-class Pieces(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Pieces:
     """A table cut into pieces along an order."""
 
     rows: DataFrame
@@ -61,7 +62,7 @@ def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
         # Identical rows fill a whole piece. Stored serial numbers let a cut fall between them.
         numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
         pieces = cut_into_pieces(numbered, [*order, "_copy"])
-        return pieces._replace(rows=pieces.rows.drop("_copy"))
+        return replace(pieces, rows=pieces.rows.drop("_copy"))
 
     # A binary search for the number of cuts below each row, one projection per step.
     cuts = cut_table.select("cuts").scalar()

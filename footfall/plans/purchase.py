@@ -1,4 +1,4 @@
-"""Queries that prepare prospects, predict their purchases and judge the predictions."""
+"""Queries that prepare prospects, predict their purchases and evaluate the predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -36,4 +36,6 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that has too few files for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)

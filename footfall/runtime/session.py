@@ -1,6 +1,8 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and changing its settings for a moment."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_overriding = threading.RLock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and all sizing to ``spark-submit`` or ``settings``.
@@ -20,3 +24,20 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     Library functions accept any session; their results depend on none of these settings.
     """
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. Threads take turns, so each restores the original."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,21 +1,41 @@
 """A Parquet table that takes each load exactly once.
 
 A load rewrites only the partitions that it touches, into a new folder under ``data``. It then
-publishes one small file under ``commits`` that names the table's current folders. Until that
-file exists the load has had no effect, and once it exists the load is never applied again. So a
-job may stop at any moment and simply be run again. One job writes to a table at a time.
+publishes the next numbered file under ``commits``, which names the table's current folders and
+the loads that they hold. Until that file exists the load has had no effect, and once it exists
+the load is never applied again. So a job may stop at any moment and simply be run again.
+
+One job writes to a table at a time, and the small commit files have to stay.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.runtime.filesystem import list_names, publish_text, read_text
+from footfall.runtime.filesystem import exists, list_names, publish_text, read_text
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The table after ``number`` loads. Loads are kept as runs, so a stream's take one entry."""
+
+    number: int = 0
+    folders: Sequence[str] = ()
+    load_runs: Sequence[Sequence[int]] = ()
+
+    def holds(self, load: int) -> bool:
+        return any(first <= load <= last for first, last in self.load_runs)
+
+    def after(self, load: int, folders: Sequence[str]) -> "Commit":
+        runs = list(self.load_runs)
+        first = runs.pop()[0] if runs and runs[-1][1] == load - 1 else load
+        return Commit(self.number + 1, folders, [*runs, (first, load)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,30 +47,42 @@ class StoredTable:
     schema: StructType | str
     partition: Column
 
-    def applied_loads(self) -> list[int]:
-        """The loads that the table holds, in the order in which it took them."""
-        return [int(name.removesuffix(".json").split("_load_")[1]) for name in self._commits()]
+    def latest_commit(self) -> Commit:
+        """Found by bisection, since listing the commits would get slower with every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if latest == 0:
+            return Commit()
+        return Commit(**json.loads(read_text(self.spark, self._commit_path(latest))))
+
+    def holds(self, load: int) -> bool:
+        return self.latest_commit().holds(load)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self._current_folders()))
+        return set(map(_partition_of, self.latest_commit().folders))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows belong in. They are periods, so there are few."""
+        """The partitions that rows belong in. They are periods, so the calendar bounds their number."""
         return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of the latest load."""
         paths = [
             f"{self.folder}/{folder}"
-            for folder in self._current_folders()
+            for folder in self.latest_commit().folders
             if partitions is None or _partition_of(folder) in partitions
         ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def holds(self, load: int) -> bool:
-        return load in self.applied_loads()
-
     def rewrite(
         self, load: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -59,28 +91,30 @@ class StoredTable:
         Resulting rows that belong in other partitions are added there. If the table already holds
         the load, nothing happens.
         """
-        applied = self.applied_loads()
-        if load in applied:
+        previous = self.latest_commit()
+        if previous.holds(load):
             return
-        attempt = f"data/{len(applied):010d}_{uuid.uuid4().hex}"
+        attempt = f"data/{previous.number + 1}_{uuid.uuid4().hex}"
         rows = update(self.read(partitions)).withColumn("period", self._partition_name())
+        # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", "period").write.partitionBy("period")
         writer.parquet(f"{self.folder}/{attempt}")
-        kept = [path for path in self._current_folders() if _partition_of(path) not in partitions]
-        commit = f"{self.folder}/commits/{len(applied):010d}_load_{load}.json"
-        publish_text(self.spark, commit, json.dumps(kept + self._folders_in(attempt)))
+
+        kept = [folder for folder in previous.folders if _partition_of(folder) not in partitions]
+        commit = previous.after(load, kept + self._folders_in(attempt))
+        publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that later loads replaced or that failed loads left, for a retention job.
 
         The table deletes nothing itself, since a reader may still be using an earlier state.
         """
-        next_attempt = f"{len(self._commits()):010d}"
-        current = set(self._current_folders())
+        latest = self.latest_commit()
+        current = set(latest.folders)
         return [
             f"{self.folder}/{folder}"
             for attempt in list_names(self.spark, f"{self.folder}/data")
-            if attempt < next_attempt
+            if int(attempt.partition("_")[0]) <= latest.number
             for folder in self._folders_in(f"data/{attempt}")
             if folder not in current
         ]
@@ -88,15 +122,8 @@ class StoredTable:
     def _partition_name(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("none"))
 
-    def _commits(self) -> list[str]:
-        names = list_names(self.spark, f"{self.folder}/commits")
-        return [name for name in names if name.endswith(".json")]
-
-    def _current_folders(self) -> list[str]:
-        commits = self._commits()
-        if not commits:
-            return []
-        return json.loads(read_text(self.spark, f"{self.folder}/commits/{commits[-1]}"))
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/commits/{number}.json"
 
     def _folders_in(self, attempt: str) -> list[str]:
         names = list_names(self.spark, f"{self.folder}/{attempt}")

@@ -1,7 +1,7 @@
 """Starting a stream that writes to a stored table."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import epoch_day
 from footfall.operators.joins import join_matching_nulls
+from footfall.runtime.session import overridden
 from footfall.runtime.workspace import cached
 from footfall.sources.stored_table import StoredTable
 
@@ -43,7 +44,8 @@ class Destination:
     works off all that has arrived and then ends.
 
     Every batch commits every partition of a job's state, and their number is fixed at the first
-    start. By default there is one for each core, not the many that suit a large batch shuffle.
+    start. By default there is one for each core at that time, not the many that suit a large batch
+    shuffle. Give ``state_partitions`` where the cluster starts small and grows.
     """
 
     folder: str
@@ -59,7 +61,7 @@ class Destination:
     ) -> StreamingQuery:
         """Call ``apply`` with each batch's number and rows. A restart may repeat the last call."""
         writer = stream.writeStream.outputMode("update")
-        return self._start(stream, writer.foreachBatch(lambda rows, batch: apply(batch, rows)))
+        return self._start(writer.foreachBatch(lambda rows, batch: apply(batch, rows)))
 
     def keep_current(
         self, totals: DataFrame, keys: Sequence[str], partition: Column | None = None
@@ -73,7 +75,8 @@ class Destination:
             with cached(changed):
                 table.rewrite(batch, table.partitions_of(changed), _replace_with(changed, keys))
 
-        return LiveTable(self.for_each_batch(totals, apply), table.read)
+        with self._state_settings(totals.sparkSession):
+            return LiveTable(self.for_each_batch(totals, apply), table.read)
 
     def keep_daily_summary(
         self, facts: DataFrame, date: str, identity: Sequence[str], *aggregates: Column
@@ -102,18 +105,20 @@ class Destination:
 
     def append(self, stream: DataFrame) -> LiveTable:
         """Add each row to a Parquet table once, through Spark's own transactional file sink."""
-        query = self._start(stream, stream.writeStream.format("parquet").option("path", self.table_folder))
-        reader = stream.sparkSession.read.schema(stream.schema)
-        return LiveTable(query, lambda: reader.parquet(self.table_folder))
+        spark = stream.sparkSession
+        with self._state_settings(spark):
+            query = self._start(stream.writeStream.format("parquet").option("path", self.table_folder))
+        return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(self.table_folder))
 
-    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        spark = stream.sparkSession
-        state = {name: spark.conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+
+    def _state_settings(self, spark: SparkSession) -> AbstractContextManager:
+        """A query copies the session's settings as it starts, so they change just for that moment."""
+        store = {name: spark.conf.get(name, None) or value for name, value in STATE_ON_DISK.items()}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _settings(spark, {**state, "spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.start()
+        return overridden(spark, {**store, "spark.sql.shuffle.partitions": str(partitions)})
 
 
 def _replace_with(changed: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -122,19 +127,3 @@ def _replace_with(changed: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
         return unchanged.unionByName(changed)
 
     return update
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just for the moment in which a starting query copies them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from footfall.operators import ordered
+from footfall.runtime.session import overridden
 from footfall.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -64,15 +66,5 @@ def tiny_pieces(monkeypatch) -> None:
 @pytest.fixture
 def configure(spark) -> Iterator:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, {name: str(value)}))

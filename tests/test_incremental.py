@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.sources import stored_table
 from footfall.streaming.incremental import EventStore, HourlyPageTable, SessionTable
@@ -27,7 +28,7 @@ def test_late_rows_are_added_to_their_own_hour(spark, tmp_path, deliver):
         hours.read(),
         [(at(0), None, 3, 7.0, 3), (at(0), "cart", 1, 0.0, 1), (at(20 * DAY), "home", 1, 0.0, 3)],
     )
-    assert hours.stored.applied_loads() == [1, 3, 2]
+    assert [hours.stored.holds(load) for load in range(5)] == [False, True, True, True, False]
 
 
 def test_a_late_row_joins_sessions_across_midnight_and_another_moves_the_start(spark, tmp_path, deliver):
@@ -78,7 +79,9 @@ def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, de
 
 
 @pytest.mark.parametrize("kind", [HourlyPageTable, SessionTable, EventStore])
-def test_neither_a_stop_before_the_commit_nor_a_repeat_changes_the_result(spark, tmp_path, deliver, monkeypatch, kind):
+def test_neither_a_stop_before_the_commit_nor_a_repeat_changes_the_result(
+    spark, tmp_path, deliver, monkeypatch, kind
+):
     first, second = [click(1, 1, 0), click(2, 2, 0)], [click(1, 1, 0), click(3, 1, 900)]
     undisturbed, disturbed = kind(spark, str(tmp_path / "a")), kind(spark, str(tmp_path / "b"))
     deliver(undisturbed, 1, *first)
@@ -98,3 +101,24 @@ def test_neither_a_stop_before_the_commit_nor_a_repeat_changes_the_result(spark,
     for load, rows in [(2, second), (2, second), (1, first)]:
         deliver(restarted, load, *rows)
     assert_same_rows(restarted.read(), undisturbed.read())
+
+
+def test_the_latest_of_many_commits_is_found_and_stays_small(spark, tmp_path):
+    numbers = stored_table.StoredTable(spark, str(tmp_path), "id bigint", F.lit(0))
+    for load in range(10):
+        assert numbers.latest_commit().number == load
+        numbers.rewrite(load, {"0"}, spark.range(load, load + 1).union)
+    assert numbers.latest_commit().load_runs == [[0, 9]]
+    assert_same_rows(numbers.read(), spark.range(10))
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other_load(spark, tmp_path):
+    numbers = stored_table.StoredTable(spark, str(tmp_path), "id bigint", F.lit(0))
+
+    def overtaken(stored):
+        numbers.rewrite(2, {"0"}, spark.range(2, 3).union)
+        return stored.union(spark.range(1, 2))
+
+    with pytest.raises(FileExistsError):
+        numbers.rewrite(1, {"0"}, overtaken)
+    assert rows_of(numbers.read()) == [(2,)] and not numbers.holds(1)

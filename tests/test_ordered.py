@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows_of
 def skewed_rows(seed: int) -> list[tuple]:
     """Keys, of which one is hot and one is null, with values that often tie."""
     chance = random.Random(seed)
-    return [(chance.choice([7, 7, 7, None, 1, 2, chance.randrange(50)]), chance.randrange(40)) for _ in range(400)]
+    keys = (chance.choice([7, 7, 7, None, 1, 2, chance.randrange(50)]) for _ in range(400))
+    return [(key, chance.randrange(40)) for key in keys]
 
 
 def values_by_key(rows) -> dict:

@@ -75,7 +75,8 @@ def test_with_a_stitch_the_routine_never_gets_more_than_the_limit(spark, clicks)
         return history.head(1)[["user_id"]].assign(events=len(history), largest=len(history))
 
     def add_up(parts):
-        return parts.groupBy("user_id").agg(F.sum("events").alias("events"), F.max("largest").alias("largest"))
+        totals = F.sum("events").alias("events"), F.max("largest").alias("largest")
+        return parts.groupBy("user_id").agg(*totals)
 
     schema = "user_id bigint, events bigint, largest bigint"
     found = apply_per_user(table(spark, "web_events", clicks), count, schema, stitch=add_up, max_rows=50)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall.operators.logistic import Coefficients
+from footfall.operators.sessions import sessionize
 from footfall.operators.text_classifier import TextClassifier
 from footfall.operators.tfidf import Vocabulary
 from footfall.plans import dashboard, ingest, purchase, sessions, synthetic, traffic
@@ -57,6 +58,20 @@ def test_all_session_gaps_share_one_scan_and_one_shuffle_by_user(spark, small_di
     assert len(re.findall(r"hashpartitioning\(user_id#\d+L, \d+\)", plan)) == 1
 
 
+def test_the_session_join_splits_a_burst_that_falls_into_one_cell(spark, configure):
+    configure("spark.sql.shuffle.partitions", 64)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50KB")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50KB")
+    burst = spark.range(0, 200_000, 1, 16).selectExpr(
+        "id AS event_id",
+        "if(id % 2 = 0, 17, id) AS user_id",
+        "timestamp_ntz'2025-01-01 00:00:00' + id % 60 * INTERVAL 1 SECOND AS ts",
+    )
+    numbered = sessionize(burst)
+    assert numbered.toArrow().num_rows == 200_000
+    assert "skew=true" in physical_plan(numbered)
+
+
 def test_the_region_filter_reaches_the_scan(spark, small_dir):
     plan = physical_plan(dashboard.spend_by_age_points(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*In\(region, \[North,West\]\)", plan)

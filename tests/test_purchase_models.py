@@ -41,6 +41,13 @@ def test_screening_finds_the_features_and_reports_what_it_sets_aside(spark, capl
     assert screening.set_aside_rows == 5 and "set aside 5 rows" in caplog.text
 
 
+def test_flags_are_features_but_text_is_refused(spark):
+    people = inline_table(spark, [(1, True, False, "North")], "id int, y boolean, ad boolean, region string")
+    assert rows_of(screen(people.drop("region"), "id", "y").examples.matrix()) == [(1, [0.0], 1.0)]
+    with pytest.raises(TypeError, match="region"):
+        screen(people, "id", "y")
+
+
 def test_scaling_uses_the_population_deviation_of_the_training_rows(spark):
     training = inline_table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], "x int, constant double")
     others = inline_table(spark, [(1, 0.1), (4, 2.1), (None, NAN)], "x int, constant double")
@@ -130,7 +137,8 @@ def test_both_models_share_one_split(spark, request, tables):
 def test_the_comparison_job_reports_its_predictions_and_never_learns_from_test_rows(spark, tmp_path):
     def run(rows):
         path = write_parquet(tmp_path / "toy.parquet", TOY, [*rows, (-1, None, 1, 1)])
-        return run_model_comparison(spark, path, str(tmp_path / "out"), key="id", label="y", test_share=0.25, seed=3)
+        output = str(tmp_path / "out")
+        return run_model_comparison(spark, path, output, key="id", label="y", test_share=0.25, seed=3)
 
     first = run(TOY_ROWS)
     predictions = first.predictions.toArrow().to_pandas()

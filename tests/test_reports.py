@@ -10,7 +10,17 @@ from footfall.jobs.customer_dashboard import run_customer_dashboard
 from footfall.jobs.partition_trial import run_partition_trial
 from footfall.plans import dashboard, traffic
 from footfall.sources.tables import MissingColumnsError, table_path
-from tests.support import assert_same_rows, at, click, file_text, rows_of, run_sql, table, write_parquet, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    click,
+    file_text,
+    rows_of,
+    run_sql,
+    table,
+    write_parquet,
+    write_tables,
+)
 
 EVENTS = [
     click(1, 1, 0, "home"),
@@ -86,7 +96,8 @@ def test_the_summary_as_text(spark, data_dir, empty_dir):
 def test_the_partition_trial_records_each_layout(spark, tmp_path, partitions, layouts):
     trial = run_partition_trial(table(spark, "web_events", EVENTS), str(tmp_path), partitions)
     timings = [json.loads(line) for line in file_text(tmp_path / "partition_timings", ".json").splitlines()]
-    assert [(row["layout"], row["partitions"]) for row in timings] == list(zip(["half", "same", "twice"], layouts))
+    assert [row["layout"] for row in timings] == ["half", "same", "twice"]
+    assert [row["partitions"] for row in timings] == layouts
     assert all(row["seconds"] > 0 for row in timings)
     assert trial.counts.drop("layout").distinct().count() == 5
 

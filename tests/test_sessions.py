@@ -154,5 +154,9 @@ def test_the_entry_page_is_that_of_the_first_row_even_if_null(spark):
 def test_no_move_crosses_sessions_or_users(visits):
     assert_same_rows(
         journeys.page_moves(visits),
-        [("home", "product", 1, 0.5, 1800.0), ("home", "search", 1, 0.5, 600.0), ("cart", "checkout", 1, 1.0, 0.0)],
+        [
+            ("home", "product", 1, 0.5, 1800.0),
+            ("home", "search", 1, 0.5, 600.0),
+            ("cart", "checkout", 1, 1.0, 0.0),
+        ],
     )

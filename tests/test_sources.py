@@ -95,7 +95,9 @@ def test_each_line_gets_the_first_status_that_applies(spark, awkward_dir):
     assert rows_of(padded) == [(7, None, datetime(2025, 3, 9, 2, 30), "cart", "purchase", -1.5)]
 
 
-def test_ingest_quarantines_bad_lines_and_a_rerun_replaces_both_outputs(spark, awkward_dir, tmp_path, configure):
+def test_ingest_quarantines_bad_lines_and_a_rerun_replaces_both_outputs(
+    spark, awkward_dir, tmp_path, configure
+):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     lines = read_table(spark, awkward_dir, "event_lines")
     bad = [(n, "export.csv", line, status) for n, (line, status) in enumerate(LINES) if status != "ok"]

@@ -46,8 +46,8 @@ def test_conversion_is_null_without_visitors_and_may_exceed_one(spark):
 
 
 def test_ties_go_to_the_first_page_and_the_earliest_hour(spark):
-    rows = [click(1, 1, 7_200, "home"), click(2, 2, 0, "cart"), click(3, 1, 1, None), click(4, 2, 7_201, None)]
-    events = table(spark, "web_events", rows)
+    unnamed = [click(3, 1, 1, None), click(4, 2, 7_201, None)]
+    events = table(spark, "web_events", [click(1, 1, 7_200, "home"), click(2, 2, 0, "cart"), *unnamed])
     assert rows_of(traffic.top_page(traffic.page_reach(events, exact=True))) == [("cart", 1)]
     assert rows_of(traffic.busiest_hour(traffic.hourly_volume(events))) == [(at(0), 2)]
 
