@@ -18,7 +18,7 @@ from footfall.sources import synthetic
 from footfall.sources.event_lines import ingest_lines
 from footfall.sources.files import OutputFolder
 from footfall.sources.tables import CLICKSTREAM, SCHEMAS, read_declared
-from footfall.streaming import clickstream
+from footfall.streaming import tracking
 from footfall.streaming.feeds import watch_folder
 from footfall.streaming.sinks import Destination
 
@@ -33,12 +33,12 @@ GENERATORS = {
 
 # Each streaming job, and the table whose rows it takes.
 STREAMS = {
-    "event_store": (clickstream.store_events, "web_events"),
-    "sessions": (clickstream.track_sessions, "web_events"),
-    "hourly_events": (clickstream.track_hourly_events, "web_events"),
-    "page_reach": (clickstream.track_page_reach, "web_events"),
-    "daily_conversion": (clickstream.track_daily_conversion, "web_events"),
-    "region_figures": (clickstream.track_region_figures, "shoppers"),
+    "event_store": (tracking.store_events, "web_events"),
+    "sessions": (tracking.track_sessions, "web_events"),
+    "hourly_events": (tracking.track_hourly_events, "web_events"),
+    "page_reach": (tracking.track_page_reach, "web_events"),
+    "daily_conversion": (tracking.track_daily_conversion, "web_events"),
+    "region_figures": (tracking.track_region_figures, "shoppers"),
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]

@@ -1 +1 @@
-"""Whole jobs: each reads its inputs from paths and writes all of its results to one folder."""
+"""Whole jobs: each runs from its inputs to a folder that holds all of its results."""

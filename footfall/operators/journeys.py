@@ -54,7 +54,8 @@ def funnel_depths(
 
     A session can be of any size, so its events are never gathered. Each cell of activity is
     reduced to a short list: the depth at which a session leaves the cell, for every depth at
-    which it could enter. A session's depth is then those lists applied one after the other.
+    which it could enter. A session's depth is then those lists, at most 48 for each of its days
+    under the default gap, applied one after the other.
     """
     if not steps or len(set(steps)) < len(steps):
         raise ValueError("a funnel needs one or more steps, all different")

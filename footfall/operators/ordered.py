@@ -14,7 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import computed_once
 from footfall.operators.joins import join_matching_nulls
+from footfall.runtime.parallel import broadcast_if_small
 from footfall.runtime.workspace import materialize
 
 PIECE = "_piece"
@@ -72,7 +74,8 @@ def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
         rows = rows.withColumn(
             PIECE, F.when(F.get(cuts, further - 1) < place, further).otherwise(F.col(PIECE))
         )
-    return Pieces(rows, count + 1, cuts)
+    # Inlined into a pushed-down filter, the steps would multiply in size.
+    return Pieces(rows.withColumn(PIECE, computed_once(F.col(PIECE))), count + 1, cuts)
 
 
 def _pick_cuts(places: DataFrame, fraction: float) -> DataFrame:
@@ -113,15 +116,25 @@ def with_running_total(
     so_far = Window.partitionBy(*by, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = pieces.rows.withColumn(name, F.sum(weight).over(so_far))
     if pieces.count > 1:
-        earlier = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = pieces.rows.groupBy(*by, PIECE).agg(
-            F.coalesce(F.sum(F.sum(weight)).over(earlier), F.lit(0)).alias("_offset")
-        )
-        totals = join_matching_nulls(totals, offsets, [*by, PIECE])
-        totals = totals.withColumn(name, F.col(name) + F.col("_offset"))
+        totals = join_matching_nulls(totals, _carried_totals(pieces, by, weight), [*by, PIECE], "left")
+        totals = totals.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
     return totals.select(*rows.columns, name)
 
 
+def _carried_totals(pieces: Pieces, by: Sequence[str], weight: Column) -> DataFrame:
+    """The total with which a group enters a piece.
+
+    Only the group at a cut can go on past it, so this has at most one row per piece, and
+    ``MAX_PIECES`` bounds the broadcast.
+    """
+    at_cut = pieces.rows
+    for key in by:
+        at_cut = at_cut.where(pieces.last_row[key].eqNullSafe(F.col(key)))
+    carried = F.sum(F.sum(weight)).over(Window.partitionBy(*by).orderBy(PIECE))
+    totals = at_cut.groupBy(*by, PIECE).agg(carried.alias("_carried"))
+    return F.broadcast(totals.withColumn(PIECE, F.col(PIECE) + 1))
+
+
 def with_place(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     """Number all rows from 1 in the order of the given expressions."""
     keys = {f"_order_{index}": key for index, key in enumerate(order)}
@@ -150,7 +163,7 @@ def describe_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n"))
     running = with_running_total(counts, by, [value], F.col("_n"), "_last")
-    sizes = running.groupBy(*by).agg(F.sum("_n").alias("_size"))
+    sizes = broadcast_if_small(running.groupBy(*by).agg(F.sum("_n").alias("_size")))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_last") >= position, F.col(value)))

@@ -98,7 +98,10 @@ def sessions(
 
 
 def sessionize(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
-    """Give each event its ``session_id``, by a join that spreads a busy user over their cells."""
+    """Give each event its ``session_id``.
+
+    The join spreads a busy user over their cells, and adaptive execution splits a burst within one.
+    """
     numbered_cells = activity_cells(events, gap_minutes).select(
         "user_id", "cell", session_number(gap_minutes).alias("session_id")
     )
@@ -154,6 +157,15 @@ def compare_gaps(events: DataFrame, gaps_minutes: Sequence[int]) -> DataFrame:
     return every_gap.join(stats, "gap_minutes", "left").fillna(0, ["sessions"])
 
 
+def pool_by_number(session_rows: DataFrame) -> DataFrame:
+    """All users' n-th sessions together: their ``users``, ``events`` and overall ``span_seconds``."""
+    return session_rows.groupBy("session_id").agg(
+        F.count("*").alias("users"),
+        F.sum("events").alias("events"),
+        seconds_between(F.min("started_at"), F.max("ended_at")).alias("span_seconds"),
+    )
+
+
 def daily_session_stats(session_rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per ``start_date``: sessions, their mean length, and a median within ``1/accuracy`` by rank."""
     return session_rows.groupBy(F.col("started_at").cast("date").alias("start_date")).agg(

@@ -50,18 +50,15 @@ class TextClassifier:
                 nothing is learned. By default, all labels that occur, in code-point order.
         """
         training = corpus.where(is_labelled(classes)).select("text", "label")
-        sizes = dict(training.groupBy("label").count().take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"the corpus has more than {MAX_CLASSES} different labels")
-        classes = sorted(sizes) if classes is None else list(classes)
         vocabulary = Vocabulary.fit(training, stop_words, max_terms)
-        if len(sizes) < len(classes):
-            return cls(vocabulary, [], [])
-        if len(classes) < 2:
-            return cls(vocabulary, classes, [])
-
         rows, width = vocabulary.documents, len(vocabulary.terms)
         with cached(vocabulary.transform(spread(training)).select("label", "features")) as vectors:
+            sizes = dict(vectors.groupBy("label").count().take(MAX_CLASSES + 1))
+            if len(sizes) > MAX_CLASSES:
+                raise ValueError(f"the corpus has more than {MAX_CLASSES} different labels")
+            classes = sorted(sizes) if classes is None else list(classes)
+            if len(sizes) < len(classes):
+                return cls(vocabulary, [], [])
 
             def against_the_rest(label: str) -> Coefficients:
                 if not width:
@@ -69,7 +66,7 @@ class TextClassifier:
                 examples = vectors.withColumn("label", (F.col("label") == label).cast("double"))
                 return fit_coefficients(examples, rows, width, inverse_strength, max_iterations)
 
-            targets = classes[1:] if len(classes) == 2 else classes
+            targets = classes if len(classes) > 2 else classes[1:]
             fits = [partial(against_the_rest, label) for label in targets]
             return cls(vocabulary, classes, run_concurrently(corpus.sparkSession, fits))
 

@@ -23,6 +23,9 @@ MAX_INLINE_STOP_WORDS = 10_000
 # Each of this many tasks nominates its best terms, which bounds the final merge.
 NOMINATING_TASKS = 16
 
+# No token is empty. Counting this one in every document gives their number without another scan.
+_DOCUMENT_MARKER = ""
+
 
 def with_terms(documents: DataFrame, stop_words: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add the ``token_count`` and the ``terms``: the tokens that are no stop words, in order.
@@ -47,6 +50,25 @@ def with_terms(documents: DataFrame, stop_words: DataFrame, key: str = "doc_id")
     )
 
 
+def _count_terms(documents: DataFrame) -> DataFrame:
+    """Each token's ``occurrences`` and ``doc_count``, in one pass that shuffles only counts.
+
+    A text lists its distinct tokens ahead of all its tokens; the position tells which count an
+    entry is for.
+    """
+    texts = spread(documents.where(F.col("text").isNotNull()).select("text"))
+    marks_document = F.col("position") < F.col("distinct_count")
+    return (
+        texts.select(tokens(F.col("text")).alias("tokens"))
+        .withColumn("distinct", F.array_append(F.array_distinct("tokens"), _DOCUMENT_MARKER))
+        .select(F.size("distinct").alias("distinct_count"), F.concat("distinct", "tokens").alias("listed"))
+        # Plain posexplode would add a filter for empty lists, which tokenises each text again.
+        .select("distinct_count", F.posexplode_outer("listed").alias("position", "term"))
+        .groupBy("term")
+        .agg(F.count_if(~marks_document).alias("occurrences"), F.count_if(marks_document).alias("doc_count"))
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Terms in code-point order, with their counts over the ``documents`` that they came from."""
@@ -59,33 +81,18 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, stop_words: DataFrame, max_terms: int = MAX_TERMS) -> "Vocabulary":
         """Keep the terms that occur most in the non-null texts; on a tie, the first by code point."""
-        texts = documents.where(F.col("text").isNotNull()).select("text")
-        # Listing a text's distinct tokens ahead of all its tokens yields both counts in one pass.
-        marks_document = F.col("position") < F.col("distinct_count")
-        counts = (
-            spread(texts)
-            .select(tokens(F.col("text")).alias("tokens"))
-            .withColumn("distinct", F.array_distinct("tokens"))
-            .select(
-                F.size("distinct").alias("distinct_count"),
-                F.concat("distinct", "tokens").alias("listed"),
-            )
-            .select("distinct_count", F.posexplode_outer("listed").alias("position", "term"))
-            .groupBy("term")
-            .agg(
-                F.count_if(~marks_document).alias("occurrences"),
-                F.count_if(marks_document).alias("doc_count"),
-            )
-        )
+        is_marker = F.col("term") == _DOCUMENT_MARKER
         best = (
-            counts.where(F.col("occurrences") > 0)
-            .join(stop_words, F.col("term") == F.col("word"), "left_anti")
+            _count_terms(documents)
+            .join(stop_words, (F.col("term") == F.col("word")) & ~is_marker, "left_anti")
             .repartition(NOMINATING_TASKS, "term")
-            .orderBy(F.desc("occurrences"), "term")
-            .limit(max_terms)
+            .orderBy(~is_marker, F.desc("occurrences"), "term")
+            .limit(max_terms + 1)
+            .toArrow()
         )
-        kept = best.toArrow().sort_by("term").to_pydict()
-        return cls(kept["term"], kept["occurrences"], kept["doc_count"], texts.count())
+        documents_seen = best["doc_count"][0].as_py() if best.num_rows else 0
+        kept = best.slice(1).sort_by("term").to_pydict()
+        return cls(kept["term"], kept["occurrences"], kept["doc_count"], documents_seen)
 
     @property
     def idf(self) -> np.ndarray:

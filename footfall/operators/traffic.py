@@ -17,6 +17,7 @@ from footfall.domain import PURCHASE
 from footfall.functions.numeric import finite, floor_to, total
 from footfall.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_seconds, week_start
 
+# The relative standard deviation of an estimate. Halving it quadruples the 1.6 KB sketch.
 ESTIMATE_DEVIATION = 0.025
 
 
@@ -29,10 +30,6 @@ def revenue() -> Column:
     return total(finite(F.col("price"))).alias("revenue")
 
 
-def _estimate(user: Column) -> Column:
-    return F.approx_count_distinct(user, ESTIMATE_DEVIATION)
-
-
 def _with_conversion(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     conversion = F.try_divide("buyers", "visitors").alias("conversion")
     return counts.select(*by, "events", "users", "buyers", "visitors", conversion, "revenue")
@@ -53,10 +50,13 @@ def page_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("page").agg(_events())
 
 
-def page_reach(events: DataFrame, by: Sequence[str] = (), *, exact: bool) -> DataFrame:
+def page_reach(
+    events: DataFrame, by: Sequence[str] = (), *, exact: bool, deviation: float = ESTIMATE_DEVIATION
+) -> DataFrame:
     """``events`` and distinct ``users`` per page."""
     if not exact:
-        return events.groupBy(*by, "page").agg(_events(), _estimate(F.col("user_id")).alias("users"))
+        users = F.approx_count_distinct("user_id", deviation).alias("users")
+        return events.groupBy(*by, "page").agg(_events(), users)
     per_user = events.groupBy(*by, "page", "user_id").agg(_events())
     return per_user.groupBy(*by, "page").agg(
         F.sum("events").alias("events"), F.count("user_id").alias("users")
@@ -93,16 +93,18 @@ def _count_users(user_totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_conversion(counts, by)
 
 
-def audience(events: DataFrame, by: Sequence[str] = (), *, exact: bool) -> DataFrame:
+def audience(
+    events: DataFrame, by: Sequence[str] = (), *, exact: bool, deviation: float = ESTIMATE_DEVIATION
+) -> DataFrame:
     """``events``, ``users``, ``buyers``, ``visitors``, ``conversion`` and ``revenue``, in one scan."""
     if exact:
         return _count_users(_user_totals(events, by), by)
     user, bought = F.col("user_id"), F.col("event") == PURCHASE
     estimates = events.groupBy(*by).agg(
         _events(),
-        _estimate(user).alias("users"),
-        _estimate(F.when(bought, user)).alias("buyers"),
-        _estimate(F.when(~bought, user)).alias("visitors"),
+        F.approx_count_distinct(user, deviation).alias("users"),
+        F.approx_count_distinct(F.when(bought, user), deviation).alias("buyers"),
+        F.approx_count_distinct(F.when(~bought, user), deviation).alias("visitors"),
         revenue(),
     )
     return _with_conversion(estimates, by)
@@ -144,10 +146,10 @@ def busiest_hour(hours: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def peaks_by_day(events: DataFrame) -> DataFrame:
     """Each day's exact :func:`top_page` and its :func:`busiest_hour`."""
-    day = ["event_date"]
-    pages = top_page(page_reach(dated_events(events), day, exact=True), day)
-    hours = hourly_volume(events).withColumn("event_date", F.col("hour_start").cast("date"))
-    return pages.join(busiest_hour(hours, day), day, "right").fillna(0, ["top_page_users"])
+    dated, day = dated_events(events), ["event_date"]
+    pages = top_page(page_reach(dated, day, exact=True), day)
+    hours = busiest_hour(hourly_volume(dated, day), day)
+    return pages.join(hours, day, "right").fillna(0, ["top_page_users"])
 
 
 def daily_reach_sketches(events: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions import purchase_rule
 from footfall.jobs.purchase_models import run_model_comparison
-from footfall.jobs.return_purchases import predict_later_purchases
 from footfall.operators import metrics
 from footfall.operators.features import Examples, Scaler, all_finite, screen
 from footfall.operators.forest import ForestModel
 from footfall.operators.joins import stack
+from footfall.operators.later_purchases import predict_later_purchases
 from footfall.operators.logistic import LogisticModel
 from footfall.operators.ordered import first_rows
 from footfall.operators.splits import TRAIN, subset, train_test_split

@@ -1,5 +1,8 @@
 """Queries that turn reviews into features and predict their sentiment."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from footfall.sources.corpus import as_corpus, load_corpus
 from footfall.sources.files import OutputFolder
 from footfall.sources.tables import read_table, table_path
 
-# Made-up sentences that every report labels, as a quick look at whether its model makes sense.
+log = logging.getLogger(__name__)
+
+# Made-up sentences to label, as a quick look at whether a model makes sense.
 SPOT_CHECKS = (
     "A wonderful, gripping film with a great cast.",
     "Boring from the first scene, and the script is terrible.",
@@ -31,7 +36,7 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_corpus(read_table(spark, data_dir, "new_reviews")).select("doc_id", "text").distinct()
+    return as_corpus(read_table(spark, data_dir, "new_reviews")).select("doc_id", "text")
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -126,7 +131,7 @@ REVIEW_TFIDF_SQL = f"SELECT * EXCLUDE (term_index) FROM ({_weights_sql('film_rev
 
 def new_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new review as a sparse TF-IDF vector over the training corpus's vocabulary."""
-    vectors = _vocabulary(spark, data_dir).sparse_rows(_new_reviews(spark, data_dir))
+    vectors = _vocabulary(spark, data_dir).sparse_rows(_new_reviews(spark, data_dir).distinct())
     return vectors.drop("text").withColumnsRenamed(_REVIEW_NAMES)
 
 
@@ -146,10 +151,19 @@ def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_model(spark, data_dir).term_weights(spark)
 
 
-def sentiment_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new review's probability of being positive, and its predicted sentiment."""
-    scored = sentiment_model(spark, data_dir).predict(_new_reviews(spark, data_dir))
-    return scored.drop("text").withColumnsRenamed(_REVIEW_NAMES)
+def sentiment_score_reviews(
+    spark: SparkSession, data_dir: str, spot_checks: Sequence[str] = SPOT_CHECKS
+) -> DataFrame:
+    """Each new review's probability of being positive, and its predicted sentiment.
+
+    The same model's labels for the literal ``spot_checks`` are logged.
+    """
+    model = sentiment_model(spark, data_dir)
+    for check in model.label_texts(spark, spot_checks).collect():
+        log.info("spot check %r is labelled %s", check.text, check.prediction)
+    # Repeats are dropped after scoring, so that the shuffle carries no text.
+    scored = model.predict(spread(_new_reviews(spark, data_dir))).drop("text")
+    return scored.dropDuplicates(["doc_id"]).withColumnsRenamed(_REVIEW_NAMES)
 
 
 def sentiment_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,7 @@ FROM sessions)"""
 
 def session_ordinal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's first, second and later sessions pooled: their users, events and overall span."""
-    span = F.unix_timestamp(F.max("ended_at")) - F.unix_timestamp(F.min("started_at"))
-    return (
-        session_table(spark, data_dir)
-        .groupBy("session_id")
-        .agg(F.count("*").alias("users"), F.sum("events").alias("events"), span.alias("span_seconds"))
-    )
+    return sessions.pool_by_number(session_table(spark, data_dir))
 
 
 SESSION_ORDINAL_STATS_SQL = f"""{sessions_sql()}

@@ -12,7 +12,7 @@ from footfall.plans.sessions import sessions_sql
 from footfall.plans.traffic import CONVERSION_SQL, REVENUE_SQL
 from footfall.runtime.workspace import scratch_folder
 from footfall.sources.corpus import as_corpus
-from footfall.streaming import clickstream, scoring
+from footfall.streaming import scoring, tracking
 from footfall.streaming.feeds import replay_table
 from footfall.streaming.sinks import Destination
 
@@ -27,7 +27,7 @@ def _destination(spark: SparkSession) -> Destination:
 
 def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, as it first arrived, with the number of times that it was delivered."""
-    return clickstream.store_events(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.store_events(_events(spark, data_dir), _destination(spark)).drain()
 
 
 EVENT_STORE_SQL = """
@@ -38,7 +38,7 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 
 def stream_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per hour and event type."""
-    return clickstream.track_hourly_events(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_hourly_events(_events(spark, data_dir), _destination(spark)).drain()
 
 
 HOURLY_EVENT_TOTALS_SQL = f"""
@@ -49,7 +49,7 @@ FROM web_events WHERE ts IS NOT NULL GROUP BY hour_start, event
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 30-minute sessions, after late events have extended and joined them."""
-    stored = clickstream.track_sessions(_events(spark, data_dir), _destination(spark)).drain()
+    stored = tracking.track_sessions(_events(spark, data_dir), _destination(spark)).drain()
     seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
     return stored.drop("first_load", "last_load").withColumn("seconds", seconds)
 
@@ -59,12 +59,12 @@ SESSION_SPANS_SQL = f"{sessions_sql()} SELECT * EXCLUDE (session_id) FROM sessio
 
 def stream_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated users per page."""
-    return clickstream.track_page_reach(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_page_reach(_events(spark, data_dir), _destination(spark)).drain()
 
 
 def stream_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's exact buyers, visitors and conversion."""
-    return clickstream.track_daily_conversion(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_daily_conversion(_events(spark, data_dir), _destination(spark)).drain()
 
 
 DAILY_BUYERS_SQL = f"""
@@ -77,7 +77,7 @@ GROUP BY event_date
 def stream_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's key figures per region."""
     customers = replay_table(spark, data_dir, "shoppers")
-    return clickstream.track_region_figures(customers, _destination(spark)).drain()
+    return tracking.track_region_figures(customers, _destination(spark)).drain()
 
 
 REGION_FIGURES_SQL = f"SELECT region, {KEY_FIGURES_SQL} FROM shoppers GROUP BY region"

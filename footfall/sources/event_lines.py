@@ -4,14 +4,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from footfall.domain import EVENTS, PAGES
 from footfall.functions.categories import within_domain
 from footfall.functions.evaluation import computed_once
 from footfall.runtime.parallel import spread
 from footfall.sources.files import OutputFolder
+from footfall.sources.tables import CLICKSTREAM
 
+# The order of the fields in a line.
 FIELDS = ("event_id", "user_id", "ts", "page", "event", "price")
+DOMAINS = {"page": PAGES, "event": EVENTS}
 
 # What a well-formed id, time (1970 to 2099) and price look like.
 ID_PATTERN = r"[0-9]{1,18}"
@@ -32,6 +36,13 @@ def _matches(field: Column, pattern: str) -> Column:
     return field.rlike(rf"\A(?:{pattern})\z")
 
 
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.name in DOMAINS:
+        return within_domain(text, DOMAINS[field.name])
+    return text.try_cast(field.dataType)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``raw_line``'s ``status`` and, if that is ``ok``, its six typed fields.
 
@@ -39,9 +50,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``field_count``, ``bad_id``, ``bad_ts`` and ``bad_price``. Fields are unquoted and may be padded
     with spaces. Empty fields and unknown categories become null.
     """
+    schema = StructType.fromDDL(CLICKSTREAM)
     split = lines.withColumn("_fields", F.split("raw_line", ","))
     trimmed = split.withColumns({name: F.trim(F.get("_fields", at)) for at, name in enumerate(FIELDS)})
-    event_id, user_id, ts, page, event, price = map(F.col, FIELDS)
+    event_id, user_id, ts, price = map(F.col, ["event_id", "user_id", "ts", "price"])
     status = (
         F.when(F.col("raw_line").isNull() | (F.trim("raw_line") == ""), "blank")
         .when(event_id == FIELDS[0], "header")
@@ -51,15 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~_matches(price, f"|{PRICE_PATTERN}"), "bad_price")
         .otherwise(OK)
     )
-    values = (
-        event_id.try_cast("bigint"),
-        user_id.try_cast("bigint"),
-        ts.try_cast("timestamp_ntz"),
-        within_domain(page, PAGES),
-        within_domain(event, EVENTS),
-        price.try_cast("double"),
-    )
-    typed = {name: F.when(F.col("status") == OK, value) for name, value in zip(FIELDS, values)}
+    typed = {field.name: F.when(F.col("status") == OK, _typed(field)) for field in schema}
     return trimmed.withColumn("status", computed_once(status)).withColumns(typed).drop("_fields")
 
 

@@ -116,8 +116,9 @@ class SessionTable(IncrementalTable):
 class EventStore(IncrementalTable):
     """Each event once, as it first arrived, with the number of its ``deliveries``.
 
-    Events are stored by day of arrival. A load reads just the stored ids to find the days that
-    hold its events, which are normally the last few, and rewrites only those.
+    Events are stored by day of arrival. A load looks up its ids to find the days that hold its
+    events, normally the last few, and rewrites only those. The lookup skips the files outside the
+    load's range of ids: most of them if ids tend to rise over time, none if ids are random.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -125,7 +126,9 @@ class EventStore(IncrementalTable):
         super().__init__(spark, folder, schema, epoch_day(F.col("received_at")))
 
     def _affected(self, events: DataFrame) -> set[str]:
-        known = self.read().join(events.select("event_id").distinct(), "event_id", "left_semi")
+        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+        in_range = self.read().where(F.col("event_id").between(lowest, highest))
+        known = in_range.join(events.select("event_id").distinct(), "event_id", "left_semi")
         return self.stored.partitions_of(known.select("received_at").union(events.select("received_at")))
 
     def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
