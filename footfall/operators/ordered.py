@@ -20,9 +20,12 @@ from footfall.runtime.parallel import broadcast_if_small
 from footfall.runtime.workspace import materialize
 
 PIECE = "_piece"
+
+# Several pieces per shuffle partition even out the hashing. Their greatest number bounds the sample
+# at about a million order keys, and the cuts that every task receives at a sixteenth of that.
 MIN_PIECE_ROWS = 10_000
-MAX_PIECES = 2**16
 PIECES_PER_PARTITION = 8
+MAX_PIECES = 2**16
 SAMPLES_PER_PIECE = 16
 
 
@@ -87,9 +90,7 @@ def _pick_cuts(places: DataFrame, fraction: float) -> DataFrame:
     return materialize(picked.withColumn("distinct_cuts", F.size(unlike_next)))
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], **previous: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], **previous: str) -> DataFrame:
     """Add values of the preceding row of the same key, null on the key's first row.
 
     Each keyword names a new column and the column of ``order`` that it repeats.

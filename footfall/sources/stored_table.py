@@ -80,6 +80,7 @@ class StoredTable:
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
+            # The limit tells the optimiser that the table is empty, so that it starts no task for it.
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 

@@ -35,6 +35,16 @@ PAGE_SHARES = {
 }
 EVENT_SHARES = {"view": 0.45, "click": 0.30, "add_to_cart": 0.13, "purchase": 0.02, "bounce": 0.10}
 
+# The distributions of generated customers and prospects. Ranges exclude their upper end.
+AGE_RANGE = (18, 65)
+INCOME_MEAN, INCOME_DEVIATION = 50_000, 15_000
+LOWEST_INCOME, TOP_PROSPECT_INCOME, TOP_CUSTOMER_INCOME = 20_000.0, 100_000.0, 120_000.0
+MEAN_VISITS = 10
+MEAN_MINUTES_ON_SITE = 5
+AD_CLICK_SHARE = 0.3
+BUYER_SHARE = 0.4
+SPEND_RANGE = (20, 300)
+
 
 def _numbered(spark: SparkSession, rows: int, key: str, partitions: int | None) -> DataFrame:
     return spark.range(0, rows, 1, partitions).toDF(key)
@@ -95,11 +105,11 @@ def _with_profile(people: DataFrame, draws: Draws, top_income: float) -> DataFra
     """Add the age, income and visits that customers and prospects have in common."""
     return people.withColumns(
         {
-            "age": draws.integer("age", 18, 65).cast("int"),
-            "income": draws.normal("income", 50_000, 15_000),
-            "visits": draws.poisson("visits", 10),
+            "age": draws.integer("age", *AGE_RANGE).cast("int"),
+            "income": draws.normal("income", INCOME_MEAN, INCOME_DEVIATION),
+            "visits": draws.poisson("visits", MEAN_VISITS),
         }
-    ).withColumn("income", clip(F.col("income"), 20_000.0, top_income))
+    ).withColumn("income", clip(F.col("income"), LOWEST_INCOME, top_income))
 
 
 def customers(
@@ -107,10 +117,10 @@ def customers(
 ) -> DataFrame:
     """Dashboard customers, evenly spread over the regions, of whom two in five have bought."""
     draws = Draws(F.col("customer_id"), seed)
-    people = _with_profile(_numbered(spark, rows, "customer_id", partitions), draws, 120_000.0)
+    people = _with_profile(_numbered(spark, rows, "customer_id", partitions), draws, TOP_CUSTOMER_INCOME)
     return people.withColumns(
-        {"purchase": draws.bernoulli("purchase", 0.4), "region": draws.choice("region", REGIONS)}
-    ).withColumn("spend", F.col("purchase") * draws.uniform("spend", 20, 300))
+        {"purchase": draws.bernoulli("purchase", BUYER_SHARE), "region": draws.choice("region", REGIONS)}
+    ).withColumn("spend", F.col("purchase") * draws.uniform("spend", *SPEND_RANGE))
 
 
 def prospects(
@@ -126,10 +136,10 @@ def prospects(
     Nearly all buy under the default intercept; ``BALANCED_INTERCEPT`` gives about even classes.
     """
     draws = Draws(F.col("row_id"), seed)
-    people = _with_profile(_numbered(spark, rows, "row_id", partitions), draws, 100_000.0)
+    people = _with_profile(_numbered(spark, rows, "row_id", partitions), draws, TOP_PROSPECT_INCOME)
     return people.withColumns(
         {
-            "time_on_site": draws.exponential("time_on_site", 5),
-            "clicked_ad": draws.bernoulli("clicked_ad", 0.3),
+            "time_on_site": draws.exponential("time_on_site", MEAN_MINUTES_ON_SITE),
+            "clicked_ad": draws.bernoulli("clicked_ad", AD_CLICK_SHARE),
         }
     ).withColumn("purchase", draws.bernoulli("purchase", rule_probability(intercept)))

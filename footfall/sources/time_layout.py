@@ -1,9 +1,9 @@
 """The clickstream stored in time order, so that a query for a period opens only its files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from footfall.functions.times import utc_time
+from footfall.functions.times import epoch_seconds, utc_time
 from footfall.sources.files import OutputFolder
 
 SAMPLES_PER_SLICE = 2_000
@@ -20,7 +20,7 @@ def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataF
     ends = _slice_ends(events.select("ts").where(ts.isNotNull()), slices)
     slice_no = F.when(ts.isNull(), 0)
     for number, end in enumerate(ends, start=1):
-        slice_no = slice_no.when(ts <= utc_time(end), number)
+        slice_no = slice_no.when(ts <= end, number)
     arranged = (
         # The salt lets a mass of rows with one time, even of identical rows, span several tasks.
         events.withColumn("_salt", F.hash(*events.columns, F.spark_partition_id()))
@@ -31,22 +31,27 @@ def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataF
     return OutputFolder(output_dir).parquet("events_by_time", arranged, partition_by="slice_no")
 
 
-def _slice_ends(times: DataFrame, slices: int) -> list[str]:
+def _slice_ends(times: DataFrame, slices: int) -> list[Column]:
     """The last time of every slice but the final one: quantiles of a sample of the times.
 
     When several quantiles fall on one very frequent time, the missing ends are sought among the
     other times.
     """
-    ends: set[str] = set()
+    ends: set[Row] = set()
     while (missing := slices - 1 - len(ends)) > 0 and (size := times.count()):
         sample = times.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
-        shares = [(index + 1) / (missing + 1) for index in range(missing)]
-        found = sample.agg(F.percentile_approx("ts", shares).cast("array<string>")).first()[0]
+        quantiles = F.percentile_approx("ts", [(index + 1) / (missing + 1) for index in range(missing)])
+        found = sample.agg(F.transform(quantiles, _sortable_text)).first()[0]
         if ends.issuperset(found):
             break
         ends.update(found)
-        times = times.where(~F.col("ts").isin([utc_time(end) for end in found]))
-    return sorted(ends)
+        times = times.where(~F.col("ts").isin([utc_time(end.text) for end in found]))
+    return [utc_time(end.text) for end in sorted(ends)]
+
+
+def _sortable_text(ts: Column) -> Column:
+    """Stands in for a Python ``datetime``, which cannot hold the years that broken clocks report."""
+    return F.struct(epoch_seconds(ts).alias("second"), ts.cast("string").alias("text"))
 
 
 def describe_slices(stored: DataFrame) -> DataFrame:

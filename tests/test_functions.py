@@ -95,6 +95,7 @@ def test_tokens_follow_unicode_under_any_locale(spark):
         "it's a re-cut<br />of a_b, 42 ½½",
         "cafe\u0301s 映画👍音楽 𐐀𐐀 𐐀",
         "word " * 20_000 + "last",
+        "a𐐨" * 200_000,
         " \r\n\t",
         "",
         None,

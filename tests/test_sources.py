@@ -7,7 +7,9 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.functions.times import from_epoch_seconds
 from footfall.plans.ingest import events_time_layout
 from footfall.sources.corpus import as_corpus, english_stop_words, inline_texts, load_corpus
 from footfall.sources.event_lines import FIELDS, ingest_lines, parse_lines
@@ -143,3 +145,15 @@ def test_one_dominant_time_neither_merges_the_slices_nor_unsorts_the_files(spark
         assert times == sorted(times)
         if first <= at(500) <= last:
             assert len(files) > 1
+
+
+def test_times_beyond_the_year_9999_are_sliced_and_exported_in_order(spark, tmp_path):
+    """Milliseconds that were taken for seconds lie tens of thousands of years ahead."""
+    seconds = F.col("id") + F.when(F.col("id") % 2 == 0, 1_735_689_600).otherwise(1_735_689_600_000)
+    events = spark.range(4_000).select(from_epoch_seconds(seconds).alias("ts"))
+    slices = describe_slices(store_by_time(events, str(tmp_path), slices=8))
+    assert [row.slice_no for row in slices.orderBy("first_ts").select("slice_no").collect()] == [*range(1, 9)]
+    assert slices.where("row_count > 600").isEmpty()
+    output = OutputFolder(str(tmp_path))
+    assert events.exceptAll(output.json("as_json", events)).isEmpty()
+    assert events.exceptAll(output.csv("as_csv", events)).isEmpty()
