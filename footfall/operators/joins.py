@@ -3,9 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.runtime.session import shuffle_partitions
+from footfall.runtime.workspace import materialize
+
+# A hot key gets one salt for each shuffle partition's worth of rows, but never for fewer than this.
+MIN_ROWS_PER_SALT = 10_000
+SAMPLES_PER_SALT = 32
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns in any order, repeats included."""
@@ -26,6 +33,33 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a large lookup, in which a key that holds many of the rows is split.
+
+    Adaptive execution goes by compressed bytes, so it hardly notices a mass of identical rows.
+    Here a sample finds the hot keys; it affects only the balance, never the result.
+    """
+    rows_per_salt = max(MIN_ROWS_PER_SALT, rows.count() / shuffle_partitions(rows.sparkSession))
+    hot = materialize(
+        rows.select(*keys)
+        .sample(SAMPLES_PER_SALT / rows_per_salt, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / SAMPLES_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    if hot.isEmpty():
+        return rows.join(lookup, list(keys))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # There is room for only about as many hot keys as there are shuffle partitions.
+        return side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    # A row's input partition, unlike its position there, stays the same when a task is run again.
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt, every_salt = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"]).drop("_salt")
+
+
 def side_by_side(*tables: DataFrame) -> DataFrame:
     """One row with the columns of several tables of at most one row; an empty one gives nulls."""
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

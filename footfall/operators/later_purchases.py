@@ -9,7 +9,7 @@ from footfall.operators.features import Examples
 from footfall.operators.logistic import LogisticModel
 from footfall.operators.sessions import user_activity
 from footfall.operators.splits import TRAIN, subset, train_test_split
-from footfall.runtime.workspace import materialize
+from footfall.runtime.workspace import scratch_table
 
 MEASURES = ("visits", "seconds_on_site", "purchases")
 
@@ -26,7 +26,7 @@ def predict_later_purchases(
     later_purchases = events.where(~is_history & (F.col("event") == PURCHASE))
     buyers = later_purchases.select("user_id", F.lit(1).alias("label")).distinct()
     history = user_activity(events.where(is_history)).select("user_id", *MEASURES)
-    users = materialize(history.join(buyers, "user_id", "left").fillna(0, ["label"]))
+    users = scratch_table(history.join(buyers, "user_id", "left").fillna(0, ["label"]))
 
     features = {f"log_{name}": F.log1p(name) for name in MEASURES}
     split = train_test_split(users, "user_id", test_share, seed).withColumns(features)

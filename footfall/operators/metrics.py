@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numeric import ratio_or_zero, total
 from footfall.operators.ordered import largest_first, with_running_total
+from footfall.runtime.workspace import scratch_table
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 
@@ -40,7 +41,7 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.count_if((F.col("label") == 0) & (F.col("prediction") == 0)).alias("tn"),
         )
     )
-    running = with_running_total(per_score, by, ["probability"], negatives, "negatives_so_far")
+    running = with_running_total(scratch_table(per_score), by, ["probability"], negatives, "negatives_so_far")
     wins = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return running.groupBy(*by).agg(

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from footfall.functions.evaluation import computed_once
 from footfall.operators.joins import join_matching_nulls
 from footfall.runtime.parallel import broadcast_if_small
-from footfall.runtime.workspace import materialize
+from footfall.runtime.session import shuffle_partitions
+from footfall.runtime.workspace import materialize, scratch_table
 
 PIECE = "_piece"
 
@@ -51,11 +52,11 @@ class Pieces:
 
 
 def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
-    """Cut a table into balanced pieces. It is read three times, so pass a scan or a checkpoint."""
+    """Cut a table into balanced pieces. It is read three times, so pass a stored one."""
     place = F.struct(*order)
     places = rows.select(place.alias("place"))
     size = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     wanted = min(size // MIN_PIECE_ROWS, partitions * PIECES_PER_PARTITION, MAX_PIECES)
     if wanted < 2:
         no_cuts = F.array(F.lit(None).cast(places.schema["place"].dataType))
@@ -65,7 +66,7 @@ def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
     count, distinct = cut_table.select(F.size("cuts"), "distinct_cuts").first()
     if distinct < count:
         # Identical rows fill a whole piece. Stored serial numbers let a cut fall between them.
-        numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        numbered = scratch_table(rows.withColumn("_copy", F.monotonically_increasing_id()))
         pieces = cut_into_pieces(numbered, [*order, "_copy"])
         return replace(pieces, rows=pieces.rows.drop("_copy"))
 
@@ -112,8 +113,11 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], **previous: s
 def with_running_total(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column, name: str
 ) -> DataFrame:
-    """Add the sum of a non-null ``weight`` over the group's rows up to and including each row."""
-    pieces = cut_into_pieces(materialize(rows), [*by, *order])
+    """Add the sum of a non-null ``weight`` over the group's rows up to and including each row.
+
+    The rows are read several times, so pass stored ones.
+    """
+    pieces = cut_into_pieces(rows, [*by, *order])
     so_far = Window.partitionBy(*by, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = pieces.rows.withColumn(name, F.sum(weight).over(so_far))
     if pieces.count > 1:
@@ -139,7 +143,8 @@ def _carried_totals(pieces: Pieces, by: Sequence[str], weight: Column) -> DataFr
 def with_place(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     """Number all rows from 1 in the order of the given expressions."""
     keys = {f"_order_{index}": key for index, key in enumerate(order)}
-    return with_running_total(rows.withColumns(keys), [], list(keys), F.lit(1), name).drop(*keys)
+    keyed = materialize(rows.withColumns(keys))
+    return with_running_total(keyed, [], list(keys), F.lit(1), name).drop(*keys)
 
 
 def largest_first(rows: DataFrame, measure: str, key: str) -> DataFrame:
@@ -162,9 +167,10 @@ def describe_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
 
     Spark's own exact median holds all distinct values of a group in one task's memory.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n"))
+    known = rows.where(F.col(value).isNotNull())
+    counts = scratch_table(known.groupBy(*by, value).agg(F.count("*").alias("_n")))
     running = with_running_total(counts, by, [value], F.col("_n"), "_last")
-    sizes = broadcast_if_small(running.groupBy(*by).agg(F.sum("_n").alias("_size")))
+    sizes = broadcast_if_small(counts.groupBy(*by).agg(F.sum("_n").alias("_size")))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_last") >= position, F.col(value)))

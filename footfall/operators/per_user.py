@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from footfall.domain import SESSION_GAP_MINUTES
 from footfall.operators.ordered import PIECE, cut_into_pieces
 from footfall.operators.sessions import gap_seconds, session_number, timed_events
-from footfall.runtime.workspace import materialize
+from footfall.runtime.workspace import scratch_table
 
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,7 +71,7 @@ def apply_per_user(
     results = histories.mapInArrow(runner.run, f"{schema}, {PART} bigint")
     if stitch is None:
         return results.drop(PART)
-    results = materialize(results)
+    results = scratch_table(results)
     stitched = stitch(results.where(F.col(PART) != _WHOLE)).select(*declared.names)
     return results.where(F.col(PART) == _WHOLE).drop(PART).unionByName(stitched)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.domain import PURCHASE, SESSION_GAP_MINUTES
 from footfall.functions.numeric import finite, floor_to, total
 from footfall.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
+from footfall.operators.joins import join_salting_hot_keys
 from footfall.operators.ordered import with_previous
 
 Combiner = Callable[[Column | str], Column]
@@ -100,17 +101,14 @@ def sessions(
 def sessionize(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """Give each event its ``session_id``.
 
-    The join spreads a busy user over their cells, and adaptive execution splits a burst within one.
+    The join spreads a busy user over their cells, and a burst within one cell is salted.
     """
     numbered_cells = activity_cells(events, gap_minutes).select(
         "user_id", "cell", session_number(gap_minutes).alias("session_id")
     )
-    return (
-        timed_events(events)
-        .select(*events.columns, _cell(gap_minutes))
-        .join(numbered_cells, ["user_id", "cell"])
-        .select(*events.columns, "session_id")
-    )
+    located = timed_events(events).select(*events.columns, _cell(gap_minutes))
+    numbered = join_salting_hot_keys(located, numbered_cells, ["user_id", "cell"])
+    return numbered.select(*events.columns, "session_id")
 
 
 def with_gaps(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:

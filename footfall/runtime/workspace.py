@@ -47,11 +47,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and cut their lineage."""
+    """Compute a summary once, as a checkpoint in the shared folder, and cut its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that grow with the input.
+
+    Parquet takes longer to set up than a checkpoint, but is about three times as fast per row.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""

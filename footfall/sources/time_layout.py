@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_seconds, utc_time
+from footfall.runtime.session import shuffle_partitions
 from footfall.sources.files import OutputFolder
 
 SAMPLES_PER_SLICE = 2_000
@@ -24,13 +25,20 @@ def store_by_time(events: DataFrame, output_dir: str, slices: int = 16) -> DataF
     arranged = (
         # The salt lets a mass of rows with one time, even of identical rows, span several tasks.
         events.withColumn("_salt", F.hash(*events.columns, F.spark_partition_id()))
-        .repartitionByRange("ts", "_salt")
+        .repartitionByRange(_writing_tasks(events), "ts", "_salt")
         .select(*events.columns, slice_no.otherwise(len(ends) + 1).alias("slice_no"))
         .sortWithinPartitions("slice_no", "ts")
     )
     return OutputFolder(output_dir).parquet("events_by_time", arranged, partition_by="slice_no")
 
 
+def _writing_tasks(events: DataFrame) -> int:
+    """Fixed, since adaptive execution would merge the tasks of rows that compress very well."""
+    spark = events.sparkSession
+    reading_tasks = max(events.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return min(reading_tasks, shuffle_partitions(spark))
+
+
 def _slice_ends(times: DataFrame, slices: int) -> list[Column]:
     """The last time of every slice but the final one: quantiles of a sample of the times.
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators.logistic import Coefficients
 from footfall.operators.sessions import sessionize
@@ -11,7 +12,7 @@ from footfall.operators.tfidf import Vocabulary
 from footfall.plans import dashboard, ingest, purchase, sessions, synthetic, traffic
 from footfall.sources.corpus import as_corpus
 from footfall.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 MOST_SHUFFLES = {
     ingest.beacon_decode: 0,
@@ -60,16 +61,15 @@ def test_all_session_gaps_share_one_scan_and_one_shuffle_by_user(spark, small_di
 
 def test_the_session_join_splits_a_burst_that_falls_into_one_cell(spark, configure):
     configure("spark.sql.shuffle.partitions", 64)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50KB")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50KB")
-    burst = spark.range(0, 200_000, 1, 16).selectExpr(
-        "id AS event_id",
+    configure("spark.sql.adaptive.enabled", False)
+    burst = spark.range(0, 400_000, 1, 16).selectExpr(
         "if(id % 2 = 0, 17, id) AS user_id",
-        "timestamp_ntz'2025-01-01 00:00:00' + id % 60 * INTERVAL 1 SECOND AS ts",
+        "timestamp_ntz'2025-01-02 00:00:00' - id % 2 * INTERVAL 1 DAY AS ts",
     )
     numbered = sessionize(burst)
-    assert numbered.toArrow().num_rows == 200_000
-    assert "skew=true" in physical_plan(numbered)
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in per_task.collect()) < 60_000
+    assert_same_rows(numbered.groupBy("session_id").count(), [(1, 200_000), (2, 200_000)])
 
 
 def test_the_region_filter_reaches_the_scan(spark, small_dir):

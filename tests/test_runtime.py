@@ -1,5 +1,6 @@
 """Shared storage, caching, size-checked broadcasts and concurrent actions."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,15 +16,36 @@ def test_checkpoints_and_scratch_go_to_the_folder_that_the_session_names(spark,
     configure(workspace.CHECKPOINT_SETTING, shared)
     assert workspace.materialize(spark.range(5)).count() == 5
     assert list(shared.glob("*/rdd-*/part-*"))
+    assert workspace.scratch_table(spark.range(5)).count() == 5
+    assert list(shared.glob("*/rows-*/part-*"))
     first, second = (workspace.scratch_folder(spark, "work") for _ in range(2))
     assert first != second and first.startswith(f"file:{shared}/")
     assert len(list(shared.iterdir())) == 1
 
 
+class UnconfiguredContext:
+    """Stands in for the context of a session that names no shared folder."""
+
+    def __init__(self, master: str) -> None:
+        self.master, self.folder = master, None
+
+    def getCheckpointDir(self) -> str | None:
+        return self.folder
+
+    def setCheckpointDir(self, folder: str) -> None:
+        self.folder = folder
+
+
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    session = SimpleNamespace(sparkContext=UnconfiguredContext("local[8]"), conf={})
+    folder = workspace.shared_folder(session)
+    assert Path(folder.removeprefix("file://")).is_dir()
+    assert workspace.shared_folder(session) == folder
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(SimpleNamespace(sparkContext=UnconfiguredContext("yarn"), conf={}))
 
 
 def test_a_cache_ends_with_its_block_unless_the_caller_made_it(spark):

@@ -129,12 +129,11 @@ def test_time_slices_are_balanced_and_do_not_overlap(spark, medium_dir):
     assert_balanced_periods(rows_of(events_time_layout(spark, medium_dir)), times)
 
 
-def test_one_dominant_time_neither_merges_the_slices_nor_unsorts_the_files(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_one_dominant_time_neither_merges_the_slices_nor_unsorts_the_files(spark, tmp_path):
     seconds = [*range(1_000), *[500] * 20_000, *[None] * 3_000]
     random.Random(6).shuffle(seconds)
     rows = [click(number, 1, second) for number, second in enumerate(seconds)]
-    stored = store_by_time(table(spark, "web_events", rows), str(tmp_path))
+    stored = store_by_time(table(spark, "web_events", rows).repartition(8), str(tmp_path))
 
     assert_same_rows(stored.drop("slice_no"), rows)
     slices = rows_of(describe_slices(stored))
