@@ -8,6 +8,7 @@ only balances the work: results are exact wherever the cuts fall.
 Orders are ascending with nulls first.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -157,6 +158,18 @@ def ranking(rows: DataFrame, measure: str, key: str) -> DataFrame:
     return with_place(rows, -F.col(measure), F.col(key).isNull(), F.col(key)).orderBy("place")
 
 
+def top_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    """The first ``count`` rows of an order without ties, for a count in the thousands.
+
+    ``orderBy().limit()`` alone sends that many rows of every partition to one place. Here each
+    partition's nominees first meet in one of a few merging tasks.
+    """
+    position_in_partition = F.monotonically_increasing_id() % 2**33
+    nominees = rows.sortWithinPartitions(*order).where(position_in_partition < count)
+    merging_tasks = math.isqrt(shuffle_partitions(rows.sparkSession))
+    return nominees.repartition(merging_tasks).orderBy(*order).limit(count)
+
+
 def first_rows(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
     """A repeatable preview: the rows with the lowest keys, found without sorting the table."""
     return rows.orderBy(key).limit(count)

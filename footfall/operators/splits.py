@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from footfall.domain import SEED
 from footfall.functions.numeric import total
 from footfall.functions.seeded import Draws
-from footfall.operators.ordered import with_place
+from footfall.operators.ordered import with_place, with_running_total
 from footfall.runtime.parallel import broadcast_if_small
 from footfall.runtime.workspace import materialize
 
 TRAIN, TEST = "train", "test"
 
-# 16,384 buckets: few enough for one task to add up, small enough for one task to sort.
+# 16,384 buckets: few enough for one task to add up their sizes.
 BUCKET_BITS = 14
 
 
@@ -108,16 +108,12 @@ def _last_test_draws(
     rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str]
 ) -> DataFrame:
     """Per stratum with a ``_quota`` above 0, the ``_last`` of that many lowest draws."""
-    bucket = [*strata, "_bucket"]
     drawn_so_far = F.sum("_size").over(Window.partitionBy(*strata).orderBy("_bucket"))
     places_left = F.col("_quota") - (drawn_so_far - F.col("_size"))
     last_buckets = buckets.withColumn("_places", places_left).where(
         F.col("_places").between(1, F.col("_size"))
     )
-    return (
-        rows.select(*strata, _bucket(draw), draw.alias("_last"))
-        .join(broadcast_if_small(last_buckets), bucket)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*bucket).orderBy("_last")))
-        .where(F.col("_rank") == F.col("_places"))
-        .select(*strata, "_quota", "_last")
-    )
+    draws = rows.select(*strata, _bucket(draw), draw.alias("_last"))
+    candidates = materialize(draws.join(broadcast_if_small(last_buckets), [*strata, "_bucket"]))
+    ranked = with_running_total(candidates, strata, ["_last"], F.lit(1), "_rank")
+    return ranked.where(F.col("_rank") == F.col("_places")).select(*strata, "_quota", "_last")

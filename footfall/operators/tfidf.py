@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import tokens
+from footfall.operators.ordered import top_rows
 from footfall.runtime.parallel import spread
 from footfall.sources.tables import inline_table
 
 MAX_TERMS = 20_000
 MAX_INLINE_STOP_WORDS = 10_000
 
-# Each of this many tasks nominates its best terms, which bounds the final merge.
-NOMINATING_TASKS = 16
-
 # No token is empty. Counting this one in every document gives their number without another scan.
 _DOCUMENT_MARKER = ""
 
@@ -82,14 +80,9 @@ class Vocabulary:
     def fit(cls, documents: DataFrame, stop_words: DataFrame, max_terms: int = MAX_TERMS) -> "Vocabulary":
         """Keep the terms that occur most in the non-null texts; on a tie, the first by code point."""
         is_marker = F.col("term") == _DOCUMENT_MARKER
-        best = (
-            _count_terms(documents)
-            .join(stop_words, (F.col("term") == F.col("word")) & ~is_marker, "left_anti")
-            .repartition(NOMINATING_TASKS, "term")
-            .orderBy(~is_marker, F.desc("occurrences"), "term")
-            .limit(max_terms + 1)
-            .toArrow()
-        )
+        is_stop_word = (F.col("term") == F.col("word")) & ~is_marker
+        counts = _count_terms(documents).join(stop_words, is_stop_word, "left_anti")
+        best = top_rows(counts, max_terms + 1, ~is_marker, F.desc("occurrences"), F.col("term")).toArrow()
         documents_seen = best["doc_count"][0].as_py() if best.num_rows else 0
         kept = best.slice(1).sort_by("term").to_pydict()
         return cls(kept["term"], kept["occurrences"], kept["doc_count"], documents_seen)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.functions.numeric import finite
+from footfall.runtime.filesystem import exists, publish_text
 
 # RFC 4180 quoting. Null is an empty field and the empty string is "". Times are whole seconds.
 CSV_OPTIONS = {
@@ -38,26 +39,32 @@ def read_files(
 class OutputFolder:
     """A folder that holds one subfolder of part files per output.
 
-    Writing an output creates the folder if need be and replaces the earlier output of that name,
-    and nothing else. Each method returns the stored rows, to be read when they are needed.
+    Writing an output creates the folder if need be and replaces the earlier output of that name.
+    A subfolder that something else put there is never replaced. Each method returns the stored
+    rows, to be read when they are needed.
     """
 
     path: str
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """CSV with a header in each file. Sorted rows stay in order across the numbered files."""
-        rows.write.options(**CSV_OPTIONS).csv(f"{self.path}/{name}", mode="overwrite")
-        return read_files(rows.sparkSession, f"{self.path}/{name}", "csv", rows.schema)
+        return self._write(name, rows, "csv", **CSV_OPTIONS)
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
         """JSON Lines. NaN and the infinities become null, since JSON has no such numbers."""
         numbers = [column for column, kind in rows.dtypes if kind in ("float", "double")]
         valid = rows.withColumns({column: finite(rows[column]) for column in numbers})
-        valid.write.options(**JSON_OPTIONS).json(f"{self.path}/{name}", mode="overwrite")
-        return read_files(rows.sparkSession, f"{self.path}/{name}", "json", valid.schema)
+        return self._write(name, valid, "json", **JSON_OPTIONS)
 
     def parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Parquet, optionally in one folder per value of a column."""
-        writer = rows.write.option("partitionOverwriteMode", "STATIC")
-        writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=partition_by)
-        return read_files(rows.sparkSession, f"{self.path}/{name}", "parquet", rows.schema)
+        return self._write(name, rows, "parquet", partitionBy=partition_by, partitionOverwriteMode="STATIC")
+
+    def _write(self, name: str, rows: DataFrame, file_format: str, **options) -> DataFrame:
+        spark, target, claim = rows.sparkSession, f"{self.path}/{name}", f"{self.path}/_outputs/{name}"
+        if not exists(spark, claim):
+            if exists(spark, target):
+                raise FileExistsError(f"{target} is not an earlier output, so it is left alone")
+            publish_text(spark, claim, "")
+        rows.write.save(target, file_format, mode="overwrite", **options)
+        return read_files(spark, target, file_format, rows.schema)

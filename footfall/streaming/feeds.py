@@ -5,17 +5,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.runtime.workspace import scratch_folder
-from footfall.sources.tables import SCHEMAS, read_table, table_path
+from footfall.sources.tables import SCHEMAS, read_table, require_columns, table_path
 
 MIN_FILES_PER_BATCH = 4
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """Stream the Parquet files that are in a folder or land there later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files that are in a folder or land there later.
+
+    If the folder already holds files, a column that they lack stops the job.
+    """
+    present = spark.read.schema(schema).parquet(folder)
+    if not present.isEmpty():
+        require_columns(spark.read.parquet(folder).columns, present.columns, folder)
+    return _file_stream(spark, folder, schema, files_per_batch)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -30,4 +33,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         folder = scratch_folder(spark, name)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, SCHEMAS[name], math.ceil(files / batches))
+    return _file_stream(spark, folder, SCHEMAS[name], math.ceil(files / batches))
+
+
+def _file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

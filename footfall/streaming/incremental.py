@@ -67,7 +67,8 @@ class SessionTable(IncrementalTable):
     """One row per session. A late event may move a session's start or join two sessions.
 
     Sessions are stored by their first and last day. They have no greatest length, and this way a
-    load rewrites just those whose days come within a gap of one of its events.
+    load rewrites just those whose days come within a gap of one of its events. All loads of one
+    table must use the same gap.
     """
 
     def __init__(

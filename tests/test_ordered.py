@@ -100,6 +100,14 @@ def test_medians_are_exact(spark, tiny_pieces):
     assert_same_rows(ordered.describe_values(source, ["key"], "value"), expected)
 
 
+@pytest.mark.parametrize("count", [1, 40, 5_000])
+def test_top_rows_are_found_wherever_they_lie(spark, count):
+    scrambled = spark.range(0, 2_000, 1, 20).selectExpr("id * 7919 % 2000 AS value")
+    for rows in (scrambled, scrambled.repartitionByRange(20, "value")):
+        found = ordered.top_rows(rows, count, F.desc("value"))
+        assert rows_of(found) == [(value,) for value in reversed(range(2_000))][:count]
+
+
 def test_preview_is_the_same_for_any_layout(spark):
     rows = spark.range(100).orderBy(F.desc("id")).repartition(7)
     assert rows_of(ordered.first_rows(rows, "id")) == [(0,), (1,), (2,), (3,), (4,)]

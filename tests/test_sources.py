@@ -66,6 +66,20 @@ def test_writing_again_replaces_that_output_and_nothing_else(spark, tmp_path):
     assert other.count() == 2
 
 
+def test_a_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
+    write_parquet(tmp_path / "numbers" / "mine.parquet", "id bigint", [(7,)])
+    with pytest.raises(FileExistsError, match="left alone"):
+        OutputFolder(str(tmp_path)).parquet("numbers", spark.range(1))
+    assert (tmp_path / "numbers" / "mine.parquet").exists()
+
+
+def test_an_output_whose_write_failed_can_be_written_again(spark, tmp_path):
+    output = OutputFolder(str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        output.parquet("numbers", spark.range(1).select(F.raise_error("stopped").cast("int").alias("id")))
+    assert output.parquet("numbers", spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_a_corpus_loads_under_any_column_names(spark, tmp_path, file_format):
     rows = [(None, "extra", number, text) for number, text in enumerate(ODD_TEXTS)]

@@ -49,6 +49,14 @@ def test_the_lowest_draws_are_held_out_for_any_layout(spark):
     assert len(held_out(splits.train_test_split(rows, "key", seed=43)) & lowest) < 10_000
 
 
+def test_a_last_bucket_too_large_for_one_task_gives_the_same_split(spark, monkeypatch):
+    rows = spark.range(150_000).selectExpr("id", "id % 3 = 0 AS label")
+    expected = held_out(splits.stratified_split(rows, "id", "label"))
+    monkeypatch.setattr(splits, "BUCKET_BITS", 1)
+    assert held_out(splits.stratified_split(rows, "id", "label")) == expected
+    assert len(held_out(splits.train_test_split(rows, "id"))) == 45_000
+
+
 def test_a_share_outside_the_unit_range_is_refused(spark):
     with pytest.raises(ValueError, match="share"):
         splits.train_test_split(spark.range(3), "id", 30)
