@@ -42,6 +42,14 @@ def test_a_late_row_joins_sessions_across_midnight_and_another_moves_the_start(s
     assert rows_of(sessions.read()) == [(1, at(DAY - 1_801), at(DAY + 3_599), 4, 1, 4)]
 
 
+@pytest.mark.parametrize("seconds", [(DAY - 1, DAY + 1_799), (DAY, DAY - 1_800)], ids=["after", "before"])
+def test_a_row_reaches_a_session_exactly_a_gap_away_on_another_day(spark, tmp_path, deliver, seconds):
+    sessions = SessionTable(spark, str(tmp_path))
+    for load, second in enumerate(seconds):
+        deliver(sessions, load, click(load, 1, second))
+    assert rows_of(sessions.read()) == [(1, at(min(seconds)), at(max(seconds)), 2, 0, 1)]
+
+
 def test_a_row_finds_the_days_long_session_that_it_falls_into(spark, tmp_path, deliver):
     sessions = SessionTable(spark, str(tmp_path))
     deliver(sessions, 1, *(click(n, 17, n * 1_800) for n in range(5 * 48)))

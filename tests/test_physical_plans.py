@@ -62,7 +62,7 @@ def test_all_session_gaps_share_one_scan_and_one_shuffle_by_user(spark, small_di
 def test_the_session_join_splits_a_burst_that_falls_into_one_cell(spark, configure):
     configure("spark.sql.shuffle.partitions", 64)
     configure("spark.sql.adaptive.enabled", False)
-    burst = spark.range(0, 400_000, 1, 16).selectExpr(
+    burst = spark.range(0, 400_000, 1, 64).selectExpr(
         "if(id % 2 = 0, 17, id) AS user_id",
         "timestamp_ntz'2025-01-02 00:00:00' - id % 2 * INTERVAL 1 DAY AS ts",
     )

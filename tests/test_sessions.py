@@ -43,6 +43,12 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(visits):
     )
 
 
+@pytest.mark.parametrize(("pause", "sessions_per_user"), [(1800, 1), (1801, 2)])
+def test_the_gap_is_exact_wherever_a_pause_falls_among_the_cells(spark, pause, sessions_per_user):
+    rows = [click(0, start, start + offset) for start in range(3_700) for offset in (0, pause)]
+    assert sessions.sessions(table(spark, "web_events", rows)).count() == 3_700 * sessions_per_user
+
+
 def test_events_keep_their_fractions_and_get_their_session(visits):
     found = sessions.sessionize(visits).where("user_id = 1").select("ts", "session_id")
     assert_same_rows(found, [(at(0), 1), (at(1800.9), 1), (at(3601), 2), (at(3601), 2)])

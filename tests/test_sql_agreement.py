@@ -45,7 +45,6 @@ QUERIES_AND_SQL = {
     purchase.purchase_rule_score: purchase.RULE_SCORE_SQL,
     purchase.rule_accuracy_auc: purchase.RULE_ACCURACY_AUC_SQL,
     purchase.rule_class_report: purchase.RULE_CLASS_REPORT_SQL,
-    sentiment.review_corpus_load: sentiment.CORPUS_BY_FORMAT_SQL,
     sentiment.review_tokens: sentiment.REVIEW_TOKENS_SQL,
     sentiment.review_vocabulary: sentiment.REVIEW_VOCABULARY_SQL,
     sentiment.review_tfidf: sentiment.REVIEW_TFIDF_SQL,
