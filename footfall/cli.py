@@ -87,6 +87,7 @@ def sentiment_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame
         key=args.key,
         text=args.text,
         label=args.label,
+        key_type=args.key_type,
         classes=args.classes or None,
         stop_words=args.stop_words and read_declared(spark, args.stop_words, SCHEMAS["stop_words"]),
         test_share=args.test_share,
@@ -150,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(sentiment_report, "corpus")
     option("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     option("--key", default="review_id")
+    option("--key-type", default="bigint", choices=["bigint", "string"])
     option("--text", default="review")
     option("--label", default="sentiment")
     option("--classes", nargs="*", default=SENTIMENTS, help="the labels to learn; none means all")

@@ -14,7 +14,7 @@ from footfall.operators.text_classifier import TextClassifier, is_labelled
 from footfall.runtime.parallel import run_concurrently
 from footfall.sources.corpus import english_stop_words, load_corpus
 from footfall.sources.files import OutputFolder
-from footfall.sources.tables import require_columns
+from footfall.sources.tables import inline_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ def run_sentiment_report(
     key: str = "review_id",
     text: str = "review",
     label: str = "sentiment",
+    key_type: str = "bigint",
     classes: Sequence[str] | None = SENTIMENTS,
     stop_words: DataFrame | None = None,
     test_share: float = 0.2,
@@ -60,7 +61,7 @@ def run_sentiment_report(
         stop_words: A table of ``word``; by default, Spark's English list.
         sentences: Further texts to label with the fitted model.
     """
-    corpus = load_corpus(spark, corpus_path, file_format, key=key, text=text, label=label)
+    corpus = load_corpus(spark, corpus_path, file_format, key=key, text=text, label=label, key_type=key_type)
     require_columns(corpus.withColumnRenamed("doc_id", key).columns, [key], corpus_path)
     split = stratified_split(corpus.where(is_labelled(classes)), "doc_id", "label", test_share, seed)
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
@@ -80,7 +81,7 @@ def run_sentiment_report(
 
     outcomes = metrics.confusion(predictions)
     writes = [
-        lambda: output.json("summary", _summary(split, outcomes, set_aside_rows)),
+        lambda: output.json("summary", _summary(model, predictions, set_aside_rows)),
         lambda: output.json("class_report", metrics.class_report(outcomes)),
         lambda: output.json("distribution", metrics.prediction_counts(outcomes)),
         lambda: output.json("sentences", model.label_texts(spark, sentences)),
@@ -88,15 +89,15 @@ def run_sentiment_report(
     return SentimentReport(model, predictions, set_aside, *run_concurrently(spark, writes))
 
 
-def _summary(split: DataFrame, outcomes: DataFrame, set_aside_rows: int) -> DataFrame:
-    """Start from the split's labels, so that one with no held-out review still gets its row."""
-    sizes = split.groupBy("label").agg(
-        F.count_if(F.col("subset") == TRAIN).alias("train_rows"),
-        F.count_if(F.col("subset") == TEST).alias("support"),
-    )
-    scores = metrics.class_scores(outcomes).drop("support")
+def _summary(model: TextClassifier, predictions: DataFrame, set_aside_rows: int) -> DataFrame:
+    """A row for every label, even one that has no training or no held-out review."""
+    sizes = model.training_rows.items()
+    trained = inline_table(predictions.sparkSession, sizes, "label string, train_rows bigint")
+    held_out = predictions.groupBy("label").agg(F.count("*").alias("support"))
+    outcomes = metrics.confusion(predictions)
     return (
-        sizes.join(scores, "label", "left")
+        trained.join(held_out, "label", "full")
+        .join(metrics.class_scores(outcomes).drop("support"), "label", "left")
         .withColumn("accuracy", metrics.accuracy(outcomes).scalar())
         .withColumn("set_aside_rows", F.lit(set_aside_rows).cast("bigint"))
         .fillna(0)

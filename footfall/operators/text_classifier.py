@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -31,6 +31,7 @@ class TextClassifier:
     vocabulary: Vocabulary
     classes: Sequence[str]
     regressions: Sequence[Coefficients]
+    training_rows: Mapping[str, int]
 
     @classmethod
     def fit(
@@ -58,7 +59,7 @@ class TextClassifier:
                 raise ValueError(f"the corpus has more than {MAX_CLASSES} different labels")
             classes = sorted(sizes) if classes is None else list(classes)
             if len(sizes) < len(classes):
-                return cls(vocabulary, [], [])
+                return cls(vocabulary, [], [], sizes)
 
             def against_the_rest(label: str) -> Coefficients:
                 if not width:
@@ -68,7 +69,7 @@ class TextClassifier:
 
             targets = classes if len(classes) > 2 else classes[1:]
             fits = [partial(against_the_rest, label) for label in targets]
-            return cls(vocabulary, classes, run_concurrently(corpus.sparkSession, fits))
+            return cls(vocabulary, classes, run_concurrently(corpus.sparkSession, fits), sizes)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``, both null for a null text, to a table or a stream.
@@ -111,7 +112,7 @@ class TextClassifier:
     def from_json(cls, text: str) -> "TextClassifier":
         saved = json.loads(text)
         regressions = [Coefficients(**fitted) for fitted in saved["regressions"]]
-        return cls(Vocabulary(**saved["vocabulary"]), saved["classes"], regressions)
+        return cls(Vocabulary(**saved["vocabulary"]), saved["classes"], regressions, saved["training_rows"])
 
     def _with_margins(self, documents: DataFrame) -> DataFrame:
         """Add ``_margins``: each regression's intercept plus its weighted features."""

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from footfall.sources.files import read_files
 from footfall.sources.tables import inline_table, require_columns
@@ -15,7 +15,8 @@ def as_corpus(
     rows: DataFrame, key: str = "review_id", text: str = "review", label: str = "sentiment"
 ) -> DataFrame:
     """Give columns the standard names ``doc_id``, ``text`` and ``label``; absent ones are ignored."""
-    return rows.withColumnsRenamed({key: "doc_id", text: "text", label: "label"})
+    standard = {key: "doc_id", text: "text", label: "label"}
+    return rows.toDF(*(standard.get(name, name) for name in rows.columns))
 
 
 def load_corpus(
@@ -26,27 +27,23 @@ def load_corpus(
     key: str = "review_id",
     text: str = "review",
     label: str = "sentiment",
+    key_type: str = "bigint",
 ) -> DataFrame:
     """Read a corpus from Parquet, ORC, JSON Lines or CSV files, under the standard names.
 
-    Every row and value is kept as stored. A missing text or label column stops the job; without
-    the key column the corpus simply has no ``doc_id``.
+    Text and label are declared as strings, and every row is kept. A missing text or label column
+    stops the job; without the key column the corpus simply has no ``doc_id``.
     """
-    types = {key: LongType(), text: StringType(), label: StringType()}
+    types = {key: DataType.fromDDL(key_type), text: StringType(), label: StringType()}
     if file_format == "json":
-        found = [name for name in types if _json_has_field(spark, path, name)]
+        fields = [StructField(name, types[name]) for name in types if _json_has_field(spark, path, name)]
+        stored = read_files(spark, path, "json", StructType(fields))
     else:
-        found = read_files(spark, path, file_format).columns
-    require_columns(found, [text, label], path)
-
-    declared = StructType([StructField(name, types[name]) for name in types if name in found])
-    if file_format == "csv":
-        # A schema would be matched to CSV columns by position, so pick them from the header.
-        cells = read_files(spark, path, "csv")
-        rows = cells.select(*(cells[field.name].cast(field.dataType) for field in declared))
-    else:
-        rows = read_files(spark, path, file_format, declared)
-    return as_corpus(rows, key, text, label)
+        # These formats name their columns themselves, so no record has to be read for that.
+        stored = read_files(spark, path, file_format)
+    require_columns(stored.columns, [text, label], path)
+    declared = (stored[name].cast(types[name]) for name in types if name in stored.columns)
+    return as_corpus(stored.select(*declared), key, text, label)
 
 
 def _json_has_field(spark: SparkSession, path: str, name: str) -> bool:

@@ -79,7 +79,8 @@ def test_the_region_filter_reaches_the_scan(spark, small_dir):
 
 def test_texts_are_tokenised_once_and_scored_without_a_shuffle(spark, small_dir):
     vocabulary = Vocabulary(["bad", "good"], [1, 1], [1, 1], 2)
-    model = TextClassifier(vocabulary, ["a", "b", "c"], [Coefficients([1.0, -1.0], 0.0)] * 3)
+    sizes = {"a": 1, "b": 1, "c": 1}
+    model = TextClassifier(vocabulary, list(sizes), [Coefficients([1.0, -1.0], 0.0)] * 3, sizes)
     scored = model.predict(as_corpus(read_table(spark, small_dir, "film_reviews")))
     plan = physical_plan(scored.where("prediction = 'a' AND probability > 0.6"))
     assert plan.count("regexp_extract_all") == 1

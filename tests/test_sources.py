@@ -95,6 +95,17 @@ def test_a_corpus_loads_under_any_column_names(spark, tmp_path, file_format):
         load_corpus(*location, text="body")
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc", "parquet"])
+def test_a_corpus_may_have_text_keys_and_numeric_labels(spark, tmp_path, file_format):
+    source = inline_table(spark, [("r-1", "fine", 5)], "id string, body string, text int")
+    source.write.save(str(tmp_path / "corpus"), file_format)
+    location = spark, str(tmp_path / "corpus"), file_format
+    corpus = load_corpus(*location, key="id", text="body", label="text", key_type="string")
+    assert corpus.first().asDict() == {"doc_id": "r-1", "text": "fine", "label": "5"}
+    with pytest.raises(MissingColumnsError, match="review, sentiment"):
+        load_corpus(*location)
+
+
 def test_renaming_ignores_absent_columns(spark):
     assert as_corpus(table(spark, "new_reviews", [])).columns == ["doc_id", "posted_at", "text"]
 
