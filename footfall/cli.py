@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def clickstream_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report a clickstream's reach, revenue, conversion, sessions and peaks."""
-    report = run_clickstream_report(
-        spark, args.events, args.output, args.gap_minutes, exact=args.exact
-    )
+    report = run_clickstream_report(spark, args.events, args.output, args.gap_minutes, exact=args.exact)
     return summary_lines(report.summary).drop("line_no")
 
 
@@ -116,11 +115,21 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(rows, Destination(args.output, args.interval)).drain()
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the named queries over a folder of tables, and store its result as Parquet."""
+    return OutputFolder(args.output).parquet(args.name.__name__, args.name(spark, args.tables))
+
+
+def named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"footfall.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"footfall.plans has no query {name}") from error
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *paths: str) -> Callable:
@@ -171,6 +180,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(stream, "landing")
     option("--job", choices=STREAMS, required=True)
     option("--interval", help='keep running, with a batch this often, such as "1 minute"')
+
+    option = add(query, "tables")
+    option("--name", type=named_query, required=True, help="such as traffic.daily_peaks")
     return parser
 
 

@@ -147,9 +147,7 @@ class Selections:
             .groupBy("filter_id")
             .agg(
                 total("customers").alias("customers"),
-                (100 * F.try_divide(F.sum("purchase_sum"), F.sum("purchase_count"))).alias(
-                    "purchase_pct"
-                ),
+                (100 * F.try_divide(F.sum("purchase_sum"), F.sum("purchase_count"))).alias("purchase_pct"),
                 F.try_divide(F.sum("spend_sum"), F.sum("spend_count")).alias("avg_spend"),
             )
         )

@@ -78,9 +78,7 @@ class ForestModel:
         complete = all_finite(self.features)
         zeros = F.lit([0.0] * len(self.features))
         values = F.when(complete, feature_array(self.features)).otherwise(zeros)
-        inputs = spread(rows).select(
-            F.struct("*").alias("row"), array_to_vector(values).alias("features")
-        )
+        inputs = spread(rows).select(F.struct("*").alias("row"), array_to_vector(values).alias("features"))
         vote = computed_once(vector_to_array("probability")[1])
         scored = self.trees.transform(inputs).select("row.*", vote.alias("probability"))
         return with_prediction(scored, F.when(complete, F.col("probability")))

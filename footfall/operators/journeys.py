@@ -24,9 +24,7 @@ from footfall.runtime.workspace import materialize
 VISIT_ORDER = ("second", "event_id", "received_at", "page")
 
 
-def conversion_by_entry_page(
-    events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES
-) -> DataFrame:
+def conversion_by_entry_page(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions, their size, the share that bought and their revenue, by their first row's page."""
     session_rows = sessions(
         events,

@@ -63,6 +63,8 @@ def apply_per_user(
             whole histories per call, which is several times faster when histories are short.
     """
     declared = StructType.fromDDL(schema)
+    if PART in (*events.columns, *declared.names):
+        raise ValueError(f"the column name {PART} is reserved")
     runner = _Runner(routine, to_arrow_schema(declared), vectorized)
     if stitch is None:
         histories = _whole_histories(events, key, order, max_rows)
@@ -86,9 +88,7 @@ def _whole_histories(events: DataFrame, key: str, order: Sequence[str], max_rows
     return marked.sortWithinPartitions(key, *order)
 
 
-def _histories_in_parts(
-    events: DataFrame, key: str, order: Sequence[str], max_rows: int
-) -> DataFrame:
+def _histories_in_parts(events: DataFrame, key: str, order: Sequence[str], max_rows: int) -> DataFrame:
     """Like :func:`_whole_histories`, with histories cut between pieces and every ``max_rows``."""
     pieces = cut_into_pieces(events, [key, *order])
     in_piece = Window.partitionBy(key, PIECE).orderBy(*order)
@@ -180,9 +180,7 @@ def number_session_steps(
             .withColumn("session_id", session_number(gap_minutes))
             .withColumn("steps_before", F.sum("steps").over(in_session) - F.col("steps"))
         )
-        return steps.join(fragments, fragment).withColumn(
-            "step_no", F.col("steps_before") + F.col("step_no")
-        )
+        return steps.join(fragments, fragment).withColumn("step_no", F.col("steps_before") + F.col("step_no"))
 
     return apply_per_user(
         timed_events(events).select("event_id", "user_id", "second"),

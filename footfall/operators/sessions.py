@@ -68,9 +68,7 @@ def session_number(gap_minutes: float) -> Column:
     return F.count_if(after_pause).over(in_time_order) + 1
 
 
-def merge_spans(
-    spans: DataFrame, gap_minutes: float, combiners: Mapping[str, Combiner]
-) -> DataFrame:
+def merge_spans(spans: DataFrame, gap_minutes: float, combiners: Mapping[str, Combiner]) -> DataFrame:
     """Join spans of activity, be they cells or earlier sessions, into one row per session."""
     first, last = F.min("first_second"), F.max("last_second")
     return (
@@ -86,9 +84,7 @@ def merge_spans(
     )
 
 
-def sessions(
-    events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, **measures: Measure
-) -> DataFrame:
+def sessions(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, **measures: Measure) -> DataFrame:
     """One row per ``user_id`` and ``session_id``.
 
     It has ``started_at``, ``ended_at``, ``events``, ``seconds`` and a column for each measure.

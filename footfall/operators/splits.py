@@ -28,9 +28,7 @@ TRAIN, TEST = "train", "test"
 BUCKET_BITS = 14
 
 
-def train_test_split(
-    rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED
-) -> DataFrame:
+def train_test_split(rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Add ``subset``: ``test`` for ``ceil(n * test_share)`` of the n rows, else ``train``."""
     draw = _draw(key, seed)
     buckets, size = _count_buckets(rows, draw, [])
@@ -104,9 +102,7 @@ def _deal_places(buckets: DataFrame, label: str, places: int, size: int) -> Data
     return ranked.select(label, quota.alias("_quota"))
 
 
-def _last_test_draws(
-    rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str]
-) -> DataFrame:
+def _last_test_draws(rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Per stratum with a ``_quota`` above 0, the ``_last`` of that many lowest draws."""
     drawn_so_far = F.sum("_size").over(Window.partitionBy(*strata).orderBy("_bucket"))
     places_left = F.col("_quota") - (drawn_so_far - F.col("_size"))

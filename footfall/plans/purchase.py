@@ -204,8 +204,6 @@ def purchase_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.summary.drop("set_aside_rows")
 
 
-def clickstream_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-24"
-) -> DataFrame:
+def clickstream_purchase_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-24") -> DataFrame:
     """Each user's chance of buying from the cutoff on, predicted from their sessions before it."""
     return predict_later_purchases(read_table(spark, data_dir, "web_events"), cutoff)

@@ -56,9 +56,7 @@ class Destination:
     def table_folder(self) -> str:
         return f"{self.folder}/table"
 
-    def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[int, DataFrame], None]
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Call ``apply`` with each batch's number and rows. A restart may repeat the last call."""
         writer = stream.writeStream.outputMode("update")
         return self._start(writer.foreachBatch(lambda rows, batch: apply(batch, rows)))

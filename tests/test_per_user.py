@@ -65,6 +65,11 @@ def test_other_columns_than_declared_stop_the_job(spark, clicks, columns):
         apply_per_user(events, lambda rows: rows[columns], "user_id bigint, page string").collect()
 
 
+def test_a_column_that_would_be_overwritten_is_refused(spark, clicks, summarize):
+    with pytest.raises(ValueError, match="reserved"):
+        apply_per_user(table(spark, "web_events", clicks).withColumn("part", F.lit(1)), summarize, SUMMARY)
+
+
 def test_a_history_too_long_for_one_task_needs_a_stitch(spark, clicks, summarize):
     with pytest.raises(ValueError, match="user_id 17 has"):
         apply_per_user(table(spark, "web_events", clicks), summarize, SUMMARY, max_rows=100)

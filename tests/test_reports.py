@@ -136,3 +136,11 @@ def test_each_command_runs_its_job(command_line, awkward_dir, tmp_path, command,
 
 def test_the_stream_command_works_off_a_folder(command_line, data_dir, tmp_path):
     assert "checkout" in command_line("stream", data_dir, tmp_path / "job", "--job", "page_reach")
+
+
+def test_the_query_command_stores_a_named_query(spark, command_line, data_dir, tmp_path):
+    command_line("query", data_dir, tmp_path, "--name", "traffic.daily_peaks")
+    stored = spark.read.parquet(str(tmp_path / "daily_peaks"))
+    assert_same_rows(stored, run_sql(traffic.DAILY_PEAKS_SQL, data_dir))
+    with pytest.raises(SystemExit):
+        command_line("query", data_dir, tmp_path, "--name", "traffic.nothing")
