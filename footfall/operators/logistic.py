@@ -1,6 +1,7 @@
 """Regularised logistic regression, fitted by Spark ML and scored by plain column arithmetic."""
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -14,6 +15,8 @@ from footfall.operators.features import Examples, Scaler
 from footfall.operators.metrics import with_prediction
 from footfall.sources.tables import inline_table
 
+log = logging.getLogger(__name__)
+
 # Leaves weights within about 1e-6 of the optimum. Any tighter, and the line search stalls on noise.
 TOLERANCE = 1e-7
 
@@ -53,6 +56,8 @@ def fit_coefficients(
         maxIter=max_iterations,
         tol=TOLERANCE,
     ).fit(weighted.union(conditioning).coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)))
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("the regression used all %d iterations and may be short of its optimum", max_iterations)
     return Coefficients(model.coefficients.toArray().tolist(), model.intercept)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.logistic import Coefficients
+from footfall.operators.per_user import apply_per_user
 from footfall.operators.sessions import sessionize
 from footfall.operators.text_classifier import TextClassifier
 from footfall.operators.tfidf import Vocabulary
@@ -72,6 +73,12 @@ def test_the_session_join_splits_a_burst_that_falls_into_one_cell(spark, configu
     assert_same_rows(numbered.groupBy("session_id").count(), [(1, 200_000), (2, 200_000)])
 
 
+def test_histories_reach_a_routine_after_one_shuffle_and_one_sort(spark, small_dir):
+    events = read_table(spark, small_dir, "web_events")
+    plan = physical_plan(apply_per_user(events, lambda history: history[["page"]], "page string"))
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+
 def test_the_region_filter_reaches_the_scan(spark, small_dir):
     plan = physical_plan(dashboard.spend_by_age_points(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*In\(region, \[North,West\]\)", plan)

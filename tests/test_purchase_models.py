@@ -87,6 +87,13 @@ def test_the_penalty_is_a_parameter_and_a_constant_feature_gets_no_weight(spark,
     assert LogisticModel.from_json(fitted.to_json()) == fitted
 
 
+def test_only_a_fit_that_runs_out_of_iterations_warns(spark, caplog):
+    LogisticModel.fit(toy_examples(spark))
+    assert "iterations" not in caplog.text
+    LogisticModel.fit(toy_examples(spark), max_iterations=2)
+    assert "used all 2 iterations" in caplog.text
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_with_one_class_there_is_no_regression_and_a_forest_of_stumps(spark, label):
     examples = toy_examples(spark, [row for row in TOY_ROWS if row[2] == label])
