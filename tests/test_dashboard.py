@@ -67,9 +67,11 @@ def test_histogram(spark, values, expected):
     assert_same_rows(dashboard.histogram(inline_table(spark, zip(values), "x double"), "x", 3), expected)
 
 
-def test_the_sample_is_even_and_depends_only_on_seed_and_id(spark, medium_dir):
-    points = dashboard.spend_points(read_table(spark, medium_dir, "shoppers"))
-    everyone, sample = sorted(rows_of(points)), set(rows_of(spend_by_age_sample(spark, medium_dir)))
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_the_sample_is_even_and_depends_only_on_seed_and_id(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    points = dashboard.spend_points(read_table(spark, data_dir, "shoppers"))
+    everyone, sample = sorted(rows_of(points)), set(rows_of(spend_by_age_sample(spark, data_dir)))
     assert sample <= set(everyone)
     quarter = len(everyone) // 4
     for group in [everyone, everyone[:quarter], everyone[-quarter:], [row for row in everyone if row[3]]]:

@@ -15,7 +15,7 @@ from footfall.operators.logistic import LogisticModel
 from footfall.plans import purchase
 from footfall.sources.tables import inline_table, read_table
 from tests.brute_force import logistic_optimum, probabilities, roc_area, sessions_of, standardise
-from tests.support import INF, NAN, assert_same_rows, rows_of, run_sql, write_parquet
+from tests.support import INF, NAN, assert_same_rows, rows_of, run_sql, write_parquet, write_tables
 
 FEATURES = ["age", "income", "visits", "time_on_site", "clicked_ad"]
 TOY = "id bigint, x double, y int, noise int"
@@ -130,6 +130,22 @@ def test_income_matters_most_and_then_age(spark, medium_dir):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_the_forest_finds_a_planted_rule_among_odd_rows(spark, tmp_path):
+    usable = [(n, 20 + n * 7 % 41, 5e4, n % 20, n * 13 % 17 / 2, 1, int(n % 20 > 9)) for n in range(300)]
+    odd = [(-1, None, 5e4, 3, 1.0, 1, 1), (-2, 30, NAN, 3, INF, 1, 1), (-3, 30, 5e4, 3, 1.0, 1, -1)]
+    data_dir = write_tables(tmp_path, prospects=[*odd, *usable, (300, *usable[0][1:])])
+
+    found = {row[0]: row[1:] for row in rows_of(purchase.purchase_forest_predictions(spark, data_dir))}
+    assert sorted(found) == list(range(301))
+    assert found[0][2] == found[300][2]
+    right = [label == prediction for label, subset, _, prediction in found.values() if subset == "test"]
+    assert len(right) == 91 and sum(right) >= 87
+
+    first, *_, second_last, last = rows_of(purchase.purchase_feature_importance(spark, data_dir))
+    assert first[0] == "visits"
+    assert (second_last, last) == (("clicked_ad", 0.0, 4, 301), ("income", 0.0, 5, 301))
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_both_models_share_one_split(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

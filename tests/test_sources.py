@@ -149,9 +149,11 @@ def assert_balanced_periods(slices: list[tuple], times: list) -> None:
         assert count == sum(inside) <= 2 * frequency.total() / len(periods) + max(inside)
 
 
-def test_time_slices_are_balanced_and_do_not_overlap(spark, medium_dir):
-    times = [row[0] for row in rows_of(read_table(spark, medium_dir, "web_events").select("ts"))]
-    assert_balanced_periods(rows_of(events_time_layout(spark, medium_dir)), times)
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_time_slices_are_balanced_and_do_not_overlap(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    times = [row[0] for row in rows_of(read_table(spark, data_dir, "web_events").select("ts"))]
+    assert_balanced_periods(rows_of(events_time_layout(spark, data_dir)), times)
 
 
 def test_one_dominant_time_neither_merges_the_slices_nor_unsorts_the_files(spark, tmp_path):

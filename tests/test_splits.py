@@ -72,6 +72,14 @@ def test_prospects_are_held_out_evenly_over_their_ids(spark, medium_dir):
     assert all(0.2 < sum(tested[n * tenth :][:tenth]) / tenth < 0.4 for n in range(10))
 
 
+def test_incomplete_prospects_are_split_like_any_others(spark, awkward_dir):
+    prospects = read_table(spark, awkward_dir, "prospects").select("prospect_id", "purchase")
+    by_draw = rows_of(prospects.orderBy(Draws(F.col("prospect_id"), 42).bits("split")))
+    places = math.ceil(len(by_draw) * 3 / 10)
+    expected = [(*row, "test" if rank < places else "train") for rank, row in enumerate(by_draw)]
+    assert_same_rows(prospect_split(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("sizes", "quotas"),
     [
