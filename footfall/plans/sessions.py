@@ -20,8 +20,8 @@ WITH timed AS (
     SELECT *, date_diff('second', lag(cut) OVER (PARTITION BY user_id ORDER BY cut), cut) AS pause
     FROM timed
 ), visits AS (
-    SELECT *, count(*) FILTER (pause IS NULL OR pause > {gap_minutes * 60})
-                  OVER (PARTITION BY user_id ORDER BY cut) AS session_id
+    SELECT *, sum((pause IS NULL OR pause > {gap_minutes * 60})::INT)
+                  OVER (PARTITION BY user_id ORDER BY cut)::BIGINT AS session_id
     FROM paused
 ), sessions AS (
     SELECT user_id, session_id, min(cut) AS started_at, max(cut) AS ended_at, count(*) AS events,
