@@ -11,7 +11,6 @@ from footfall.runtime.workspace import materialize
 
 # A hot key gets one salt for each shuffle partition's worth of rows, but never for fewer than this.
 MIN_ROWS_PER_SALT = 10_000
-SAMPLES_PER_SALT = 32
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -33,19 +32,17 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_salting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """An inner join with a large lookup, in which a key that holds many of the rows is split.
 
     Adaptive execution goes by compressed bytes, so it hardly notices a mass of identical rows.
-    Here a sample finds the hot keys; it affects only the balance, never the result.
+    Here the lookup's column ``count`` says how many rows have each key. It affects only the
+    balance, never the result. The lookup is read more than once, so pass a stored one.
     """
-    rows_per_salt = max(MIN_ROWS_PER_SALT, rows.count() / shuffle_partitions(rows.sparkSession))
+    even_share = lookup.agg(F.sum(count)).scalar() / shuffle_partitions(rows.sparkSession)
+    rows_per_salt = F.greatest(F.lit(MIN_ROWS_PER_SALT), even_share)
     hot = materialize(
-        rows.select(*keys)
-        .sample(SAMPLES_PER_SALT / rows_per_salt, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / SAMPLES_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
+        lookup.select(*keys, F.ceil(F.col(count) / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
     )
     if hot.isEmpty():
         return rows.join(lookup, list(keys))

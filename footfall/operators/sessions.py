@@ -100,10 +100,10 @@ def sessionize(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> D
     The join spreads a busy user over their cells, and a burst within one cell is salted.
     """
     numbered_cells = activity_cells(events, gap_minutes).select(
-        "user_id", "cell", session_number(gap_minutes).alias("session_id")
+        "user_id", "cell", F.col("events").alias("_events"), session_number(gap_minutes).alias("session_id")
     )
     located = timed_events(events).select(*events.columns, _cell(gap_minutes))
-    numbered = join_salting_hot_keys(located, numbered_cells, ["user_id", "cell"])
+    numbered = join_salting_hot_keys(located, scratch_table(numbered_cells), ["user_id", "cell"], "_events")
     return numbered.select(*events.columns, "session_id")
 
 

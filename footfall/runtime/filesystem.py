@@ -40,6 +40,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all. It must not exist yet."""
     system, location = _resolve(spark, path)
     if system.exists(location):
@@ -47,7 +51,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
