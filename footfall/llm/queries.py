@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.frames import text_or_empty
+from footfall.llm.language_id import LanguageIdentifier
 from footfall.llm.licenses import scan_licenses
 from footfall.llm.line_dedup import delete_repeated_lines
+from footfall.llm.main_text import BlockLabeller
 from footfall.llm.packing import list_pieces, pack_sequences
 from footfall.llm.quality import assess_quality
 from footfall.llm.simhash import group_near_duplicates
 from footfall.llm.substring_dedup import remove_repeated_substrings
 from footfall.llm.tables import read_corpus_table
+from footfall.llm.toxicity import ToxicityModel
 
 _SPLIT_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _NORMAL_WORDS = r"""regexp_extract_all(
@@ -30,6 +33,34 @@ def _length_of(array: str) -> Column:
     return F.size(array).cast("bigint")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row is held out of training. It is null without an id, and such a row is not learnt from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its main language with that language's share, and how many it mixes.
+
+    A third of the documents are held out of training.
+    """
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out, "lang_pred", "score", _length_of("languages").alias("n_languages"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article, without the furniture around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is to be toxic. A fifth of the labels are held out of training."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
+    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out, "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     return list_pieces(pack_sequences(_documents(spark, data_dir))).drop("token_ids")
