@@ -31,8 +31,10 @@ FURNITURE_WORDS = tuple(
 CONTENT_WORDS = ("article", "content", "entry", "main", "post", "story")
 _COMMON_TAGS = tuple("blockquote body div figure h1 h2 h3 h4 html li ol p pre section table td tr ul".split())
 
-# Telling words have a bit of the path vector each, and all others share the rest by hash.
-_OWN_BITS = {word: bit for bit, word in enumerate((*FURNITURE_WORDS, *CONTENT_WORDS, *_COMMON_TAGS))}
+# Telling words have a bit of the path vector each, and all others share the rest by hash. The two
+# kinds of word have a bit as well, so that what is learnt about one word carries over to its like.
+_KINDS = dict.fromkeys(FURNITURE_WORDS, "(furniture)") | dict.fromkeys(CONTENT_WORDS, "(content)")
+_OWN_BITS = {word: bit for bit, word in enumerate(dict.fromkeys((*_KINDS, *_KINDS.values(), *_COMMON_TAGS)))}
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -66,7 +68,7 @@ def _bit(word: str) -> int:
     return 1 << _OWN_BITS.get(word, len(_OWN_BITS) + crc32(word.encode()) % (PATH_BITS - len(_OWN_BITS)))
 
 
-_FURNITURE_BITS, _CONTENT_BITS = (sum(map(_bit, words)) for words in (FURNITURE_WORDS, CONTENT_WORDS))
+_FURNITURE_BITS = sum(map(_bit, FURNITURE_WORDS))
 # Sites wrap whole pages in a form, or in an element named after the parts that the layout has.
 _WRAPPER_BITS = sum(map(_bit, ("footer", "form", "header", "menu", "nav", "navbar", "sidebar")))
 
@@ -78,12 +80,12 @@ def _entered(parent: Place, tag: str, hints: str) -> Place:
     words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _HINT_WORD.findall(hints))}
     if parent.zone == ARTICLE:
         words.discard("header")
-    inherited = parent.path & ~_WRAPPER_BITS if tag == "main" else parent.path
-    path = inherited | sum({_bit(word) for word in words})
+    inherited = parent.path & ~(_WRAPPER_BITS | _bit("(furniture)")) if tag == "main" else parent.path
+    path = inherited | sum({_bit(name) for word in words for name in (word, _KINDS.get(word, word))})
     if path & _FURNITURE_BITS:
-        zone = FURNITURE
+        path, zone = path | _bit("(furniture)"), FURNITURE
     else:
-        zone = ARTICLE if path & _bit("article") else CONTENT if path & _CONTENT_BITS else UNMARKED
+        zone = ARTICLE if path & _bit("article") else CONTENT if path & _bit("(content)") else UNMARKED
     return Place(tag, path, parent.bare_path | _bit("div" if tag in _LANDMARKS else tag), zone, parent.in_link)
 
 

@@ -6,7 +6,7 @@ every block is judged in the light of all the others. Extraction shuffles nothin
 """
 
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, cycle, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ WORD_BUCKETS = 32
 EMBEDDING_SIZE = 24
 HIDDEN_SIZE = 16
 
-_TRAINING_STEPS = 300
+_TRAINING_STEPS = 450
 _PAGES_PER_STEP = 32
 # Errors are carried back through this many blocks at most. Labelling always reads whole pages.
 _UNROLLED_BLOCKS = 128
@@ -99,9 +99,8 @@ class BlockLabeller:
             for start in range(0, len(blocks), _UNROLLED_BLOCKS)
         )
         by_length = sorted(stretches, key=lambda example: len(example[0]))
-        optimiser = Adam(weights)
-        for step in range(_TRAINING_STEPS if by_length else 0):
-            start = chance.choice(range(0, len(by_length), _PAGES_PER_STEP))
+        optimiser, starts = Adam(weights), chance.permutation(range(0, len(by_length), _PAGES_PER_STEP))
+        for step, start in zip(range(_TRAINING_STEPS), cycle(starts)):
             pages, labels = zip(*by_length[start : start + _PAGES_PER_STEP])
             gradients = _loss_gradients(weights, _Vectors.of(list(pages)), np.concatenate(labels).astype(np.float32))
             optimiser.step(gradients, _LEARNING_RATE * (1 - step / _TRAINING_STEPS))

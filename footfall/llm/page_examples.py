@@ -18,7 +18,8 @@ _PARAGRAPH_CHARS = 80
 _PARAGRAPHS_PER_LAYOUT = 12
 _LONGEST_PARAGRAPH_CHARS = 4_000
 _NEUTRAL_CLASSES = ("box", "col", "container", "inner", "layout", "left", "page", "row", "text", "wrapper")
-_PROSE_TAGS = [tags.split() for tags in (*["p"] * 8, "div", "h2", "h3", "pre", "blockquote p", "ul li", "table tr td")]
+_PROSE_TAGS = ("p", "p", "p", "p", "p", "p", "div", "pre", "blockquote p", "ul li")
+_PHRASE_TAGS = ("h2", "h3", "p", "div", "ul li", "ol li", "table tr td", "figure figcaption")
 
 Example = tuple[list[Block], list[bool]]
 
@@ -26,7 +27,7 @@ Example = tuple[list[Block], list[bool]]
 def labels_from_markup(blocks: list[Block]) -> list[bool]:
     """The blocks with the strongest claim to be the article.
 
-    If none has any, the article runs from the first heading or paragraph to the last paragraph.
+    If none has any, the article is the plain text from the first heading or paragraph to the last.
     """
     strongest = max((block.place.zone for block in blocks), default=UNMARKED)
     if strongest > UNMARKED:
@@ -37,7 +38,8 @@ def labels_from_markup(blocks: list[Block]) -> list[bool]:
         for at, block in enumerate(blocks)
         if eligible[at] and (block.place.tag in ("h1", "p") or len(block.text) >= _PARAGRAPH_CHARS)
     ]
-    return [bool(prose) and is_eligible and prose[0] <= at <= prose[-1] for at, is_eligible in enumerate(eligible)]
+    extent = range(prose[0], prose[-1] + 1) if prose else range(len(blocks))
+    return [is_eligible and at in extent for at, is_eligible in enumerate(eligible)]
 
 
 def training_examples(pages: Iterable[str], seed: int) -> Iterator[Example]:
@@ -65,13 +67,14 @@ class _Layout:
     def page(self) -> str:
         chance = self._chance
         count = chance.randint(1, min(len(self._article), _PARAGRAPHS_PER_LAYOUT))
-        parts = [_nested(chance.choice(_PROSE_TAGS), self._prose(text)) for text in chance.sample(self._article, count)]
-        if chance.random() < 0.1:
-            return _nested(["html", "body"][: chance.randint(0, 2)], chance.choice((*parts, self._words(1, 40))))
-        if chance.random() < 0.4:
+        parts = [self._prose(text) + self._phrases() for text in chance.sample(self._article, count)]
+        if chance.random() < 0.15:
+            fragment = chance.choice((parts[0], self._phrases(), self._words(1, 40), f"<p>{self._words(1, 9)}"))
+            return _nested(["html", "body"][: chance.randint(0, 2)], fragment)
+        if chance.random() < 0.5:
             parts.insert(chance.randint(1, len(parts)), self._furniture())
         if chance.random() < 0.8:
-            parts.insert(0, _nested(["h1"], self._words(3, 12)))
+            parts.insert(0, _nested([chance.choice(("h1", "h1", "h2"))], self._words(1, 12)))
         body = self._marked("".join(parts), ("article", "main"), CONTENT_WORDS)
         before, after = ("".join(self._furniture() for _ in range(chance.randint(0, 3))) for _ in range(2))
         whole = self._wrapped(before + body + after)
@@ -79,17 +82,22 @@ class _Layout:
 
     def _furniture(self) -> str:
         chance = self._chance
-        kind = chance.choice(("menu", "menu", "notice", "notice", "teasers", "comments"))
-        items = range(chance.randint(2, 6))
+        kind = chance.choice(("menu", "menu", "notice", "notice", "teasers", "comments", "comments"))
+        items = range(chance.randint(1, 5))
         if kind == "notice":
             content = _nested(["p"] * chance.randint(0, 1), self._words(1, 30))
         elif kind == "comments":
-            content = "".join(_nested(["a"], self._words(1, 2)) + _nested(["p"], self._words(3, 90)) for _ in items)
+            content = "".join(self._comment() for _ in items)
         else:
             links = (_nested(["li", "a"], self._words(1, 2 if kind == "menu" else 10)) for _ in items)
             content = _nested(["h3"], self._words(0, 2)) + _nested(["ul"], "".join(links))
         return self._marked(content, ("aside", "footer", "form", "header", "nav"), FURNITURE_WORDS)
 
+    def _comment(self) -> str:
+        chance = self._chance
+        author = _nested([chance.choice(("a", "b"))], self._words(0, 2))
+        return _nested([chance.choice(("article", "div", "li"))], author + self._prose(chance.choice(self._article)))
+
     def _marked(self, content: str, elements: tuple[str, ...], classes: tuple[str, ...]) -> str:
         if self._chance.random() < 0.35:
             return _nested([self._chance.choice(elements)], self._wrapped(content))
@@ -104,7 +112,13 @@ class _Layout:
 
     def _prose(self, text: str) -> str:
         link = " " + _nested(["a"], self._words(1, 3))
-        return escape(text[:_LONGEST_PARAGRAPH_CHARS]) + link * (self._chance.random() < 0.15)
+        content = escape(text[:_LONGEST_PARAGRAPH_CHARS]) + link * (self._chance.random() < 0.15)
+        return _nested(self._chance.choice(_PROSE_TAGS).split(), content)
+
+    def _phrases(self) -> str:
+        """Sometimes a subheading, a caption or a few items of a list."""
+        tags = self._chance.choice(_PHRASE_TAGS).split()
+        return "".join(_nested(tags, self._words(1, 8)) for _ in range(self._chance.choice((0, 0, 0, 0, 1, 3))))
 
     def _words(self, least: int, most: int) -> str:
         words = self._chance.choice(self._article)[:_LONGEST_PARAGRAPH_CHARS].split()
