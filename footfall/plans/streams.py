@@ -1,4 +1,10 @@
-"""Backfills: each replays a stored table through a streaming job and returns the job's table."""
+"""Backfills: each replays a stored table through a streaming job and returns the job's table.
+
+Given the ``job_dir`` of an earlier call that was stopped, a backfill goes on where that one ended,
+with the same model. Without one it starts afresh in the shared folder.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +22,18 @@ from footfall.streaming import scoring, tracking
 from footfall.streaming.feeds import replay_table
 from footfall.streaming.sinks import Destination
 
+log = logging.getLogger(__name__)
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "web_events")
 
+def _backfill(spark: SparkSession, data_dir: str, name: str, job_dir: str | None) -> tuple[DataFrame, Destination]:
+    job_dir = job_dir or scratch_folder(spark, "backfill")
+    log.info("replaying %s into %s; pass that as job_dir to resume after a stop", name, job_dir)
+    return replay_table(spark, data_dir, name, job_dir), Destination(job_dir)
 
-def _destination(spark: SparkSession) -> Destination:
-    return Destination(scratch_folder(spark, "backfill"))
 
-
-def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_store(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each event once, as it first arrived, with the number of times that it was delivered."""
-    return tracking.store_events(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.store_events(*_backfill(spark, data_dir, "web_events", job_dir)).drain()
 
 
 EVENT_STORE_SQL = """
@@ -36,9 +42,9 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 """
 
 
-def stream_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_events(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Rows and revenue per hour and event type."""
-    return tracking.track_hourly_events(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_hourly_events(*_backfill(spark, data_dir, "web_events", job_dir)).drain()
 
 
 HOURLY_EVENT_TOTALS_SQL = f"""
@@ -47,9 +53,9 @@ FROM web_events WHERE ts IS NOT NULL GROUP BY hour_start, event
 """
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """All 30-minute sessions, after late events have extended and joined them."""
-    stored = tracking.track_sessions(_events(spark, data_dir), _destination(spark)).drain()
+    stored = tracking.track_sessions(*_backfill(spark, data_dir, "web_events", job_dir)).drain()
     seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
     return stored.drop("first_load", "last_load").withColumn("seconds", seconds)
 
@@ -57,14 +63,14 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_SPANS_SQL = f"{sessions_sql()} SELECT * EXCLUDE (session_id) FROM sessions"
 
 
-def stream_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_reach(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Rows and estimated users per page."""
-    return tracking.track_page_reach(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_page_reach(*_backfill(spark, data_dir, "web_events", job_dir)).drain()
 
 
-def stream_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_conversion(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each day's exact buyers, visitors and conversion."""
-    return tracking.track_daily_conversion(_events(spark, data_dir), _destination(spark)).drain()
+    return tracking.track_daily_conversion(*_backfill(spark, data_dir, "web_events", job_dir)).drain()
 
 
 DAILY_BUYERS_SQL = f"""
@@ -74,28 +80,24 @@ GROUP BY event_date
 """
 
 
-def stream_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_kpis(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The dashboard's key figures per region."""
-    customers = replay_table(spark, data_dir, "shoppers")
-    return tracking.track_region_figures(customers, _destination(spark)).drain()
+    return tracking.track_region_figures(*_backfill(spark, data_dir, "shoppers", job_dir)).drain()
 
 
 REGION_FIGURES_SQL = f"SELECT region, {KEY_FIGURES_SQL} FROM shoppers GROUP BY region"
 
 
-def stream_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchase_scores(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One purchase probability and class for each new prospect."""
     return scoring.score_prospects(
-        replay_table(spark, data_dir, "new_prospects"),
-        _destination(spark),
+        *_backfill(spark, data_dir, "new_prospects", job_dir),
         lambda: LogisticModel.fit(usable_prospects(spark, data_dir)),
     ).drain()
 
 
-def stream_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each day's new reviews, and how many of them are predicted positive and negative."""
-    return scoring.track_daily_sentiment(
-        as_corpus(replay_table(spark, data_dir, "new_reviews")),
-        _destination(spark),
-        lambda: sentiment_model(spark, data_dir),
-    ).drain()
+    reviews, destination = _backfill(spark, data_dir, "new_reviews", job_dir)
+    live = scoring.track_daily_sentiment(as_corpus(reviews), destination, lambda: sentiment_model(spark, data_dir))
+    return live.drain()

@@ -1,13 +1,16 @@
 """Tables as streams."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.runtime.workspace import scratch_folder
+from footfall.runtime.filesystem import exists, publish_text, read_text
 from footfall.sources.tables import SCHEMAS, read_table, require_columns, table_path
 
 MIN_FILES_PER_BATCH = 4
+# By default Spark skips, without a word, any file dated a week before the newest that it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -21,20 +24,26 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return _file_stream(spark, folder, schema, files_per_batch)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to backfill a streaming job.
+def replay_table(spark: SparkSession, data_dir: str, name: str, job_dir: str, batches: int = 3) -> DataFrame:
+    """Stream a stored table in about ``batches`` batches, to backfill the streaming job in ``job_dir``.
 
     A batch consists of whole files. A table with enough of them is streamed where it lies; one
-    with fewer is first copied, without a shuffle, into smaller files in the shared folder.
+    with fewer is first copied, without a shuffle, into smaller files in the job's folder. The job
+    then records which folder it streams, so that a restart finds the very same files.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files, wanted = len(table.inputFiles()), batches * MIN_FILES_PER_BATCH
-    if files < wanted:
-        folder = scratch_folder(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(folder)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    record = f"{job_dir}/replayed_{name}.txt"
+    if not exists(spark, record):
+        table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+        wanted = batches * MIN_FILES_PER_BATCH
+        if len(table.inputFiles()) < wanted:
+            folder = f"{job_dir}/{name}-{uuid.uuid4().hex}"
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted)).parquet(folder)
+        publish_text(spark, record, folder)
+    folder = read_text(spark, record)
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     return _file_stream(spark, folder, SCHEMAS[name], math.ceil(files / batches))
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(folder)
