@@ -1,9 +1,13 @@
 """A Parquet table that takes each load exactly once.
 
-A load rewrites only the partitions that it touches, into a new folder under ``data``. It then
-publishes the next numbered file under ``commits``, which names the table's current folders and
-the loads that they hold. Until that file exists the load has had no effect, and once it exists
-the load is never applied again. So a job may stop at any moment and simply be run again.
+A load writes into a new folder under ``data``. It then publishes the next numbered file under
+``commits``, which names the table's current folders and the loads that they hold. Until that file
+exists the load has had no effect, and once it exists the load is never applied again. So a job
+may stop at any moment and simply be run again.
+
+A table of small totals has the partitions that a load touches rewritten. A table that grows with
+its input is amended instead: the load adds a layer of new rows and of markers for the rows that
+they replace, and readers leave the marked ones out.
 
 One job writes to a table at a time, and the small commit files have to stay.
 """
@@ -11,8 +15,10 @@ One job writes to a table at a time, and the small commit files have to stay.
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +26,31 @@ from pyspark.sql.types import StructType
 
 from footfall.runtime.filesystem import exists, list_names, publish_text, read_text
 
+# This many layers of a partition are merged into one of the next tier. So a partition has few
+# layers, and a row is written again only once for each eightfold growth.
+LAYERS_PER_MERGE = 8
+
+_ROWS, _MARKERS = "rows", "markers"
+
+
+class _Folder(NamedTuple):
+    """What the path ``data/<commit>_<tier>_<attempt>/period=<partition>/kind=<kind>`` says."""
+
+    commit: int
+    tier: int
+    partition: str
+    kind: str
+
+    @classmethod
+    def of(cls, path: str) -> "_Folder":
+        _, layer, period, kind = path.split("/")
+        commit, tier, _ = layer.split("_")
+        return cls(int(commit), int(tier), period.removeprefix("period="), kind.removeprefix("kind="))
+
 
 @dataclass(frozen=True)
 class Commit:
-    """The table after ``number`` loads. Loads are kept as runs, so a stream's take one entry."""
+    """The table after ``number`` changes. Loads are kept as runs, so a stream's take one entry."""
 
     number: int = 0
     folders: Sequence[str] = ()
@@ -40,12 +67,16 @@ class Commit:
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A table in ``folder``. ``partition`` gives a row's period, in digits, ``-`` and ``_``."""
+    """A table in ``folder``. ``partition`` gives a row's period, in digits, ``-`` and ``_``.
+
+    ``key`` names the columns that tell rows apart, if :meth:`amend` is to replace any.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     partition: Column
+    key: Sequence[str] = ()
 
     def latest_commit(self) -> Commit:
         """Found by bisection, since listing the commits would get slower with every batch."""
@@ -66,7 +97,7 @@ class StoredTable:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self.latest_commit().folders))
+        return {_Folder.of(path).partition for path in self.latest_commit().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong in. They are periods, so the calendar bounds their number."""
@@ -74,15 +105,9 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of the latest load."""
-        paths = [
-            f"{self.folder}/{folder}"
-            for folder in self.latest_commit().folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            # The limit tells the optimiser that the table is empty, so that it starts no task for it.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self.latest_commit().folders
+        chosen = [path for path in folders if partitions is None or _Folder.of(path).partition in partitions]
+        return self._unmarked_rows(chosen).drop("_commit")
 
     def rewrite(
         self, load: int, partitions: Collection[str], update: Callable[[DataFrame], DataFrame]
@@ -95,15 +120,25 @@ class StoredTable:
         previous = self.latest_commit()
         if previous.holds(load):
             return
-        attempt = f"data/{previous.number + 1}_{uuid.uuid4().hex}"
-        rows = update(self.read(partitions)).withColumn("period", self._partition_name())
-        # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", "period").write.partitionBy("period")
-        writer.parquet(f"{self.folder}/{attempt}")
+        kept = [path for path in previous.folders if _Folder.of(path).partition not in partitions]
+        rows = update(self.read(partitions)).withColumn("_commit", _next_number(previous))
+        self._publish(previous.after(load, kept + self._write_layer(previous, 0, rows)))
 
-        kept = [folder for folder in previous.folders if _partition_of(folder) not in partitions]
-        commit = previous.after(load, kept + self._folders_in(attempt))
-        publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+    def amend(self, load: int, added: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Apply a load by writing only its changes: the rows ``added``, and the stored ones ``replaced``.
+
+        If the table already holds the load, nothing happens.
+        """
+        if replaced is not None and not self.key:
+            raise ValueError("rows can be replaced only in a table with a key")
+        previous = self.latest_commit()
+        if previous.holds(load):
+            return
+        changes = (rows.withColumn("_commit", _next_number(previous)) for rows in (added, replaced) if rows is not None)
+        commit = previous.after(load, [*previous.folders, *self._write_layer(previous, 0, *changes)])
+        while commit:
+            self._publish(commit)
+            commit = self._merge_layers(commit)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later loads replaced or that failed loads left, for a retention job.
@@ -127,9 +162,60 @@ class StoredTable:
         return f"{self.folder}/commits/{number}.json"
 
     def _folders_in(self, attempt: str) -> list[str]:
-        names = list_names(self.spark, f"{self.folder}/{attempt}")
-        return [f"{attempt}/{name}" for name in names if name.startswith("period=")]
+        return [
+            f"{attempt}/{period}/{kind}"
+            for period in list_names(self.spark, f"{self.folder}/{attempt}")
+            if period.startswith("period=")
+            for kind in list_names(self.spark, f"{self.folder}/{attempt}/{period}")
+        ]
 
+    def _publish(self, commit: Commit) -> None:
+        publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def _scan(self, folders: Sequence[str], kind: str) -> DataFrame:
+        """The rows or the markers in some folders, each with the ``_commit`` that first wrote it."""
+        columns = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        schema = StructType(list(columns)).add("_commit", "long")
+        paths = [f"{self.folder}/{path}" for path in folders if _Folder.of(path).kind == kind]
+        if not paths:
+            # The limit tells the optimiser that the table is empty, so that it starts no task for it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _unmarked_rows(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders, _ROWS)
+        if all(_Folder.of(path).kind == _ROWS for path in folders):
+            return rows
+        markers = self._scan(folders, _MARKERS)
+        same_key = [rows[name].eqNullSafe(markers[name]) for name in self.key]
+        return rows.join(markers, [*same_key, rows["_commit"] < markers["_commit"]], "left_anti")
+
+    def _write_layer(self, previous: Commit, tier: int, rows: DataFrame, markers: DataFrame | None = None) -> list[str]:
+        layer = rows.withColumn("kind", F.lit(_ROWS))
+        if markers is not None:
+            layer = layer.unionByName(markers.withColumn("kind", F.lit(_MARKERS)))
+        attempt = f"data/{previous.number + 1}_{tier}_{uuid.uuid4().hex}"
+        # Rebalancing gathers a small period into one file and spreads a large one over many tasks.
+        placed = layer.withColumn("period", self._partition_name()).hint("rebalance", "period")
+        placed.write.partitionBy("period", "kind").parquet(f"{self.folder}/{attempt}")
+        return self._folders_in(attempt)
+
+    def _merge_layers(self, previous: Commit) -> Commit | None:
+        """Merge the lowest tier that is full, in all partitions where it is. The rows stay the same."""
+        described, layers = {path: _Folder.of(path) for path in previous.folders}, defaultdict(set)
+        for folder in described.values():
+            layers[folder.tier, folder.partition].add(folder.commit)
+        full = {place for place, commits in layers.items() if len(commits) >= LAYERS_PER_MERGE}
+        if not full:
+            return None
+        tier = min(full)[0]
+        merged = [path for path, own in described.items() if own.tier == tier and (tier, own.partition) in full]
+        # Markers have done their work unless the partition has other layers for them to apply to.
+        with_others = {partition for other_tier, partition in layers if other_tier != tier}
+        markers = self._scan([path for path in merged if described[path].partition in with_others], _MARKERS)
+        written = self._write_layer(previous, tier + 1, self._unmarked_rows(merged), markers)
+        return replace(previous, number=previous.number + 1, folders=sorted(described.keys() - merged) + written)
+
+
+def _next_number(previous: Commit) -> Column:
+    return F.lit(previous.number + 1).cast("bigint")

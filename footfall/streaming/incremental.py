@@ -5,39 +5,38 @@ call it directly, and the streaming jobs call it for each batch.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.domain import SESSION_GAP_MINUTES
 from footfall.functions.times import epoch_day, epoch_seconds, from_epoch_seconds
-from footfall.operators.sessions import activity_cells, gap_seconds, merge_spans, timed_events
+from footfall.operators.sessions import activity_cells, gap_seconds, merge_spans, session_number, timed_events
 from footfall.operators.traffic import hourly_volume, revenue
+from footfall.runtime.workspace import cached
 from footfall.sources.stored_table import StoredTable
 from footfall.sources.tables import SCHEMAS
 
 
 class IncrementalTable(ABC):
-    """A stored table that knows which partitions a load affects, and how."""
+    """A stored table that knows how a load of events changes it."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column) -> None:
-        self.stored = StoredTable(spark, folder, schema, partition)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, partition: Column, key: Sequence[str] = ()
+    ) -> None:
+        self.stored = StoredTable(spark, folder, schema, partition, key)
 
     def read(self) -> DataFrame:
         return self.stored.read()
 
     def apply(self, load: int, events: DataFrame) -> None:
         if not self.stored.holds(load):
-            affected = self._affected(events)
-            self.stored.rewrite(load, affected, lambda rows: self._merge(rows, events, load))
+            self._take(load, events)
 
     @abstractmethod
-    def _affected(self, events: DataFrame) -> set[str]:
-        """The partitions whose stored rows the events may change."""
-
-    @abstractmethod
-    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
-        """What those rows become."""
+    def _take(self, load: int, events: DataFrame) -> None:
+        """Commit a load that the table does not hold yet."""
 
 
 class HourlyPageTable(IncrementalTable):
@@ -47,28 +46,24 @@ class HourlyPageTable(IncrementalTable):
         schema = "hour_start timestamp_ntz, page string, events bigint, revenue double, last_load int"
         super().__init__(spark, folder, schema, epoch_day(F.col("hour_start"), span_days=7))
 
-    def _affected(self, events: DataFrame) -> set[str]:
-        return self.stored.partitions_of(events.select(F.col("ts").alias("hour_start")))
-
-    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
+    def _take(self, load: int, events: DataFrame) -> None:
         added = hourly_volume(events, ["page"], revenue()).withColumn("last_load", F.lit(load))
-        return (
-            stored.unionByName(added)
-            .groupBy("hour_start", "page")
-            .agg(
-                F.sum("events").alias("events"),
-                F.sum("revenue").alias("revenue"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
+        totals = F.sum("events").alias("events"), F.sum("revenue").alias("revenue")
+
+        def add_to(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(added).groupBy("hour_start", "page")
+            return both.agg(*totals, F.max("last_load").alias("last_load"))
+
+        with cached(added):
+            self.stored.rewrite(load, self.stored.partitions_of(added), add_to)
 
 
 class SessionTable(IncrementalTable):
     """One row per session. A late event may move a session's start or join two sessions.
 
     Sessions are stored by their first and last day. They have no greatest length, and this way a
-    load rewrites just those whose days come within a gap of one of its events. All loads of one
-    table must use the same gap.
+    load reads just those whose days come within a gap of one of its events. It writes only the
+    sessions that gain an event. All loads of one table must use the same gap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: float = SESSION_GAP_MINUTES) -> None:
@@ -77,10 +72,10 @@ class SessionTable(IncrementalTable):
             "first_load int, last_load int"
         )
         days = F.concat_ws("_", epoch_day(F.col("started_at")), epoch_day(F.col("ended_at")))
-        super().__init__(spark, folder, schema, days)
+        super().__init__(spark, folder, schema, days, key=["user_id", "started_at"])
         self.gap_minutes = gap_minutes
 
-    def _affected(self, events: DataFrame) -> set[str]:
+    def _partitions_within_reach(self, events: DataFrame) -> set[str]:
         gap = gap_seconds(self.gap_minutes)
         reach_by_day = (
             timed_events(events)
@@ -98,46 +93,50 @@ class SessionTable(IncrementalTable):
 
         return set(filter(is_within_reach, self.stored.partitions()))
 
-    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
+    def _take(self, load: int, events: DataFrame) -> None:
         loads = {"first_load": F.min, "last_load": F.max}
-        cells = activity_cells(events, self.gap_minutes).drop("cell")
-        cells = cells.withColumns(dict.fromkeys(loads, F.lit(load)))
-        earlier = stored.withColumns(
-            {
-                "first_second": epoch_seconds(F.col("started_at")),
-                "last_second": epoch_seconds(F.col("ended_at")),
-            }
+        cells = activity_cells(events, self.gap_minutes).withColumns(dict.fromkeys(loads, F.lit(load)))
+        stored = self.stored.read(self._partitions_within_reach(events))
+        earlier = stored.join(events.select("user_id").distinct(), "user_id", "left_semi").withColumns(
+            {"first_second": epoch_seconds(F.col("started_at")), "last_second": epoch_seconds(F.col("ended_at"))}
+        )
+        touched = (
+            earlier.unionByName(cells, allowMissingColumns=True)
+            .withColumn("session_id", session_number(self.gap_minutes))
+            .withColumn("new_cells", F.count("cell").over(Window.partitionBy("user_id", "session_id")))
+            .where(F.col("new_cells") > 0)
         )
-        spans = earlier.select(*cells.columns).union(cells)
-        return merge_spans(spans, self.gap_minutes, loads).select(*stored.columns)
+        with cached(touched):
+            merged, replaced = merge_spans(touched, self.gap_minutes, loads), touched.where(F.col("cell").isNull())
+            self.stored.amend(load, merged.select(*stored.columns), replaced.select(*stored.columns))
 
 
 class EventStore(IncrementalTable):
     """Each event once, as it first arrived, with the number of its ``deliveries``.
 
     Events are stored by day of arrival. A load looks up its ids to find the days that hold its
-    events, normally the last few, and rewrites only those. The lookup skips the files outside the
-    load's range of ids: most of them if ids tend to rise over time, none if ids are random.
+    events, normally the last few, and writes only those events. The lookup skips the files outside
+    the load's range of ids: most of them if ids tend to rise over time, none if ids are random.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{SCHEMAS['web_events']}, deliveries bigint"
-        super().__init__(spark, folder, schema, epoch_day(F.col("received_at")))
+        super().__init__(spark, folder, schema, epoch_day(F.col("received_at")), key=["event_id"])
 
-    def _affected(self, events: DataFrame) -> set[str]:
+    def _take(self, load: int, events: DataFrame) -> None:
         lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-        in_range = self.read().where(F.col("event_id").between(lowest, highest))
-        known = in_range.join(events.select("event_id").distinct(), "event_id", "left_semi")
-        return self.stored.partitions_of(known.select("received_at").union(events.select("received_at")))
-
-    def _merge(self, stored: DataFrame, events: DataFrame, load: int) -> DataFrame:
-        details = [name for name in stored.columns if name not in ("event_id", "deliveries")]
-        return (
-            stored.unionByName(events.withColumn("deliveries", F.lit(1)))
-            .groupBy("event_id")
-            .agg(
-                F.min_by(F.struct(*details), "received_at").alias("earliest"),
-                F.sum("deliveries").alias("deliveries"),
+
+        def delivered_again(stored: DataFrame) -> DataFrame:
+            in_range = stored.where(F.col("event_id").between(lowest, highest))
+            return in_range.join(events.select("event_id").distinct(), "event_id", "left_semi")
+
+        days = self.stored.partitions_of(delivered_again(self.read()))
+        with cached(delivered_again(self.stored.read(days))) as known:
+            details = [name for name in known.columns if name not in ("event_id", "deliveries")]
+            earliest = F.min_by(F.struct(*details), "received_at").alias("earliest")
+            merged = (
+                known.unionByName(events.withColumn("deliveries", F.lit(1)))
+                .groupBy("event_id")
+                .agg(earliest, F.sum("deliveries").alias("deliveries"))
             )
-            .select("event_id", "earliest.*", "deliveries")
-        )
+            self.stored.amend(load, merged.select("event_id", "earliest.*", "deliveries"), known)

@@ -4,9 +4,11 @@ A job fits its model on its first start and saves it in its folder. Later starts
 so that all rows of a table are scored alike even if the training data has changed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,13 @@ def score_prospects(
     """Store one ``probability`` and ``prediction`` per person, however often they arrive."""
     model = _saved_model(prospects.sparkSession, destination, LogisticModel, fit)
     scores = model.predict(prospects).select(key, "probability", "prediction")
-    # Repeats are first dropped per input partition, so that no task gets all copies of one person.
-    thinned = scores.withColumn("origin", F.spark_partition_id()).dropDuplicates([key, "origin"])
-    return destination.append(thinned.drop("origin").dropDuplicates([key]))
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    # Thinning the rows where they are read needs no state, and spares one task all copies of a person.
+    return destination.append(scores.mapInArrow(without_repeats, scores.schema).dropDuplicates([key]))
 
 
 def track_daily_sentiment(

@@ -81,9 +81,9 @@ class Destination:
     ) -> LiveTable:
         """Keep aggregates per ``date`` current, counting rows of the same ``identity`` once a day.
 
-        The rows seen so far rest in a second table, by day, and a batch opens only its own days.
-        A streaming ``dropDuplicates`` would keep every day as live state, and would shuffle all
-        repeats of a row to one task; here they shrink before the shuffle.
+        The rows seen so far rest in a second table, by day. A batch opens only its own days, and
+        appends only what they lack. A streaming ``dropDuplicates`` would keep every day as live
+        state, and would shuffle all repeats of a row to one task; here they shrink before the shuffle.
         """
         spark, keys = facts.sparkSession, [date, *identity]
         seen = StoredTable(spark, f"{self.folder}/seen", facts.schema, epoch_day(F.col(date)))
@@ -96,7 +96,7 @@ class Destination:
         def apply(batch: int, rows: DataFrame) -> None:
             with cached(rows.dropDuplicates(keys)) as arrived:
                 days = seen.partitions_of(arrived)
-                seen.rewrite(batch, days, lambda known: known.union(arrived).dropDuplicates(keys))
+                seen.amend(batch, join_matching_nulls(arrived, seen.read(days).select(*keys), keys, "left_anti"))
             table.rewrite(batch, table.partitions(), _replace_with(summarize(days), [date]))
 
         return LiveTable(self.for_each_batch(facts, apply), table.read)

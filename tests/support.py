@@ -98,3 +98,8 @@ def physical_plan(rows: DataFrame) -> str:
 def file_text(folder: Path, suffix: str) -> str:
     """The part files of an output, joined in the order of their names."""
     return "".join(path.read_bytes().decode() for path in sorted(folder.glob(f"part-*{suffix}")))
+
+
+def rows_in_files(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.sources import stored_table
 from footfall.streaming.incremental import EventStore, HourlyPageTable, SessionTable
 from tests.brute_force import session_spans
-from tests.support import NAN, assert_same_rows, at, click, rows_of, table
+from tests.support import NAN, assert_same_rows, at, click, rows_in_files, rows_of, table
 
 DAY = 86_400
 
@@ -74,9 +74,33 @@ def test_an_earlier_delivery_that_comes_later_takes_the_event_s_place(spark, tmp
     assert_same_rows(store.read(), [(*first, 3)])
 
 
-@pytest.mark.parametrize("kind", [HourlyPageTable, SessionTable, EventStore])
-def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, deliver, kind):
+@pytest.mark.parametrize("kind", [SessionTable, EventStore])
+def test_a_load_writes_in_proportion_to_its_own_rows(spark, tmp_path, deliver, kind):
     target = kind(spark, str(tmp_path))
+    deliver(target, 1, *(click(n, n % 500, n * 100) for n in range(3_000)))
+    before = rows_in_files(tmp_path)
+    late_or_repeated = [click(n, n % 500, n * 100) for n in range(0, 3_000, 300)]
+    last_hour = [click(n, n % 500, n * 100) for n in range(3_000, 3_036)]
+    deliver(target, 2, *late_or_repeated, *last_hour)
+    assert before == 3_000 and rows_in_files(tmp_path) - before == len(last_hour) + 2 * len(late_or_repeated)
+    assert target.read().count() == 3_036
+
+
+def test_merging_layers_keeps_them_few_and_changes_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "LAYERS_PER_MERGE", 2)
+    versions = stored_table.StoredTable(spark, str(tmp_path), "id bigint, load int", F.col("id") % 2, ["id"])
+    expected = {}
+    for load, ids in enumerate([range(6), range(1), range(4, 8), range(2, 3), range(3, 5), range(4, 5)]):
+        added = spark.range(ids.start, ids.stop).withColumn("load", F.lit(load))
+        versions.amend(load, added, versions.read().where(F.col("id").isin(*ids)))
+        expected |= dict.fromkeys(ids, load)
+        assert_same_rows(versions.read(), expected.items())
+    assert sum(path.endswith("period=0/kind=rows") for path in versions.latest_commit().folders) == 2
+    assert versions.latest_commit().load_runs == [[0, 5]]
+
+
+def test_a_load_rewrites_only_the_totals_of_the_weeks_that_it_touches(spark, tmp_path, deliver):
+    target = HourlyPageTable(spark, str(tmp_path))
     deliver(target, 1, click(1, 1, 40_000), click(2, 1, 20 * DAY + 40_000))
     before = set(target.read().inputFiles())
     deliver(target, 2, click(3, 1, 20 * DAY + 40_001))
