@@ -19,9 +19,10 @@ from footfall.functions.evaluation import computed_once
 from footfall.operators.joins import join_matching_nulls
 from footfall.runtime.parallel import broadcast_if_small
 from footfall.runtime.session import shuffle_partitions
-from footfall.runtime.workspace import materialize, scratch_table
+from footfall.runtime.workspace import materialize, materialize_with_total, scratch_table
 
 PIECE = "_piece"
+_COPY = "_copy"
 
 # Several pieces per shuffle partition even out the hashing. Their greatest number bounds the sample
 # at about a million order keys, and the cuts that every task receives at a sixteenth of that.
@@ -53,23 +54,25 @@ class Pieces:
 
 
 def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
-    """Cut a table into balanced pieces. It is read three times, so pass a stored one."""
-    place = F.struct(*order)
-    places = rows.select(place.alias("place"))
-    size = rows.count()
+    """Cut a table into balanced pieces. Planning reads it once, for a sample that also tells its size."""
+    place, fraction = F.struct(*order), SAMPLES_PER_PIECE / MIN_PIECE_ROWS
+    sample, sampled = materialize_with_total(rows.select(place.alias("place")).sample(fraction, seed=0), F.lit(1))
     partitions = shuffle_partitions(rows.sparkSession)
-    wanted = min(size // MIN_PIECE_ROWS, partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    wanted = min(sampled // SAMPLES_PER_PIECE, partitions * PIECES_PER_PARTITION, MAX_PIECES)
     if wanted < 2:
-        no_cuts = F.array(F.lit(None).cast(places.schema["place"].dataType))
+        no_cuts = F.array(F.lit(None).cast(sample.schema["place"].dataType))
         return Pieces(rows.withColumn(PIECE, F.lit(0)), 1, no_cuts)
 
-    cut_table = _pick_cuts(places, min(1.0, wanted * SAMPLES_PER_PIECE / size))
-    count, distinct = cut_table.select(F.size("cuts"), "distinct_cuts").first()
-    if distinct < count:
-        # Identical rows fill a whole piece. Stored serial numbers let a cut fall between them.
-        numbered = scratch_table(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        pieces = cut_into_pieces(numbered, [*order, "_copy"])
-        return replace(pieces, rows=pieces.rows.drop("_copy"))
+    thinned = sample.sample(wanted * SAMPLES_PER_PIECE / sampled, seed=2**40)
+    cut_table = materialize(_pick_cuts(thinned))
+    count, masses = cut_table.select(F.size("cuts"), F.size("masses")).first()
+    if masses and _COPY not in order:
+        # Identical rows fill a whole piece. Storing them with serial numbers lets a cut fall between them.
+        in_mass = F.array_contains(cut_table.select("masses").scalar(), place)
+        copies = scratch_table(rows.where(in_mass).withColumn(_COPY, F.monotonically_increasing_id()))
+        numbered = rows.where(~in_mass).withColumn(_COPY, F.lit(0).cast("bigint")).union(copies)
+        pieces = cut_into_pieces(numbered, [*order, _COPY])
+        return replace(pieces, rows=pieces.rows.drop(_COPY))
 
     # A binary search for the number of cuts below each row, one projection per step.
     cuts = cut_table.select("cuts").scalar()
@@ -83,13 +86,18 @@ def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
     return Pieces(rows.withColumn(PIECE, computed_once(F.col(PIECE))), count + 1, cuts)
 
 
-def _pick_cuts(places: DataFrame, fraction: float) -> DataFrame:
-    """One row holding evenly spaced members of a sample, whose size ``MAX_PIECES`` bounds."""
-    sample = F.sort_array(F.collect_list("place"))
-    cuts = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-    unlike_next = F.filter("cuts", lambda cut, index: ~cut.eqNullSafe(F.get("cuts", index + 1)))
-    picked = places.sample(fraction, seed=0).agg(cuts.alias("cuts"))
-    return materialize(picked.withColumn("distinct_cuts", F.size(unlike_next)))
+def _pick_cuts(sample: DataFrame) -> DataFrame:
+    """One row: evenly spaced members of a sample as ``cuts``, and those picked twice as ``masses``."""
+    ordered = F.sort_array(F.collect_list("place"))
+    picked = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
+
+    def equals_next(cut: Column, index: Column) -> Column:
+        return cut.eqNullSafe(F.get("picked", index + 1))
+
+    return sample.agg(picked.alias("picked")).select(
+        F.filter("picked", lambda cut, index: ~equals_next(cut, index)).alias("cuts"),
+        F.array_distinct(F.filter("picked", equals_next)).alias("masses"),
+    )
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], **previous: str) -> DataFrame:

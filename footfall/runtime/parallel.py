@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from footfall.runtime.workspace import materialize
+from footfall.runtime.workspace import materialize_with_total
 
 BROADCAST_BYTES = 32 * 2**20
 CONCURRENT_JOBS = 8
@@ -28,11 +29,26 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
     A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    lookup, size = materialize_with_total(lookup, _bytes_of(F.struct("*"), lookup.schema))
     return lookup.hint("broadcast" if size <= max_bytes else "merge")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The size of a value in Spark's rows: a slot of eight bytes, and what that points to."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes_of(item, element))
+        case MapType():
+            content = F.octet_length(F.to_json(value))
+        case _:
+            return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that has too few files for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.runtime.filesystem import qualified
 
@@ -52,6 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the sum of an amount over the rows.
+
+    ``observe`` would save the second job, but once it has been used, Spark 4.1 can no longer send
+    any of that session's fitted classifiers to its tasks.
+    """
+    summary = materialize(rows)
+    return summary, summary.agg(F.sum(amount)).first()[0] or 0
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows that grow with the input.
 
