@@ -5,9 +5,9 @@ the events, and each task streams its share through the routine in Arrow batches
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,13 +27,14 @@ from footfall.runtime.workspace import scratch_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PART = "part"
-MAX_HISTORY_ROWS = 1_000_000
+MAX_PART_ROWS = 1_000_000
 
 _WHOLE = -1
 _OPENS = "_opens"
 _NULLABLE_INTEGERS = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
 Routine = Callable[[pd.DataFrame], pd.DataFrame]
+BatchRoutine = Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
 Stitch = Callable[[DataFrame], DataFrame]
 
 
@@ -45,11 +46,14 @@ def apply_per_user(
     key: str = "user_id",
     order: Sequence[str] = ("ts", "event_id"),
     stitch: Stitch | None = None,
-    max_rows: int = MAX_HISTORY_ROWS,
+    max_rows: int = MAX_PART_ROWS,
     vectorized: bool = False,
 ) -> DataFrame:
     """Apply ``routine`` to the history of each ``key``, and return all rows that it gives.
 
+    Without a ``stitch`` each history is held in one task's memory. Where one may be too long for
+    that, give a stitch or use :func:`apply_per_user_in_batches`.
+
     Args:
         routine: Takes a history, sorted by ``order``, and returns a table with exactly the
             columns of ``schema``. Any other columns stop the job.
@@ -57,32 +61,46 @@ def apply_per_user(
             and the routine treats each part as if it were the whole. ``stitch`` then gets those
             results, with a ``part`` column that rises along the history, and returns what the
             routine would have given for the uncut history.
-        max_rows: The most rows of one history that the routine is given at once. Without a
-            ``stitch``, a longer history stops the job before it can exhaust a task's memory.
+        max_rows: With a ``stitch``, the most rows in one part.
         vectorized: Declares that the routine tells users apart by itself. It is then given many
             whole histories per call, which is several times faster when histories are short.
     """
     declared = StructType.fromDDL(schema)
-    if PART in (*events.columns, *declared.names):
-        raise ValueError(f"the column name {PART} is reserved")
-    runner = _Runner(routine, to_arrow_schema(declared), vectorized)
+    runner = _runner(events, routine, declared, vectorized)
     if stitch is None:
-        histories = _whole_histories(events, key, order, max_rows)
-    else:
-        histories = _histories_in_parts(events, key, order, max_rows)
-    results = histories.mapInArrow(runner.run, f"{schema}, {PART} bigint")
-    if stitch is None:
-        return results.drop(PART)
-    results = scratch_table(results)
+        return _whole_histories(events, key, order).mapInArrow(runner.run, f"{schema}, {PART} bigint").drop(PART)
+    histories = _histories_in_parts(events, key, order, max_rows)
+    results = scratch_table(histories.mapInArrow(runner.run, f"{schema}, {PART} bigint"))
     stitched = stitch(results.where(F.col(PART) != _WHOLE)).select(*declared.names)
     return results.where(F.col(PART) == _WHOLE).drop(PART).unionByName(stitched)
 
 
-def _whole_histories(events: DataFrame, key: str, order: Sequence[str], max_rows: int) -> DataFrame:
+def apply_per_user_in_batches(
+    events: DataFrame,
+    routine: BatchRoutine,
+    schema: str,
+    *,
+    key: str = "user_id",
+    order: Sequence[str] = ("ts", "event_id"),
+) -> DataFrame:
+    """Like :func:`apply_per_user`, for histories of any length in bounded memory.
+
+    The routine is called once per history, with an iterator over its consecutive sorted batches,
+    and yields tables. What it keeps in its variables is the state carried from batch to batch.
+    One task streams through the whole history, so a stitch is faster for a very busy user.
+    """
+    runner = _runner(events, routine, StructType.fromDDL(schema), vectorized=False)
+    return _whole_histories(events, key, order).drop(PART).mapInArrow(runner.run_in_batches, schema)
+
+
+def _runner(events: DataFrame, routine: Routine | BatchRoutine, declared: StructType, vectorized: bool) -> "_Runner":
+    if PART in (*events.columns, *declared.names):
+        raise ValueError(f"the column name {PART} is reserved")
+    return _Runner(routine, to_arrow_schema(declared), vectorized)
+
+
+def _whole_histories(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The events sorted by history within partitions, with each history's first row marked."""
-    too_long = events.groupBy(key).count().where(F.col("count") > max_rows).first()
-    if too_long:
-        raise ValueError(f"{key} {too_long[0]} has {too_long[1]} rows: give a stitch to split them")
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     marked = events.withColumns({PART: F.lit(_WHOLE), _OPENS: position == 1})
     return marked.sortWithinPartitions(key, *order)
@@ -110,7 +128,7 @@ def _histories_in_parts(events: DataFrame, key: str, order: Sequence[str], max_r
 class _Runner:
     """Feeds one task's sorted and marked rows to a routine."""
 
-    routine: Routine
+    routine: Routine | BatchRoutine
     schema: pa.Schema
     vectorized: bool
 
@@ -126,6 +144,11 @@ class _Runner:
                 waiting.append(batch)
         yield from self._apply(waiting)
 
+    def run_in_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, history in groupby(_numbered_frames(batches), key=lambda numbered: numbered[0]):
+            for result in self.routine(frame for _, frame in history):
+                yield from self._checked(result).to_batches()
+
     def _apply(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not any(batch.num_rows for batch in batches):
             return
@@ -141,17 +164,30 @@ class _Runner:
         yield from pa.concat_tables(results).combine_chunks().to_batches()
 
     def _call(self, history: pd.DataFrame, part: int) -> pa.Table:
-        result = self.routine(history)
+        rows = self._checked(self.routine(history))
+        return rows.append_column(PART, pa.array(np.full(len(rows), part)))
+
+    def _checked(self, result: pd.DataFrame) -> pa.Table:
         if sorted(map(str, result.columns)) != sorted(self.schema.names):
             raise ValueError(
                 f"the routine returned {list(result.columns)}, not the declared {self.schema.names}"
             )
-        rows = pa.Table.from_pandas(result, self.schema, preserve_index=False, nthreads=1)
-        return rows.append_column(PART, pa.array(np.full(len(result), part)))
+        return pa.Table.from_pandas(result, self.schema, preserve_index=False, nthreads=1)
+
+
+def _numbered_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Cut batches where a history opens, and give each frame the number of its history."""
+    histories = 0
+    for batch in batches:
+        frame = batch.to_pandas(types_mapper=_NULLABLE_INTEGERS.get)
+        opens = frame.pop(_OPENS).to_numpy()
+        for start, end in pairwise(sorted({0, *np.flatnonzero(opens), len(frame)})):
+            histories += int(opens[start])
+            yield histories, frame.iloc[start:end].reset_index(drop=True)
 
 
 def number_session_steps(
-    events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, max_rows: int = MAX_HISTORY_ROWS
+    events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, max_rows: int = MAX_PART_ROWS
 ) -> DataFrame:
     """Each event's ``session_id`` and its ``step_no`` in that session, both counted from 1.
 

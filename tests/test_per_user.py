@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from footfall.operators.per_user import apply_per_user, number_session_steps
+from footfall.operators.per_user import apply_per_user, apply_per_user_in_batches, number_session_steps
 from tests.brute_force import sessions_of
 from tests.support import assert_same_rows, click, rows_of, table
 
@@ -70,9 +70,43 @@ def test_a_column_that_would_be_overwritten_is_refused(spark, clicks, summarize)
         apply_per_user(table(spark, "web_events", clicks).withColumn("part", F.lit(1)), summarize, SUMMARY)
 
 
-def test_a_history_too_long_for_one_task_needs_a_stitch(spark, clicks, summarize):
-    with pytest.raises(ValueError, match="user_id 17 has"):
-        apply_per_user(table(spark, "web_events", clicks), summarize, SUMMARY, max_rows=100)
+def test_a_routine_in_batches_gets_each_history_in_order_and_may_stop_early(spark, clicks):
+    def first_twenty(batches):
+        wanted = 20
+        for batch in batches:
+            yield batch.head(wanted)[["user_id", "ts"]]
+            if (wanted := wanted - len(batch)) <= 0:
+                return
+
+    events, schema = table(spark, "web_events", clicks), "user_id bigint, ts timestamp_ntz"
+    whole = apply_per_user(events, lambda history: history.head(20)[["user_id", "ts"]], schema)
+    assert_same_rows(apply_per_user_in_batches(events, first_twenty, schema), whole)
+
+
+def test_all_forms_agree_on_a_history_of_over_a_million_rows(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    events = spark.range(1_100_005).selectExpr("if(id < 5, 1, 17) AS user_id", "id AS ts")
+    arguments = {"schema": "user_id int, first bigint, last bigint, events bigint", "order": ["ts"]}
+
+    def extent(history):
+        ends = history["ts"].iloc[[0, -1]].tolist()
+        return history.head(1)[["user_id"]].assign(first=ends[0], last=ends[1], events=len(history))
+
+    def extent_in_batches(batches):
+        result = extent(next(batches))
+        for batch in batches:
+            assert len(batch) <= 10_000 and batch["ts"].iloc[0] == result["last"].iloc[0] + 1
+            result = result.assign(last=batch["ts"].iloc[-1], events=result["events"] + len(batch))
+        yield result
+
+    def join_parts(parts):
+        totals = parts.groupBy("user_id").agg(F.min("first"), F.max("last"), F.sum("events"))
+        return totals.toDF("user_id", "first", "last", "events")
+
+    expected = [(1, 0, 4, 5), (17, 5, 1_100_004, 1_100_000)]
+    assert_same_rows(apply_per_user(events, extent, **arguments), expected)
+    assert_same_rows(apply_per_user(events, extent, stitch=join_parts, **arguments), expected)
+    assert_same_rows(apply_per_user_in_batches(events, extent_in_batches, **arguments), expected)
 
 
 def test_with_a_stitch_the_routine_never_gets_more_than_the_limit(spark, clicks):
