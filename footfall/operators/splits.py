@@ -1,4 +1,4 @@
-"""Seeded train and test splits of exact size, for tables with a unique key.
+"""Seeded splits, samples and folds of exact size, for tables with a unique key.
 
 ``randomSplit`` and ``sampleBy`` give sizes that are only approximate and members that depend on
 the partitioning. Here every row draws a number from its key, and the lowest draws are held out.
@@ -9,6 +9,7 @@ whatever the data, because the draws are.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -16,28 +17,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.domain import SEED
-from footfall.functions.numeric import total
 from footfall.functions.seeded import Draws
-from footfall.operators.ordered import with_place, with_running_total
+from footfall.operators.ordered import with_running_total
 from footfall.runtime.parallel import broadcast_if_small
-from footfall.runtime.workspace import materialize
+from footfall.runtime.workspace import materialize, materialize_with_total
 
 TRAIN, TEST = "train", "test"
 
 # 16,384 buckets: few enough for one task to add up their sizes.
 BUCKET_BITS = 14
+# Up to this many rows in a stratum, one task puts the million or so keys of its last bucket in order.
+MAX_ROWS_FOR_PLAIN_RANK = 2**34
 
 
 def train_test_split(rows: DataFrame, key: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Add ``subset``: ``test`` for ``ceil(n * test_share)`` of the n rows, else ``train``."""
     draw = _draw(key, seed)
-    buckets, size = _count_buckets(rows, draw, [])
-    quotas = buckets.withColumn("_quota", F.lit(_test_rows(size, test_share)))
-    last = _last_test_draws(rows, draw, quotas, []).select("_last.*").first()
-    if last is None:
-        return rows.withColumn("subset", F.lit(TRAIN))
-    limit = F.struct(F.lit(last.bits).alias("bits"), F.lit(last.key).alias("key"))
-    return rows.withColumn("subset", _subset(draw, limit))
+    buckets, size = materialize_with_total(_count_buckets(rows, draw, []), F.col("_size"))
+    return rows.withColumn("subset", _subset(draw, _nth_draw(rows, draw, buckets, size, _test_rows(size, test_share))))
+
+
+def sample_rows(rows: DataFrame, key: str, count: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``count`` rows, or all if there are fewer. The choice is independent of any split."""
+    draw = _draw(key, seed, "sample")
+    buckets, size = materialize_with_total(_count_buckets(rows, draw, []), F.col("_size"))
+    return rows.where(draw <= _nth_draw(rows, draw, buckets, size, min(count, size)))
 
 
 def stratified_split(
@@ -49,9 +53,9 @@ def stratified_split(
     added column ``class_test_rows`` is the number that the row's label got.
     """
     labelled, draw = rows.where(F.col(label).isNotNull()), _draw(key, seed)
-    buckets, size = _count_buckets(labelled, draw, [label])
-    quotas = _deal_places(buckets, label, _test_rows(size, test_share), size)
-    limits = _last_test_draws(labelled, draw, buckets.join(quotas, label), [label])
+    buckets, labels_by_size = _count_strata(labelled, draw, label)
+    quotas = buckets.withColumn("_quota", _deal_places(buckets, label, labels_by_size, test_share))
+    limits = _last_draws(labelled, draw, quotas, [label], max(labels_by_size, default=0))
     return labelled.join(broadcast_if_small(limits), label, "left").select(
         *rows.columns,
         F.coalesce("_quota", F.lit(0)).alias("class_test_rows"),
@@ -59,6 +63,20 @@ def stratified_split(
     )
 
 
+def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0 to the rows that have a label. A label's folds differ by one row at most."""
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    labelled, draw = rows.where(F.col(label).isNotNull()), _draw(key, seed)
+    buckets, labels_by_size = _count_strata(labelled, draw, label)
+    ends = (F.call_function("div", F.col("_rows") * fold + folds - 1, F.lit(folds)) for fold in range(1, folds))
+    quotas = buckets.withColumn("_quota", F.explode(F.array_distinct(F.array(*ends))))
+    limits = _last_draws(labelled, draw, quotas, [label], max(labels_by_size, default=0))
+    per_label = limits.groupBy(label).agg(F.collect_list("_last").alias("_lasts"))
+    fold = F.size(F.filter("_lasts", lambda last: last < draw))
+    return labelled.join(broadcast_if_small(per_label), label).select(*rows.columns, fold.alias("fold"))
+
+
 def subset(rows: DataFrame, name: str) -> DataFrame:
     """The ``train`` or the ``test`` rows of a split table."""
     return rows.where(F.col("subset") == name)
@@ -71,8 +89,8 @@ def _test_rows(size: int, test_share: float) -> int:
     return math.ceil(size * Fraction(str(test_share)))
 
 
-def _draw(key: str, seed: int) -> Column:
-    return F.struct(Draws(F.col(key), seed).bits("split").alias("bits"), F.col(key).alias("key"))
+def _draw(key: str, seed: int, purpose: str = "split") -> Column:
+    return F.struct(Draws(F.col(key), seed).bits(purpose).alias("bits"), F.col(key).alias("key"))
 
 
 def _bucket(draw: Column) -> Column:
@@ -83,33 +101,61 @@ def _subset(draw: Column, last_test_draw: Column) -> Column:
     return F.when(draw <= last_test_draw, TEST).otherwise(TRAIN)
 
 
-def _count_buckets(rows: DataFrame, draw: Column, strata: Sequence[str]) -> tuple[DataFrame, int]:
-    """The ``_size`` of each stratum's buckets, and the sum of them all."""
-    buckets = materialize(rows.groupBy(*strata, _bucket(draw)).agg(F.count("*").alias("_size")))
-    return buckets, buckets.agg(total("_size")).first()[0]
+def _count_buckets(rows: DataFrame, draw: Column, strata: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*strata, _bucket(draw)).agg(F.count("*").alias("_size"))
 
 
-def _deal_places(buckets: DataFrame, label: str, places: int, size: int) -> DataFrame:
-    """Each label's ``_quota``. The products can exceed 64 bits, hence the decimals."""
-    claim = F.sum("_size").cast("decimal(19,0)") * F.lit(places).cast("decimal(18,0)")
-    shares = buckets.groupBy(label).agg(
-        F.call_function("div", claim, F.lit(size)).alias("_whole"),
-        (claim % size).alias("_remainder"),
-    )
-    ranked = with_place(shares, -F.col("_remainder"), F.col(label), name="_place")
-    leftover = places - ranked.agg(F.sum("_whole")).scalar()
-    quota = F.col("_whole") + (F.col("_place") <= leftover).cast("bigint")
-    return ranked.select(label, quota.alias("_quota"))
-
+def _count_strata(rows: DataFrame, draw: Column, label: str) -> tuple[DataFrame, dict[int, int]]:
+    """Each label's buckets with the label's ``_rows``, and how many labels there are of each size.
 
-def _last_test_draws(rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """Per stratum with a ``_quota`` above 0, the ``_last`` of that many lowest draws."""
-    drawn_so_far = F.sum("_size").over(Window.partitionBy(*strata).orderBy("_bucket"))
+    However many labels n rows have, they have fewer than the square root of 2n different sizes.
+    """
+    label_rows = F.sum("_size").over(Window.partitionBy(label))
+    buckets = materialize(_count_buckets(rows, draw, [label]).withColumn("_rows", label_rows))
+    return buckets, {size: together // size for size, together in buckets.groupBy("_rows").sum("_size").collect()}
+
+
+def _deal_places(buckets: DataFrame, label: str, labels_by_size: dict[int, int], test_share: float) -> Column:
+    """A label's number of test places, by largest remainder."""
+    all_rows = sum(size * labels for size, labels in labels_by_size.items()) or 1
+    places = _test_rows(all_rows, test_share)
+    leftover, labels_by_remainder = places, Counter()
+    for size, labels in labels_by_size.items():
+        leftover -= size * places // all_rows * labels
+        labels_by_remainder[size * places % all_rows] += labels
+
+    # The products can exceed 64 bits, hence the decimals.
+    claim = F.col("_rows").cast("decimal(19,0)") * F.lit(places).cast("decimal(18,0)")
+    remainder, gets_another = claim % all_rows, F.lit(False)
+    for tied_remainder, labels in sorted(labels_by_remainder.items(), reverse=True):
+        if leftover < labels:
+            gets_another = remainder > tied_remainder
+            if leftover:
+                tied = buckets.where(remainder == tied_remainder).select(label).distinct()
+                last_served = tied.orderBy(label).offset(leftover - 1).first()[0]
+                gets_another |= (remainder == tied_remainder) & (F.col(label) <= last_served)
+            break
+        leftover -= labels
+    return F.call_function("div", claim, F.lit(all_rows)) + gets_another.cast("bigint")
+
+
+def _nth_draw(rows: DataFrame, draw: Column, buckets: DataFrame, size: int, count: int) -> Column:
+    """The last of the ``count`` lowest draws, as a constant; null if there are none."""
+    last = _last_draws(rows, draw, buckets.withColumn("_quota", F.lit(count)), [], size).select("_last.*").first()
+    return F.struct(F.lit(last.bits).alias("bits"), F.lit(last.key).alias("key")) if last else F.lit(None)
+
+
+def _last_draws(rows: DataFrame, draw: Column, buckets: DataFrame, strata: Sequence[str], largest: int) -> DataFrame:
+    """Per stratum and ``_quota`` above 0, the ``_last`` of that many lowest draws."""
+    goal = [*strata, "_quota"]
+    drawn_so_far = F.sum("_size").over(Window.partitionBy(*goal).orderBy("_bucket"))
     places_left = F.col("_quota") - (drawn_so_far - F.col("_size"))
-    last_buckets = buckets.withColumn("_places", places_left).where(
-        F.col("_places").between(1, F.col("_size"))
-    )
-    draws = rows.select(*strata, _bucket(draw), draw.alias("_last"))
-    candidates = materialize(draws.join(broadcast_if_small(last_buckets), [*strata, "_bucket"]))
-    ranked = with_running_total(candidates, strata, ["_last"], F.lit(1), "_rank")
-    return ranked.where(F.col("_rank") == F.col("_places")).select(*strata, "_quota", "_last")
+    last_buckets = buckets.withColumn("_places", places_left).where(F.col("_places").between(1, F.col("_size")))
+    # Without strata there is one last bucket at most, so it need not be measured.
+    lookup = broadcast_if_small(last_buckets) if strata else F.broadcast(last_buckets)
+    candidates = rows.select(*strata, _bucket(draw), draw.alias("_last")).join(lookup, [*strata, "_bucket"])
+    if largest <= MAX_ROWS_FOR_PLAIN_RANK:
+        ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*goal).orderBy("_last")))
+    else:
+        ranked = with_running_total(materialize(candidates), goal, ["_last"], F.lit(1), "_rank")
+    return ranked.where(F.col("_rank") == F.col("_places")).select(*goal, "_last")

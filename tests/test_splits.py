@@ -53,6 +53,7 @@ def test_a_last_bucket_too_large_for_one_task_gives_the_same_split(spark, monkey
     rows = spark.range(150_000).selectExpr("id", "id % 3 = 0 AS label")
     expected = held_out(splits.stratified_split(rows, "id", "label"))
     monkeypatch.setattr(splits, "BUCKET_BITS", 1)
+    monkeypatch.setattr(splits, "MAX_ROWS_FOR_PLAIN_RANK", 0)
     assert held_out(splits.stratified_split(rows, "id", "label")) == expected
     assert len(held_out(splits.train_test_split(rows, "id"))) == 45_000
 
@@ -108,3 +109,17 @@ def test_each_sentiment_keeps_its_share(spark, request, tables):
     assert Counter(row[1] for row in rows_of(split) if row[3] == "test") == Counter(quotas)
     reshuffled = splits.stratified_split(labelled.repartition(5), "review_id", "sentiment")
     assert held_out(reshuffled) == held_out(split)
+
+
+def test_each_label_is_dealt_evenly_into_the_same_folds_for_any_layout(spark, crowded_buckets):
+    labels = ["a"] * 100 + ["b"] * 5 + ["c"] + [None] * 3
+    rows = inline_table(spark, enumerate(labels), "id bigint, label string")
+    dealt = rows_of(splits.stratified_folds(rows, "id", "label", 3))
+    sizes = Counter((label, fold) for _, label, fold in dealt)
+    assert [[sizes[label, fold] for fold in range(3)] for label in "abc"] == [[34, 33, 33], [2, 2, 1], [1, 0, 0]]
+    assert_same_rows(splits.stratified_folds(rows.repartition(3), "id", "label", 3), dealt)
+
+
+@pytest.mark.parametrize(("count", "expected"), [(0, 0), (7, 7), (99, 50)])
+def test_a_sample_has_its_exact_size(spark, count, expected):
+    assert splits.sample_rows(spark.range(50), "id", count).count() == expected
