@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from footfall.functions.formatting import count_text, decimal_text, dollar_text
 from footfall.operators import traffic
 from footfall.operators.joins import side_by_side
 from footfall.operators.ordered import largest_first
-from footfall.operators.sessions import session_stats, sessions
+from footfall.operators.sessions import audience_and_sessions, session_stats, sessions
 from footfall.runtime.parallel import run_concurrently
 from footfall.runtime.workspace import materialize
 from footfall.sources.files import OutputFolder
@@ -28,6 +29,26 @@ class ClickstreamReport:
     hourly_events: DataFrame
 
 
+class Figures(NamedTuple):
+    """What the report is made of: one row of ``totals``, and a row per event, page and hour."""
+
+    totals: DataFrame
+    event_totals: DataFrame
+    page_reach: DataFrame
+    hourly_volume: DataFrame
+
+
+def measure(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *, exact: bool) -> Figures:
+    """Estimated figures take two scans in all. Exact ones are lazy, and each takes one when it is used."""
+    if exact:
+        breakdowns = traffic.event_totals(events), traffic.page_reach(events, exact=True), traffic.hourly_volume(events)
+        return Figures(audience_and_sessions(events, gap_minutes), *breakdowns)
+    scans = [partial(traffic.TrafficCube, events), partial(materialize, session_stats(sessions(events, gap_minutes)))]
+    cube, stats = run_concurrently(events.sparkSession, scans)
+    totals = side_by_side(cube.audience().withColumnRenamed("events", "row_count"), stats)
+    return Figures(totals, cube.event_totals(), cube.page_reach(), cube.hourly_volume())
+
+
 def run_clickstream_report(
     spark: SparkSession,
     events_path: str,
@@ -38,40 +59,35 @@ def run_clickstream_report(
 ) -> ClickstreamReport:
     """Write the report of a Parquet event table, replacing an earlier one.
 
-    User counts are estimates unless ``exact`` is set. The events are not cached: each part scans
-    only the one to three columns that it needs, and the parts run side by side.
+    User counts are estimates unless ``exact`` is set.
     """
-    events = read_declared(spark, events_path, CLICKSTREAM)
+    figures = measure(read_declared(spark, events_path, CLICKSTREAM), gap_minutes, exact=exact)
     output = OutputFolder(output_dir)
     totals, files = run_concurrently(
-        spark,
-        [
-            partial(materialize, _totals(events, gap_minutes, exact)),
-            partial(write_report_tables, events, output, exact=exact),
-        ],
+        spark, [partial(materialize, figures.totals), partial(write_report_tables, figures, output)]
     )
     reach = files["top_pages_unique_users"].toDF("page", "users")
     hours = files["hourly_events"].toDF("hour_start", "events")
     return ClickstreamReport(output.json("summary", _summary(totals, reach, hours)), **files)
 
 
-def write_report_tables(events: DataFrame, output: OutputFolder, *, exact: bool) -> dict[str, DataFrame]:
+def write_report_tables(figures: Figures, output: OutputFolder) -> dict[str, DataFrame]:
     """Write rows per event and users per page, largest first, and rows per hour, earliest first."""
-    counts = traffic.event_totals(events).select("event", F.col("events").alias("count"))
-    reach = traffic.page_reach(events, exact=exact).select("page", F.col("users").alias("u"))
+    counts = figures.event_totals.select("event", F.col("events").alias("count"))
+    reach = figures.page_reach.select("page", F.col("users").alias("u"))
     tables = {
         "events_count": largest_first(counts, "count", "event"),
         "top_pages_unique_users": largest_first(reach, "u", "page"),
-        "hourly_events": traffic.hourly_volume(events).toDF("hour", "count").orderBy("hour"),
+        "hourly_events": figures.hourly_volume.toDF("hour", "count").orderBy("hour"),
     }
     writes = [partial(output.csv, name, rows) for name, rows in tables.items()]
-    return dict(zip(tables, run_concurrently(events.sparkSession, writes)))
+    return dict(zip(tables, run_concurrently(counts.sparkSession, writes)))
 
 
 def summarize(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *, exact: bool) -> DataFrame:
-    """The report's summary alone, as one lazy query that writes nothing."""
-    reach, hours = traffic.page_reach(events, exact=exact), traffic.hourly_volume(events)
-    return _summary(_totals(events, gap_minutes, exact), reach, hours)
+    """The report's summary alone, without its files."""
+    figures = measure(events, gap_minutes, exact=exact)
+    return _summary(figures.totals, figures.page_reach, figures.hourly_volume)
 
 
 def summary_lines(summary: DataFrame) -> DataFrame:
@@ -102,10 +118,5 @@ def summary_lines(summary: DataFrame) -> DataFrame:
     return summary.select(F.inline(F.array(*lines)))
 
 
-def _totals(events: DataFrame, gap_minutes: float, exact: bool) -> DataFrame:
-    audience = traffic.audience(events, exact=exact).withColumnRenamed("events", "row_count")
-    return side_by_side(audience, session_stats(sessions(events, gap_minutes)))
-
-
 def _summary(totals: DataFrame, reach: DataFrame, hours: DataFrame) -> DataFrame:
     return side_by_side(totals, traffic.top_page(reach), traffic.busiest_hour(hours))

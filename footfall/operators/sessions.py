@@ -19,6 +19,7 @@ from footfall.functions.numeric import finite, floor_to, total
 from footfall.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from footfall.operators.joins import join_salting_hot_keys
 from footfall.operators.ordered import with_previous
+from footfall.runtime.workspace import scratch_table
 
 Combiner = Callable[[Column | str], Column]
 
@@ -46,18 +47,13 @@ def _cell(gap_minutes: float) -> Column:
     return floor_to(F.col("second"), gap_seconds(gap_minutes) + 1).alias("cell")
 
 
+def _extent() -> list[Column]:
+    return [F.min("second").alias("first_second"), F.max("second").alias("last_second"), F.count("*").alias("events")]
+
+
 def activity_cells(events: DataFrame, gap_minutes: float, *aggregates: Column) -> DataFrame:
     """Per user and ``cell``: ``first_second``, ``last_second``, ``events`` and the aggregates."""
-    return (
-        timed_events(events)
-        .groupBy("user_id", _cell(gap_minutes))
-        .agg(
-            F.min("second").alias("first_second"),
-            F.max("second").alias("last_second"),
-            F.count("*").alias("events"),
-            *aggregates,
-        )
-    )
+    return timed_events(events).groupBy("user_id", _cell(gap_minutes)).agg(*_extent(), *aggregates)
 
 
 def session_number(gap_minutes: float) -> Column:
@@ -116,22 +112,60 @@ def with_gaps(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> Da
     )
 
 
-def session_stats(session_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def session_stats(session_rows: DataFrame, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
     """The number of ``sessions``, ``avg_session_events`` and exact ``median_session_seconds``.
 
     The median is read from a count per duration. Durations are whole seconds, so the length of
-    the period bounds that table, whatever the number of sessions.
+    the period bounds that table, whatever the number of sessions. The columns named in ``sums``
+    are added up as well, and a row without ``seconds`` counts only towards those.
     """
+    added_up = [total(name).alias(name) for name in sums]
     per_duration = session_rows.groupBy(*by, "seconds").agg(
-        F.count("*").alias("sessions"), F.sum("events").alias("events")
+        F.count("seconds").alias("sessions"),
+        F.sum(F.when(F.col("seconds").isNotNull(), F.col("events"))).alias("events"),
+        *added_up,
     )
     return per_duration.groupBy(*by).agg(
+        *added_up,
         total("sessions").alias("sessions"),
-        (F.sum("events") / F.sum("sessions")).alias("avg_session_events"),
+        F.try_divide(F.sum("events"), F.sum("sessions")).alias("avg_session_events"),
         F.percentile("seconds", 0.5, F.col("sessions")).alias("median_session_seconds"),
     )
 
 
+def audience_and_sessions(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row of exact audience figures and :func:`session_stats`, from one scan of the events.
+
+    Cells carry the roles of their user, whose first cell counts the user. Rows without a user or
+    a time have cells of their own, which belong to no session.
+    """
+    bought, known = F.col("event") == PURCHASE, F.col("user_id").isNotNull()
+    roles = F.bool_or(bought).alias("buyer"), F.bool_or(~bought).alias("visitor")
+    in_time_order = Window.partitionBy("user_id").orderBy("first_second")
+    all_cells = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts_user = known & (F.row_number().over(in_time_order) == 1)
+    counted = {
+        "users": counts_user,
+        "buyers": counts_user & F.bool_or("buyer").over(all_cells),
+        "visitors": counts_user & F.bool_or("visitor").over(all_cells),
+    }
+    session_rows = (
+        events.withColumn("second", epoch_seconds(F.col("ts")))
+        .groupBy("user_id", _cell(gap_minutes))
+        .agg(*_extent(), *roles, total(finite(F.col("price"))).alias("revenue"))
+        .withColumns({**counted, "session_id": F.when(known & F.col("cell").isNotNull(), session_number(gap_minutes))})
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.when(F.col("session_id").isNotNull(), F.max("last_second") - F.min("first_second")).alias("seconds"),
+            *(F.sum(name).alias(name) for name in ("events", "revenue")),
+            *(F.count_if(name).alias(name) for name in counted),
+        )
+    )
+    counts = ["row_count", *counted]
+    totals = session_stats(session_rows.withColumn("row_count", F.col("events")), sums=[*counts, "revenue"])
+    return totals.select(*counts, F.try_divide("buyers", "visitors").alias("conversion"), *totals.drop(*counts).columns)
+
+
 def compare_gaps(events: DataFrame, gaps_minutes: Sequence[int]) -> DataFrame:
     """:func:`session_stats` per ``gap_minutes``. All gaps share one scan, shuffle and sort."""
     gaps = sorted(set(gaps_minutes))

@@ -10,16 +10,21 @@ a busy page or day spreads over its users. Estimated counts shuffle only fixed-s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.domain import PURCHASE
 from footfall.functions.numeric import finite, floor_to, total
 from footfall.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_seconds, week_start
+from footfall.runtime.session import overridden
+from footfall.runtime.workspace import materialize
 
 # The relative standard deviation of an estimate. Halving it quadruples the 1.6 KB sketch.
 ESTIMATE_DEVIATION = 0.025
 
+# Beyond this many sketches in a task, 4 KB each at most, Spark sorts the task's rows. Its default is 128.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
+
 
 def _events() -> Column:
     return F.count("*").alias("events")
@@ -63,12 +68,15 @@ def page_reach(
     )
 
 
+def _hour() -> Column:
+    return floor_to(epoch_seconds(F.col("ts")), HOUR_SECONDS).alias("hour_start")
+
+
 def hourly_volume(events: DataFrame, by: Sequence[str] = (), *aggregates: Column) -> DataFrame:
     """``events`` and further aggregates per ``hour_start``. Empty hours get no row."""
-    hour = floor_to(epoch_seconds(F.col("ts")), HOUR_SECONDS)
     return (
         events.where(F.col("ts").isNotNull())
-        .groupBy(hour.alias("hour_start"), *by)
+        .groupBy(_hour(), *by)
         .agg(_events(), *aggregates)
         .withColumn("hour_start", from_epoch_seconds(F.col("hour_start")))
     )
@@ -110,6 +118,41 @@ def audience(
     return _with_conversion(estimates, by)
 
 
+class TrafficCube:
+    """Rows, revenue and a mergeable sketch of the users per hour, page and event, from one scan."""
+
+    def __init__(self, events: DataFrame) -> None:
+        sketch = F.hll_sketch_agg("user_id").alias("sketch")
+        with overridden(events.sparkSession, _SKETCHES_IN_MEMORY):
+            self._cells = materialize(events.groupBy(_hour(), "page", "event").agg(_events(), revenue(), sketch))
+
+    def event_totals(self) -> DataFrame:
+        """As :func:`event_totals`."""
+        return self._merged(["event"], revenue=total("revenue"))
+
+    def page_reach(self) -> DataFrame:
+        """As the estimated :func:`page_reach`."""
+        return self._merged(["page"], users=self._users(F.lit(True)))
+
+    def hourly_volume(self) -> DataFrame:
+        """As :func:`hourly_volume`."""
+        return self._merged(["hour_start"]).dropna().withColumn("hour_start", from_epoch_seconds(F.col("hour_start")))
+
+    def audience(self) -> DataFrame:
+        """As the estimated :func:`audience`."""
+        roles = {"users": F.lit(True), "buyers": F.col("event") == PURCHASE, "visitors": F.col("event") != PURCHASE}
+        counts = {name: self._users(role) for name, role in roles.items()}
+        return _with_conversion(self._merged([], **counts, revenue=total("revenue")), [])
+
+    def _merged(self, by: Sequence[str], **figures: Column) -> DataFrame:
+        named = (figure.alias(name) for name, figure in figures.items())
+        return self._cells.groupBy(*by).agg(total("events").alias("events"), *named)
+
+    @staticmethod
+    def _users(in_cell: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(in_cell, F.col("sketch"))))
+
+
 def audience_by_region(events: DataFrame, customers: DataFrame) -> DataFrame:
     """The exact :func:`audience` per ``is_customer`` and ``region``; guests have no region.
 
@@ -168,3 +211,22 @@ def weekly_reach(daily_sketches: DataFrame) -> DataFrame:
         F.sum("events").alias("events"),
         F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("users"),
     )
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Per ``cohort_date`` of first activity and later ``day_no``: exact users, buyers and ``retention``.
+
+    Events shrink to one row per user and day first, so the calendar bounds what either window sees.
+    """
+    days = (
+        dated_events(events.dropna(subset="user_id"))
+        .groupBy("user_id", "event_date")
+        .agg(F.bool_or(F.col("event") == PURCHASE).alias("bought"))
+        .withColumn("cohort_date", F.min("event_date").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("day_no"))
+        .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buyers"))
+    )
+    # The whole cohort is active on its first day, so no day has more.
+    size = F.max("active_users").over(Window.partitionBy("cohort_date"))
+    retention = (F.col("active_users") / size).alias("retention")
+    return days.select("cohort_date", "day_no", size.alias("cohort_users"), "active_users", "buyers", retention)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import journeys, sessions
+from footfall.operators.attribution import attribute_revenue
 from footfall.operators.per_user import number_session_steps
 from footfall.sources.tables import read_table
 
@@ -194,3 +195,30 @@ SELECT from_page, to_page, count(*) AS moves,
        avg(gap) AS avg_gap_seconds
 FROM steps WHERE gap IS NOT NULL GROUP BY from_page, to_page
 """
+
+
+def page_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's share of the revenue that it led to, by first touch, last touch and equal shares."""
+    return attribute_revenue(read_table(spark, data_dir, "web_events"))
+
+
+PAGE_REVENUE_SQL = """
+WITH once AS (
+    SELECT *, event IS NOT DISTINCT FROM 'purchase' AS bought FROM web_events
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+), led AS (
+    SELECT *, first_value(if(bought, event_id, NULL) IGNORE NULLS) OVER (
+        PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS sale
+    FROM once WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), steps AS (
+    SELECT *, sum(if(bought AND isfinite(price), price, 0)) OVER (PARTITION BY sale) AS worth
+    FROM led WHERE sale IS NOT NULL QUALIFY NOT bought OR count(*) OVER (PARTITION BY sale) = 1
+), placed AS (
+    SELECT page, worth, row_number() OVER (PARTITION BY sale ORDER BY ts, event_id) AS step,
+           count(*) OVER (PARTITION BY sale) AS size
+    FROM steps
+)
+SELECT page, count(*) AS touches, sum(if(step = 1, worth, 0)) AS first_touch_revenue,
+       sum(if(step = size, worth, 0)) AS last_touch_revenue, sum(worth / size) AS linear_revenue
+FROM placed GROUP BY page
+"""

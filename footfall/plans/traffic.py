@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.clickstream_report import (
+    measure,
     run_clickstream_report,
     summarize,
     summary_lines,
@@ -66,7 +67,7 @@ def clickstream_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's three CSV tables with exact counts, and return what the files hold."""
     output = OutputFolder(scratch_folder(spark, "report-tables"))
-    files = write_report_tables(read_table(spark, data_dir, "web_events"), output, exact=True)
+    files = write_report_tables(measure(read_table(spark, data_dir, "web_events"), exact=True), output)
     return stack(
         rows.select(F.lit(name), rows[0].cast("string"), rows[1]).toDF("report", "item", "amount")
         for name, rows in files.items()
@@ -195,3 +196,20 @@ SELECT customer_id IS NOT NULL AS is_customer, region, count(*) AS events,
 FROM web_events LEFT JOIN shoppers ON user_id = customer_id
 GROUP BY is_customer, region
 """
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the day that they were first seen, and how many return and buy on each later day."""
+    return traffic.cohort_retention(read_table(spark, data_dir, "web_events"))
+
+
+COHORT_RETENTION_SQL = """
+WITH dated AS (SELECT user_id, ts::DATE AS day, event FROM web_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+members AS (
+    SELECT user_id, min(day) AS cohort_date, count(*) OVER (PARTITION BY min(day)) AS cohort_users
+    FROM dated GROUP BY user_id
+)
+SELECT cohort_date, (day - cohort_date)::INT AS day_no, cohort_users, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (event = 'purchase') AS buyers, active_users / cohort_users AS retention
+FROM dated JOIN members USING (user_id) GROUP BY cohort_date, day_no, cohort_users
+"""

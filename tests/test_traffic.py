@@ -66,8 +66,9 @@ def test_estimated_pages_are_placed_by_their_estimates(spark, small_dir):
 
 def test_daily_conversion_estimates(spark, data_dir):
     found = queries.daily_conversion_approx(spark, data_dir)
-    truth = run_sql(queries.DAILY_CONVERSION_SQL, data_dir)
-    assert_estimates(found, truth, ["event_date"], [], ["users", "buyers", "visitors"])
+    rows_per_day = "SELECT ts::DATE AS event_date, count(*) AS events FROM web_events GROUP BY ALL"
+    truth = run_sql(f"FROM ({queries.DAILY_CONVERSION_SQL}) JOIN ({rows_per_day}) USING (event_date)", data_dir)
+    assert_estimates(found, truth, ["event_date"], ["events"], ["users", "buyers", "visitors"])
     assert found.where("NOT conversion <=> try_divide(buyers, visitors)").isEmpty()
 
 
