@@ -18,6 +18,8 @@ class CustomerDashboard:
 
     panels: DataFrame
     """An ``amount`` per ``filter_id``, ``panel`` (kpi, region_rate or income) and ``item``."""
+    histograms: DataFrame
+    """Each selection's income bins with their edges, empty bins included."""
     points: DataFrame
     """Each selection's scatter plot: age, spend and purchase per customer."""
     cards: DataFrame
@@ -39,16 +41,22 @@ def run_customer_dashboard(
         read_declared(spark, selections_path, SCHEMAS["region_filters"]),
     )
     output = OutputFolder(output_dir)
+
+    def write_panels() -> tuple[DataFrame, DataFrame]:
+        histograms = output.parquet("histograms", selections.income_histograms(bins))
+        return output.parquet("panels", _panels(selections, histograms)), histograms
+
     writes = [
-        lambda: output.parquet("panels", _panels(selections, bins)),
+        write_panels,
         lambda: output.parquet("points", selections.spend_points()),
         lambda: output.parquet("cards", with_display_text(selections.key_figures())),
         lambda: output.parquet("menu", selections.menu()),
     ]
-    return CustomerDashboard(*run_concurrently(spark, writes))
+    panels_and_histograms, *others = run_concurrently(spark, writes)
+    return CustomerDashboard(*panels_and_histograms, *others)
 
 
-def _panels(selections: Selections, bins: int) -> DataFrame:
+def _panels(selections: Selections, histograms: DataFrame) -> DataFrame:
     def as_panel(panel: str, item: str, amount: str) -> list[Column]:
         return [
             F.col("filter_id"),
@@ -62,6 +70,6 @@ def _panels(selections: Selections, bins: int) -> DataFrame:
         [
             figures.select(as_panel("kpi", "figure", "value")),
             selections.purchase_rates().select(as_panel("region_rate", "region", "purchase_rate")),
-            selections.income_histograms(bins).select(as_panel("income", "bin", "customers")),
+            histograms.where(F.col("customers") > 0).select(as_panel("income", "bin", "customers")),
         ]
     )

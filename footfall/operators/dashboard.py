@@ -71,12 +71,16 @@ def histogram(customers: DataFrame, column: str = "income", bins: int = HISTOGRA
     low, high = F.lit(least).cast("double"), F.lit(greatest).cast("double")
     counts = counted.groupBy(equal_width_bin(value, low, high, bins).alias("bin")).count()
     every_bin = customers.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return every_bin.join(counts, "bin", "left").select(
-        "bin",
+    return every_bin.join(counts, "bin", "left").select(*_bin_columns(low, high, bins, "count"))
+
+
+def _bin_columns(low: Column, high: Column, bins: int, count: str) -> list[Column]:
+    return [
+        F.col("bin"),
         (low + (F.col("bin") - 1) * (high - low) / bins).alias("lower_edge"),
         (low + F.col("bin") * (high - low) / bins).alias("upper_edge"),
-        F.coalesce("count", F.lit(0)).alias("customers"),
-    )
+        F.coalesce(count, F.lit(0)).alias("customers"),
+    ]
 
 
 def _plottable() -> Column:
@@ -159,7 +163,7 @@ class Selections:
         return named.select("filter_id", "region", "customers", rate)
 
     def income_histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
-        """``customers`` per selection and non-empty ``bin``, over the selection's own range.
+        """:func:`histogram` of every selection's incomes, over the selection's own range.
 
         A region's customers are binned once for each different range that includes the region.
         """
@@ -176,10 +180,14 @@ class Selections:
             .groupBy(*binning, income_bin.alias("bin"))
             .count()
         )
+        low, high = F.col("low"), F.col("high")
+        every_bin = F.explode(F.sequence(F.lit(1), F.when(high > low, bins).otherwise(1)))
         return (
             join_matching_nulls(members, counts, binning)
-            .groupBy("filter_id", "bin")
-            .agg(F.sum("count").alias("customers"))
+            .unionByName(ranges.dropna().withColumn("bin", every_bin), allowMissingColumns=True)
+            .groupBy("filter_id", "low", "high", "bin")
+            .agg(F.sum("count").alias("count"))
+            .select("filter_id", *_bin_columns(low, high, bins, "count"))
         )
 
     def spend_points(self) -> DataFrame:

@@ -61,6 +61,21 @@ FROM figures
 """
 
 
+def selection_income_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every selection's income histogram with its edges and empty bins, ready to be drawn."""
+    return _selections(spark, data_dir).income_histograms()
+
+
+SELECTION_HISTOGRAMS_SQL = f"""{SELECTED_CUSTOMERS_SQL}, bins AS (
+    SELECT *, unnest(range(1, if(lo = hi, 2, 31)))::INT AS bin
+    FROM (SELECT filter_id, min(income) AS lo, max(income) AS hi FROM selected WHERE isfinite(income) GROUP BY ALL)
+)
+SELECT filter_id, bin, lo + (bin - 1) * (hi - lo) / 30 AS lower_edge, lo + bin * (hi - lo) / 30 AS upper_edge,
+       count(*) FILTER (lo = hi OR least(30, floor(30 * (income - lo) / (hi - lo)) + 1) = bin) AS customers
+FROM bins JOIN selected USING (filter_id) WHERE isfinite(income) GROUP BY filter_id, bin, lo, hi
+"""
+
+
 def selection_spend_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot's points for every stored selection."""
     return _selections(spark, data_dir).spend_points()

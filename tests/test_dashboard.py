@@ -47,8 +47,12 @@ def test_cards_show_their_figures_as_text(spark, customers):
 
 def test_each_selection_is_binned_over_its_own_range(spark, customers):
     selections = table(spark, "region_filters", [(1, None), (2, ["North"]), (3, ["West"])])
+    histograms = dashboard.Selections(customers, selections).income_histograms()
+    assert_same_rows(histograms.groupBy("filter_id").count(), [(1, 30), (2, 30), (3, 1)])
+    alone = dashboard.histogram(dashboard.in_regions(customers, ["North"]))
+    assert_same_rows(histograms.where("filter_id = 2").drop("filter_id"), alone)
     assert_same_rows(
-        dashboard.Selections(customers, selections).income_histograms(),
+        histograms.where("customers > 0").drop("lower_edge", "upper_edge"),
         [(1, 1, 1), (1, 16, 1), (1, 30, 1), (2, 1, 1), (2, 30, 1), (3, 1, 1)],
     )
 
