@@ -1,4 +1,4 @@
-"""Purchase prediction: a logistic regression against a random forest, on held-out people."""
+"""Purchase prediction: comparing two models on held-out people, and ranking whom to target."""
 
 from dataclasses import dataclass
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.domain import SEED
 from footfall.operators import metrics
-from footfall.operators.features import screen
+from footfall.operators.features import Examples, screen
 from footfall.operators.forest import ForestModel
 from footfall.operators.joins import stack
 from footfall.operators.logistic import LogisticModel
@@ -44,37 +44,45 @@ def run_model_comparison(
     label: str = "purchase",
     test_share: float = 0.3,
     seed: int = SEED,
+    **forest_settings,
 ) -> ModelComparison:
     """Fit both models on one split of a Parquet table, whose other columns are the features.
 
-    Test rows play no part in the scaling or in either fit.
+    Test rows play no part in the scaling or in either fit, and every one of them is scored. If
+    training has only one class, both models predict it. If it has no row, they give even odds and
+    the class report is empty. ``forest_settings`` go to :meth:`ForestModel.fit`.
     """
     screening = screen(spark.read.parquet(table_path), key, label)
-    split = train_test_split(screening.examples.rows, key, test_share, seed)
-    training = screening.examples.having(subset(split, TRAIN))
-    logistic, forest = run_concurrently(
-        spark, [lambda: LogisticModel.fit(training), lambda: ForestModel.fit(training, seed=seed)]
+    training, test = _split(screening.examples, test_share, seed)
+    logistic, forest, set_aside_rows = run_concurrently(
+        spark,
+        [
+            lambda: LogisticModel.fit(training, always_predict=True),
+            lambda: ForestModel.fit(training, seed=seed, **forest_settings),
+            screening.report_set_aside,
+        ],
     )
 
     models = {"logistic_regression": logistic, "random_forest": forest}
-    outcome = key, F.col(label).cast("int").alias("label"), "probability", "prediction"
     scored = stack(
-        model.predict(subset(split, TEST)).select(F.lit(name).alias("model"), *outcome)
-        for name, model in models.items()
-    )
+        _outcomes(model, test).select(F.lit(name).alias("model"), "*") for name, model in models.items()
+    ).fillna({"probability": 0.5, "prediction": 0})
     output = OutputFolder(output_dir)
     predictions = output.parquet("predictions", scored)
 
     def summary() -> DataFrame:
-        sizes = forest.rows, subset(split, TEST).count(), screening.set_aside_rows
-        used = inline_table(
-            spark,
-            [(name, *sizes) for name in models],
-            "model string, train_rows bigint, test_rows bigint, set_aside_rows bigint",
+        names = inline_table(spark, zip(models), "model string")
+        measured = metrics.with_binary_metrics(names, predictions, "model")
+        return measured.select(
+            "model",
+            F.lit(logistic.scaler.rows).cast("bigint").alias("train_rows"),
+            sum(map(F.col, ("tp", "fp", "fn", "tn"))).alias("test_rows"),
+            F.lit(set_aside_rows).cast("bigint").alias("set_aside_rows"),
+            *measured.columns[1:],
         )
-        return metrics.with_binary_metrics(used, predictions, "model")
 
-    report = metrics.class_report(metrics.confusion(predictions, ["model"]), ["model"])
+    outcomes = metrics.confusion(predictions, ["model"]).where(F.lit(logistic.scaler.rows > 0))
+    report = metrics.class_report(outcomes, ["model"])
     writes = [
         lambda: output.json("summary", summary()),
         lambda: output.json("class_report", report),
@@ -82,3 +90,31 @@ def run_model_comparison(
         lambda: output.parquet("set_aside", screening.set_aside),
     ]
     return ModelComparison(logistic, forest, predictions, *run_concurrently(spark, writes))
+
+
+def run_targeting(
+    spark: SparkSession,
+    table_path: str,
+    output_dir: str,
+    *,
+    key: str = "prospect_id",
+    label: str = "purchase",
+    test_share: float = 0.3,
+    seed: int = SEED,
+) -> DataFrame:
+    """Write and return ``gains``: what a campaign would reach in each tenth of the regression's ranking.
+
+    Only held-out people are ranked. The table is empty if training lacks a class.
+    """
+    training, test = _split(screen(spark.read.parquet(table_path), key, label).examples, test_share, seed)
+    return OutputFolder(output_dir).json("gains", metrics.gains(_outcomes(LogisticModel.fit(training), test), key))
+
+
+def _split(examples: Examples, test_share: float, seed: int) -> tuple[Examples, Examples]:
+    split = train_test_split(examples.rows, examples.key, test_share, seed)
+    return examples.having(subset(split, TRAIN)), examples.having(subset(split, TEST))
+
+
+def _outcomes(model: LogisticModel | ForestModel, test: Examples) -> DataFrame:
+    label = F.col(test.label).cast("int").alias("label")
+    return model.predict(test.rows).select(test.key, label, "probability", "prediction")

@@ -50,7 +50,12 @@ class Screening:
 
     examples: Examples
     set_aside: DataFrame
-    set_aside_rows: int
+
+    def report_set_aside(self) -> int:
+        """Count and log the rows set aside. That takes a scan, so it is done only on request."""
+        count = self.set_aside.count()
+        log.info("set aside %d rows that lack a feature or a label of 0 or 1", count)
+        return count
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -68,10 +73,7 @@ def screen(table: DataFrame, key: str, label: str) -> Screening:
         if not isinstance(table.schema[name].dataType, (NumericType, BooleanType)):
             raise TypeError(f"the column {name} is not a number: encode it or leave it out")
     usable = all_finite([label, *features]) & F.col(label).cast("double").isin(0, 1)
-    set_aside = table.where(~usable)
-    count = set_aside.count()
-    log.info("set aside %d rows that lack a feature or a label of 0 or 1", count)
-    return Screening(Examples(table.where(usable), key, label, features), set_aside, count)
+    return Screening(Examples(table.where(usable), key, label, features), table.where(~usable))
 
 
 @dataclass(frozen=True)

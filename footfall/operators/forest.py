@@ -13,6 +13,7 @@ from footfall.domain import SEED
 from footfall.functions.evaluation import computed_once
 from footfall.operators.features import Examples, all_finite, feature_array
 from footfall.operators.metrics import with_prediction
+from footfall.operators.splits import sample_rows
 from footfall.runtime.parallel import spread
 from footfall.sources.tables import inline_table
 
@@ -40,13 +41,25 @@ class ForestModel:
         max_depth: int = 10,
         max_bins: int = 32,
         seed: int = SEED,
+        *,
+        cache_node_ids: bool = True,
+        max_train_rows: int | None = None,
     ) -> "ForestModel":
         """Grow bootstrapped Gini trees that try the square root of the features at each split.
 
         Bootstrap counts follow a row's position, so the rows are first placed by key. The same
         rows then give the same forest, whatever their layout and whichever tasks are run again.
+
+        Args:
+            cache_node_ids: Remember each row's place in each tree between levels. That is faster,
+                but doubles the state that a row carries, to about 1 KB for 100 trees.
+            max_train_rows: Grow the trees on a seeded sample of at most this many rows, which
+                bounds that state. By default all rows are used. Any number can be scored either way.
         """
         rows = training.rows.count()
+        if max_train_rows is not None and rows > max_train_rows:
+            training = training.having(sample_rows(training.rows, training.key, max_train_rows, seed))
+            rows = max_train_rows
         if not rows:
             return cls(training.features, None, 0)
         partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
@@ -61,8 +74,7 @@ class ForestModel:
             maxBins=max_bins,
             impurity="gini",
             featureSubsetStrategy=str(math.isqrt(len(training.features))),
-            # Remember each row's place in each tree between levels, without checkpointing the last.
-            cacheNodeIds=True,
+            cacheNodeIds=cache_node_ids,
             checkpointInterval=max_depth + 1,
             seed=seed,
         )

@@ -33,6 +33,11 @@ class Coefficients:
     weights: Sequence[float]
     intercept: float
 
+    @classmethod
+    def without_contrast(cls, width: int, has_negatives: bool, has_positives: bool) -> "Coefficients":
+        """Certain of the only class that training showed, and at even odds if it showed none."""
+        return cls([0.0] * width, math.inf if has_positives else -math.inf if has_negatives else 0.0)
+
 
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
@@ -98,15 +103,21 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, training: Examples, inverse_strength: float = 1.0, max_iterations: int = 1000
+        cls,
+        training: Examples,
+        inverse_strength: float = 1.0,
+        max_iterations: int = 1000,
+        *,
+        always_predict: bool = False,
     ) -> "LogisticModel":
-        scaler = Scaler.fit(training.rows, training.features)
+        """If a class is missing the model predicts null or, with ``always_predict``, the other class."""
+        scaler, width = Scaler.fit(training.rows, training.features), len(training.features)
         label = F.col(training.label).cast("double")
-        if any(training.rows.where(label == value).isEmpty() for value in (0, 1)):
-            return cls(scaler, None)
+        present = [not training.rows.where(label == value).isEmpty() for value in (0, 1)]
+        if not all(present):
+            return cls(scaler, Coefficients.without_contrast(width, *present) if always_predict else None)
         features = array_to_vector(F.array(*scaler.standardised().values()))
         examples = training.rows.select(label.alias("label"), features.alias("features"))
-        width = len(training.features)
         return cls(scaler, fit_coefficients(examples, scaler.rows, width, inverse_strength, max_iterations))
 
     def predict(self, rows: DataFrame) -> DataFrame:

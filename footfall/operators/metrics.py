@@ -7,11 +7,11 @@ class 1. Several scorers are evaluated in one pass by naming the column that tel
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import ratio_or_zero, total
-from footfall.operators.ordered import largest_first, with_running_total
+from footfall.operators.ordered import largest_first, with_place, with_running_total
 from footfall.runtime.workspace import scratch_table
 
 SCORES = ("precision_score", "recall_score", "f1_score")
@@ -129,6 +129,33 @@ def class_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         class_scores(outcomes, by)
         .select("*", F.inline(items))
         .groupBy(*by, "is_mean", "item")
-        .agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"), *means)
+        .agg(*(F.sum(count).alias(count) for count in ("support", "predicted", "correct")), *means)
         .drop("is_mean")
     )
+
+
+def gains(scored: DataFrame, key: str) -> DataFrame:
+    """Rank rows by falling ``probability``, ties by ``key``, and describe each tenth that has any.
+
+    ``lift`` is a tenth's purchase rate over that of all rows, and ``gain`` the share of all buyers
+    found up to it. Both are null without buyers.
+    """
+    known = scored.select(key, "label", "probability").dropna()
+    ranked = with_place(known, -F.col("probability"), F.col(key))
+    tenths_before = F.call_function("div", 10 * (F.col("place") - 1), F.lit(known.count()))
+    deciles = ranked.groupBy((tenths_before + 1).cast("int").alias("decile")).agg(
+        F.count("*").alias("people"),
+        F.count_if(F.col("label") == 1).alias("buyers"),
+        # Rounding must not carry a mean outside its values, or tied tenths could seem to rise.
+        F.greatest(F.min("probability"), F.least(F.avg("probability"), F.max("probability"))).alias("mean_probability"),
+    )
+    so_far = Window.orderBy("decile")
+    all_ten = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rate, all_buyers = F.col("buyers") / F.col("people"), F.sum("buyers").over(all_ten)
+    return deciles.withColumns(
+        {
+            "purchase_rate": rate,
+            "lift": F.try_divide(rate, all_buyers / F.sum("people").over(all_ten)),
+            "gain": F.try_divide(F.sum("buyers").over(so_far), all_buyers),
+        }
+    )

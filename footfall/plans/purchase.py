@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import purchase_rule
-from footfall.jobs.purchase_models import run_model_comparison
+from footfall.jobs.purchase_models import run_model_comparison, run_targeting
 from footfall.operators import metrics
-from footfall.operators.features import Examples, Scaler, all_finite, screen
+from footfall.operators.drift import feature_drift
+from footfall.operators.features import Examples, Scaler, Screening, all_finite, screen
 from footfall.operators.forest import ForestModel
 from footfall.operators.joins import stack
 from footfall.operators.later_purchases import predict_later_purchases
@@ -25,9 +26,13 @@ WHERE purchase IN (0, 1) AND age IS NOT NULL AND isfinite(income) AND visits IS
 """
 
 
+def _screened(spark: SparkSession, data_dir: str) -> Screening:
+    return screen(read_table(spark, data_dir, "prospects"), "prospect_id", "purchase")
+
+
 def usable_prospects(spark: SparkSession, data_dir: str) -> Examples:
-    """The prospects that a model can learn from. The number of the others is logged."""
-    return screen(read_table(spark, data_dir, "prospects"), "prospect_id", "purchase").examples
+    """The prospects that a model can learn from."""
+    return _screened(spark, data_dir).examples
 
 
 def prospect_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +44,10 @@ PROSPECT_PREVIEW_SQL = "SELECT * FROM prospects ORDER BY prospect_id LIMIT 5"
 
 
 def purchase_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable prospect as a feature array and a label."""
-    return usable_prospects(spark, data_dir).matrix()
+    """Each usable prospect as a feature array and a label. The number of the others is logged."""
+    screening = _screened(spark, data_dir)
+    screening.report_set_aside()
+    return screening.examples.matrix()
 
 
 FEATURE_MATRIX_SQL = f"""
@@ -82,6 +89,35 @@ FROM (
 """
 
 
+def prospect_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the new prospects has moved from the rows that the models learn from."""
+    training = usable_prospects(spark, data_dir)
+    newcomers = read_table(spark, data_dir, "new_prospects").dropDuplicates(["prospect_id"])
+    return feature_drift(training.rows, newcomers, training.features)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH names AS (SELECT ['age', 'income', 'visits', 'time_on_site', 'clicked_ad'] AS features),
+people AS (
+    SELECT false AS is_new, * EXCLUDE (purchase) FROM ({USABLE_PROSPECTS_SQL})
+    UNION ALL SELECT DISTINCT true, * FROM new_prospects
+), cells AS (
+    SELECT is_new, feature, if(isfinite(x), x, NULL) AS x FROM (
+        SELECT is_new, unnest(features) AS feature,
+               unnest([age, income, visits, time_on_site, clicked_ad]::DOUBLE[]) AS x
+        FROM people, names)
+), shares AS (
+    SELECT *, count(x) FILTER (is_new) OVER below / nullif(count(x) FILTER (is_new) OVER whole, 0)
+            - count(x) FILTER (NOT is_new) OVER below / nullif(count(x) FILTER (NOT is_new) OVER whole, 0) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(x) FILTER (NOT is_new) AS train_values, count(x) FILTER (is_new) AS new_values,
+       count(*) FILTER (is_new AND x IS NULL) AS new_missing, avg(x) FILTER (NOT is_new) AS train_mean,
+       avg(x) FILTER (is_new) AS new_mean, max(abs(gap)) AS ks_distance
+FROM (SELECT unnest(features) AS feature FROM names) LEFT JOIN shares USING (feature) GROUP BY feature
+"""
+
+
 def purchase_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's score under the fixed purchase rule, raw and clipped to a probability."""
     return read_table(spark, data_dir, "prospects").select(
@@ -145,7 +181,7 @@ FROM scorers LEFT JOIN ranked USING (scorer) GROUP BY scorer
 def rule_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class, and their means, of the rule under two intercepts."""
     outcomes = metrics.confusion(_scored_by_rules(spark, data_dir), ["scorer"])
-    return metrics.class_report(outcomes, ["scorer"])
+    return metrics.class_report(outcomes, ["scorer"]).drop("correct")
 
 
 RULE_CLASS_REPORT_SQL = f"""{_SCORED_BY_RULES_SQL}, classes AS (
@@ -204,6 +240,17 @@ def purchase_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.summary.drop("set_aside_rows")
 
 
+def purchase_model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' held-out precision, recall and F1 per class, with their macro and weighted means."""
+    output_dir = scratch_folder(spark, "purchase-models")
+    return run_model_comparison(spark, table_path(data_dir, "prospects"), output_dir).class_report
+
+
+def purchase_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the targeting job: buyers, lift and gain in each tenth of the held-out people, best first."""
+    return run_targeting(spark, table_path(data_dir, "prospects"), scratch_folder(spark, "targeting"))
+
+
 def clickstream_purchase_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-24") -> DataFrame:
     """Each user's chance of buying from the cutoff on, predicted from their sessions before it."""
     return predict_later_purchases(read_table(spark, data_dir, "web_events"), cutoff)

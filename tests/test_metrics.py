@@ -43,10 +43,10 @@ def test_class_report_with_its_two_means(spark):
     assert_same_rows(
         metrics.class_report(metrics.confusion(scored(spark, SIX_ROWS))),
         [
-            ("0", 2, 3, 1 / 3, 0.5, 0.4),
-            ("1", 4, 3, 2 / 3, 0.5, 4 / 7),
-            ("macro", 6, 6, 0.5, 0.5, 17 / 35),
-            ("weighted", 6, 6, 5 / 9, 0.5, 18 / 35),
+            ("0", 2, 3, 1, 1 / 3, 0.5, 0.4),
+            ("1", 4, 3, 2, 2 / 3, 0.5, 4 / 7),
+            ("macro", 6, 6, 3, 0.5, 0.5, 17 / 35),
+            ("weighted", 6, 6, 3, 5 / 9, 0.5, 18 / 35),
         ],
     )
 
@@ -60,3 +60,18 @@ def test_classes_that_are_only_true_or_only_predicted_score_zero(spark):
     )
     assert rows_of(metrics.accuracy(outcomes)) == [(1 / 3,)]
     assert rows_of(metrics.prediction_counts(outcomes)) == [("a", 2), ("c", 1)]
+
+
+def test_gains_rank_ties_by_key_and_skip_empty_tenths(spark):
+    people = [(4, 0, 0.1), (2, 1, 0.5), (1, 0, 0.5), (3, 1, 0.9), (5, 1, None)]
+    ranked = inline_table(spark, people, "id bigint, label int, probability double")
+    assert_same_rows(
+        metrics.gains(ranked, "id"),
+        [
+            (1, 1, 1, 0.9, 1.0, 2.0, 0.5),
+            (3, 1, 0, 0.5, 0.0, 0.0, 0.5),
+            (6, 1, 1, 0.5, 1.0, 2.0, 1.0),
+            (8, 1, 0, 0.1, 0.0, 0.0, 1.0),
+        ],
+    )
+    assert rows_of(metrics.gains(ranked.where("id = 4"), "id")) == [(1, 1, 0, 0.1, 0.0, None, None)]

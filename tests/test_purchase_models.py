@@ -14,7 +14,7 @@ from footfall.operators.forest import ForestModel
 from footfall.operators.logistic import LogisticModel
 from footfall.plans import purchase
 from footfall.sources.tables import inline_table, read_table
-from tests.brute_force import logistic_optimum, probabilities, roc_area, sessions_of, standardise
+from tests.brute_force import class_report, logistic_optimum, probabilities, roc_area, sessions_of, standardise
 from tests.support import INF, NAN, assert_same_rows, rows_of, run_sql, write_parquet, write_tables
 
 FEATURES = ["age", "income", "visits", "time_on_site", "clicked_ad"]
@@ -36,9 +36,10 @@ def test_screening_finds_the_features_and_reports_what_it_sets_aside(spark, capl
     unusable = [(2, NAN, 1, 0), (3, INF, 0, 0), (4, 1.0, -1, 0), (5, 1.0, None, 0), (6, 1.0, 1, None)]
     with caplog.at_level(logging.INFO, "footfall"):
         screening = screen(inline_table(spark, [(1, 2.5, 1, 9), *unusable], TOY), "id", "y")
+        assert screening.report_set_aside() == 5
     assert rows_of(screening.examples.matrix()) == [(1, [2.5, 9.0], 1.0)]
     assert_same_rows(screening.set_aside, unusable)
-    assert screening.set_aside_rows == 5 and "set aside 5 rows" in caplog.text
+    assert "set aside 5 rows" in caplog.text
 
 
 def test_flags_are_features_but_text_is_refused(spark):
@@ -157,6 +158,30 @@ def test_both_models_share_one_split(spark, request, tables):
     assert logistic.tp + logistic.fn == forest.tp + forest.fn
 
 
+@pytest.mark.parametrize(("people", "counts", "report_rows"), [(20, (14, 6, 6, 0, 0, 0), 6), (1, (0, 1, 0, 0, 1, 0), 0)])
+def test_outcomes_add_up_when_training_lacks_a_class(spark, tmp_path, people, counts, report_rows):
+    path = write_parquet(tmp_path / "buyers.parquet", TOY, [(n, n / 10, 1, 0) for n in range(people)])
+    comparison = run_model_comparison(spark, path, str(tmp_path / "out"), key="id", label="y", trees=3)
+    assert rows_of(comparison.summary.select("train_rows", "test_rows", "tp", "fp", "fn", "tn")) == [counts] * 2
+    assert comparison.class_report.count() == report_rows
+
+
+def test_a_forest_grown_on_a_sample_still_scores_every_row(spark):
+    examples = toy_examples(spark)
+    forest = ForestModel.fit(examples, trees=5, max_train_rows=40, cache_node_ids=False)
+    scored = forest.predict(examples.rows).toArrow().to_pandas()
+    assert (forest.rows, scored.prediction.count()) == (40, 120)
+    assert (scored.y == scored.prediction).mean() > 0.7
+
+
+def test_the_best_ranked_tenths_hold_most_of_the_buyers(spark, medium_dir):
+    gains = purchase.purchase_model_gains(spark, medium_dir).orderBy("decile").toArrow().to_pandas()
+    assert gains.people.sum() == math.ceil(len(optimum_of(medium_dir)[0]) * 3 / 10)
+    assert list(gains.decile) == list(range(1, 11)) and np.ptp(gains.people) <= 1
+    assert gains.mean_probability.is_monotonic_decreasing and 0.7 <= gains.gain[4] <= 0.86
+    assert (gains.mean_probability - gains.purchase_rate).abs().max() < 0.2
+
+
 def test_the_comparison_job_reports_its_predictions_and_never_learns_from_test_rows(spark, tmp_path):
     def run(rows):
         path = write_parquet(tmp_path / "toy.parquet", TOY, [*rows, (-1, None, 1, 1)])
@@ -170,7 +195,9 @@ def test_the_comparison_job_reports_its_predictions_and_never_learns_from_test_r
         assert (row.train_rows, row.test_rows, row.set_aside_rows, len(own)) == (90, 30, 1, 30)
         assert row.accuracy == pytest.approx((own.label == own.prediction).mean())
         assert row.roc_auc == pytest.approx(roc_area(own.label, own.probability))
-    assert first.class_report.count() == 8
+    for model, own in predictions.groupby("model"):
+        report = first.class_report.where(first.class_report.model == model).drop("model")
+        assert_same_rows(report, class_report(own.label, own.prediction))
     assert first.importances.first().feature == "x"
     assert rows_of(first.set_aside) == [(-1, None, 1, 1)]
 
