@@ -11,11 +11,13 @@ from footfall.domain import SEED, SENTIMENTS, SESSION_GAP_MINUTES
 from footfall.jobs.clickstream_report import run_clickstream_report, summary_lines
 from footfall.jobs.customer_dashboard import run_customer_dashboard
 from footfall.jobs.partition_trial import run_partition_trial
-from footfall.jobs.purchase_models import run_model_comparison
+from footfall.jobs.purchase_models import run_model_comparison, run_targeting
 from footfall.jobs.sentiment_report import run_sentiment_report
+from footfall.jobs.sentiment_tuning import FOLDS, INVERSE_STRENGTHS, run_sentiment_tuning
 from footfall.operators.dashboard import HISTOGRAM_BINS
 from footfall.runtime.session import build_session
 from footfall.sources import synthetic
+from footfall.sources.corpus import english_stop_words, load_corpus
 from footfall.sources.event_lines import ingest_lines
 from footfall.sources.files import OutputFolder
 from footfall.sources.tables import CLICKSTREAM, SCHEMAS, read_declared
@@ -42,6 +44,9 @@ STREAMS = {
     "region_figures": (tracking.track_region_figures, "shoppers"),
 }
 
+_SPLIT_OPTIONS = ("key", "label", "test_share", "seed")
+_CORPUS_OPTIONS = ("key", "text", "label", "key_type", "label_type")
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
@@ -63,17 +68,26 @@ def customer_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return run_customer_dashboard(spark, *paths, args.bins).cards.orderBy("filter_id")
 
 
+def _given(args: argparse.Namespace, *names: str) -> dict:
+    """The named options as keyword arguments, without those that were left unset."""
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
 def purchase_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare a logistic regression and a random forest on held-out rows."""
-    return run_model_comparison(
-        spark,
-        args.table,
-        args.output,
-        key=args.key,
-        label=args.label,
-        test_share=args.test_share,
-        seed=args.seed,
-    ).summary
+    options = _given(args, *_SPLIT_OPTIONS, "trees", "max_depth", "max_bins", "max_train_rows", "cache_node_ids")
+    return run_model_comparison(spark, args.table, args.output, **options).summary
+
+
+def targeting(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank held-out people by their chance of buying, and report each tenth's lift and gain."""
+    return run_targeting(spark, args.table, args.output, **_given(args, *_SPLIT_OPTIONS)).orderBy("decile")
+
+
+def _stop_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.stop_words:
+        return read_declared(spark, args.stop_words, SCHEMAS["stop_words"])
+    return english_stop_words(spark)
 
 
 def sentiment_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,18 +97,20 @@ def sentiment_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame
         args.corpus,
         args.output,
         file_format=args.format,
-        key=args.key,
-        text=args.text,
-        label=args.label,
-        key_type=args.key_type,
         classes=args.classes or None,
-        stop_words=args.stop_words and read_declared(spark, args.stop_words, SCHEMAS["stop_words"]),
-        test_share=args.test_share,
-        seed=args.seed,
+        stop_words=_stop_words(spark, args),
         sentences=args.sentence,
+        **_given(args, *_CORPUS_OPTIONS, "test_share", "seed"),
     ).summary
 
 
+def sentiment_tuning(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose a text classifier's penalty by cross-validation, and store the best model."""
+    corpus = load_corpus(spark, args.corpus, args.format, **_given(args, *_CORPUS_OPTIONS))
+    options = _given(args, "inverse_strengths", "folds", "seed", "classes")
+    return run_sentiment_tuning(corpus, _stop_words(spark, args), args.output, **options).candidates
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Parse raw CSV lines into an event table and a quarantine."""
     lines = read_declared(spark, args.lines, SCHEMAS["event_lines"])
@@ -151,24 +167,44 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(customer_dashboard, "customers", "selections")
     option("--bins", type=int, default=HISTOGRAM_BINS)
 
-    option = add(purchase_models, "table")
-    option("--key", default="prospect_id")
-    option("--label", default="purchase")
-    option("--test-share", type=float, default=0.3)
-    option("--seed", type=int, default=SEED)
-
-    option = add(sentiment_report, "corpus")
-    option("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
-    option("--key", default="review_id")
-    option("--key-type", default="bigint", choices=["bigint", "string"])
-    option("--text", default="review")
-    option("--label", default="sentiment")
+    def add_on_features(command: Command) -> Callable:
+        option = add(command, "table")
+        option("--key", default="prospect_id")
+        option("--label", default="purchase")
+        option("--test-share", type=float, default=0.3)
+        option("--seed", type=int, default=SEED)
+        return option
+
+    option = add_on_features(purchase_models)
+    for setting in ("--trees", "--max-depth", "--max-bins"):
+        option(setting, type=int, help="a setting of the forest")
+    option("--max-train-rows", type=int, help="grow the forest on a seeded sample of this many rows")
+    option("--cache-node-ids", action=argparse.BooleanOptionalAction, help="trade the forest's memory for speed")
+
+    add_on_features(targeting)
+
+    def add_on_corpus(command: Command) -> Callable:
+        option = add(command, "corpus")
+        option("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+        option("--key", default="review_id")
+        option("--key-type", default="bigint", choices=["bigint", "int", "string"])
+        option("--text", default="review")
+        option("--label", default="sentiment")
+        option("--label-type", default="string", help="the type in which labels are stored, such as int")
+        option("--stop-words", help="a Parquet table of stop words; by default, Spark's English list")
+        option("--seed", type=int, default=SEED)
+        return option
+
+    option = add_on_corpus(sentiment_report)
     option("--classes", nargs="*", default=SENTIMENTS, help="the labels to learn; none means all")
-    option("--stop-words", help="a Parquet table of stop words; by default, Spark's English list")
     option("--test-share", type=float, default=0.2)
-    option("--seed", type=int, default=SEED)
     option("--sentence", action="append", default=[], help="a further text to label")
 
+    option = add_on_corpus(sentiment_tuning)
+    option("--classes", nargs=2, default=SENTIMENTS, help="the two labels to learn")
+    option("--inverse-strengths", type=float, nargs="+", default=INVERSE_STRENGTHS)
+    option("--folds", type=int, default=FOLDS)
+
     add(ingest, "lines")
 
     option = add(generate)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.domain import SEED, SENTIMENTS
+from footfall.functions.numeric import total
 from footfall.operators import metrics
 from footfall.operators.splits import TEST, TRAIN, stratified_split, subset
 from footfall.operators.text_classifier import TextClassifier, is_labelled
 from footfall.runtime.parallel import run_concurrently
+from footfall.runtime.workspace import materialize
 from footfall.sources.corpus import english_stop_words, load_corpus
 from footfall.sources.files import OutputFolder
 from footfall.sources.tables import inline_table, require_columns
@@ -48,6 +50,7 @@ def run_sentiment_report(
     text: str = "review",
     label: str = "sentiment",
     key_type: str = "bigint",
+    label_type: str = "string",
     classes: Sequence[str] | None = SENTIMENTS,
     stop_words: DataFrame | None = None,
     test_share: float = 0.2,
@@ -56,16 +59,21 @@ def run_sentiment_report(
 ) -> SentimentReport:
     """Split a corpus by label, learn features and a classifier on one part and test on the other.
 
+    Every held-out review gets a prediction: if training has only one class, that one. If it has no
+    row, the class report is empty.
+
     Args:
         classes: The known labels, or None for all that occur.
         stop_words: A table of ``word``; by default, Spark's English list.
         sentences: Further texts to label with the fitted model.
     """
-    corpus = load_corpus(spark, corpus_path, file_format, key=key, text=text, label=label, key_type=key_type)
+    corpus = load_corpus(
+        spark, corpus_path, file_format, key=key, text=text, label=label, key_type=key_type, label_type=label_type
+    )
     require_columns(corpus.withColumnRenamed("doc_id", key).columns, [key], corpus_path)
     split = stratified_split(corpus.where(is_labelled(classes)), "doc_id", "label", test_share, seed)
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
-    model = TextClassifier.fit(subset(split, TRAIN), stop_words, classes)
+    model = TextClassifier.fit(subset(split, TRAIN), stop_words, classes, always_predict=True)
 
     output = OutputFolder(output_dir)
     held_out = model.predict(subset(split, TEST)).select("doc_id", "label", "probability", "prediction")
@@ -79,26 +87,26 @@ def run_sentiment_report(
     set_aside_rows = set_aside.count()
     log.info("set aside %d reviews without a text or a known label", set_aside_rows)
 
-    outcomes = metrics.confusion(predictions)
+    # One row per pair of classes, which every output below reads in a single task.
+    outcomes = materialize(predictions.groupBy("label", "prediction").count()).coalesce(1)
+    learnt_outcomes = outcomes.dropna().where(F.lit(bool(model.training_rows)))
     writes = [
-        lambda: output.json("summary", _summary(model, predictions, set_aside_rows)),
-        lambda: output.json("class_report", metrics.class_report(outcomes)),
-        lambda: output.json("distribution", metrics.prediction_counts(outcomes)),
+        lambda: output.json("summary", _summary(model, outcomes, set_aside_rows)),
+        lambda: output.json("class_report", metrics.class_report(learnt_outcomes)),
+        lambda: output.json("distribution", metrics.prediction_counts(outcomes.dropna())),
         lambda: output.json("sentences", model.label_texts(spark, sentences)),
     ]
     return SentimentReport(model, predictions, set_aside, *run_concurrently(spark, writes))
 
 
-def _summary(model: TextClassifier, predictions: DataFrame, set_aside_rows: int) -> DataFrame:
+def _summary(model: TextClassifier, outcomes: DataFrame, set_aside_rows: int) -> DataFrame:
     """A row for every label, even one that has no training or no held-out review."""
-    sizes = model.training_rows.items()
-    trained = inline_table(predictions.sparkSession, sizes, "label string, train_rows bigint")
-    held_out = predictions.groupBy("label").agg(F.count("*").alias("support"))
-    outcomes = metrics.confusion(predictions)
+    trained = inline_table(outcomes.sparkSession, model.training_rows.items(), "label string, train_rows bigint")
+    both = trained.unionByName(metrics.class_scores(outcomes).dropna(subset="label"), allowMissingColumns=True)
     return (
-        trained.join(held_out, "label", "full")
-        .join(metrics.class_scores(outcomes).drop("support"), "label", "left")
-        .withColumn("accuracy", metrics.accuracy(outcomes).scalar())
+        both.coalesce(1)
+        .groupBy("label")
+        .agg(*(total(name).alias(name) for name in both.columns[1:]))
+        .withColumn("accuracy", F.coalesce(metrics.accuracy(outcomes).scalar(), F.lit(0.0)))
         .withColumn("set_aside_rows", F.lit(set_aside_rows).cast("bigint"))
-        .fillna(0)
     )

@@ -2,23 +2,23 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.evaluation import computed_once
 from footfall.operators.logistic import Coefficients, fit_coefficients, sigmoid, weight_table
 from footfall.operators.tfidf import MAX_TERMS, Vocabulary, scale_vectors
-from footfall.runtime.parallel import run_concurrently, spread
-from footfall.runtime.workspace import cached
+from footfall.runtime.parallel import BROADCAST_BYTES, run_concurrently, spread
+from footfall.runtime.workspace import cached, scratch_table
 from footfall.sources.corpus import inline_texts
 
-# Each label costs a fit and a weight for every term. More than this suggests the wrong column.
-MAX_CLASSES = 256
-
 
 @dataclass(frozen=True)
 class TextClassifier:
@@ -40,36 +40,53 @@ class TextClassifier:
         stop_words: DataFrame,
         classes: Sequence[str] | None = None,
         *,
-        max_terms: int = MAX_TERMS,
         inverse_strength: float = 1.0,
-        max_iterations: int = 200,
+        **options,
     ) -> "TextClassifier":
-        """Learn from the rows that have a ``text`` and a ``label``.
+        """:meth:`fit_each` for one strength of the penalty."""
+        return cls.fit_each(corpus, stop_words, classes, [inverse_strength], **options)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        corpus: DataFrame,
+        stop_words: DataFrame,
+        classes: Sequence[str] | None,
+        inverse_strengths: Sequence[float],
+        *,
+        max_terms: int = MAX_TERMS,
+        max_iterations: int = 200,
+        always_predict: bool = False,
+    ) -> list["TextClassifier"]:
+        """One model per strength, from the rows that have a ``text`` and a ``label``. All share their features.
 
         Args:
-            classes: The labels to learn; rows with others are ignored. If one of them has no row,
-                nothing is learned. By default, all labels that occur, in code-point order.
+            classes: The labels to learn; rows with others are ignored. By default, all labels that
+                occur, in code-point order. If one of them has no row, nothing is learned.
+            always_predict: Make do with the classes that have rows, even if that is one or none.
         """
         training = corpus.where(is_labelled(classes)).select("text", "label")
         vocabulary = Vocabulary.fit(training, stop_words, max_terms)
         rows, width = vocabulary.documents, len(vocabulary.terms)
         with cached(vocabulary.transform(spread(training)).select("label", "features")) as vectors:
-            sizes = dict(vectors.groupBy("label").count().take(MAX_CLASSES + 1))
-            if len(sizes) > MAX_CLASSES:
-                raise ValueError(f"the corpus has more than {MAX_CLASSES} different labels")
+            sizes = dict(vectors.groupBy("label").count().collect())
             classes = sorted(sizes) if classes is None else list(classes)
-            if len(sizes) < len(classes):
-                return cls(vocabulary, [], [], sizes)
+            if len(sizes) < len(classes) and not (always_predict and len(classes) == 2):
+                classes = [label for label in classes if always_predict and label in sizes]
 
-            def against_the_rest(label: str) -> Coefficients:
+            def against_the_rest(label: str, inverse_strength: float) -> Coefficients:
+                own = sizes.get(label, 0)
+                if own in (0, rows):
+                    return Coefficients.without_contrast(width, own < rows, own > 0)
                 if not width:
-                    return Coefficients([], math.log(sizes[label] / (rows - sizes[label])))
+                    return Coefficients([], math.log(own / (rows - own)))
                 examples = vectors.withColumn("label", (F.col("label") == label).cast("double"))
                 return fit_coefficients(examples, rows, width, inverse_strength, max_iterations)
 
             targets = classes if len(classes) > 2 else classes[1:]
-            fits = [partial(against_the_rest, label) for label in targets]
-            return cls(vocabulary, classes, run_concurrently(corpus.sparkSession, fits), sizes)
+            fits = [partial(against_the_rest, label, strength) for strength in inverse_strengths for label in targets]
+            fitted = iter(run_concurrently(corpus.sparkSession, fits))
+        return [cls(vocabulary, classes, [next(fitted) for _ in targets], sizes) for _ in inverse_strengths]
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``, both null for a null text, to a table or a stream.
@@ -79,14 +96,12 @@ class TextClassifier:
         if not self.regressions:
             scored, probability = documents, F.lit(1.0 if self.classes else None).cast("double")
             prediction = F.lit(self.classes[0] if self.classes else None).cast("string")
+        elif len(self.classes) == 2:
+            scored, probability = self._with_margin(documents), sigmoid(F.col("_margin"))
+            prediction = F.get(F.lit(list(self.classes)), (probability > 0.5).cast("int"))
         else:
-            scored, margins = self._with_margins(documents), F.col("_margins")
-            probability = sigmoid(F.array_max(margins))
-            if len(self.classes) == 2:
-                position = (probability > 0.5).cast("int")
-            else:
-                position = F.array_position(margins, F.array_max(margins)).cast("int") - 1
-            prediction = F.get(F.lit(list(self.classes)), position)
+            scored, probability = self._with_best_class(documents), sigmoid(F.col("_best.margin"))
+            prediction = F.col("_best.label")
         has_text = F.col("text").isNotNull()
         return scored.select(
             *documents.columns,
@@ -114,14 +129,45 @@ class TextClassifier:
         regressions = [Coefficients(**fitted) for fitted in saved["regressions"]]
         return cls(Vocabulary(**saved["vocabulary"]), saved["classes"], regressions, saved["training_rows"])
 
-    def _with_margins(self, documents: DataFrame) -> DataFrame:
-        """Add ``_margins``: each regression's intercept plus its weighted features."""
-        rows, margins = self.vocabulary.transform(documents), []
-        for index, regression in enumerate(self.regressions):
-            rows = scale_vectors(rows, "features", regression.weights, f"_products_{index}")
-            products = F.unwrap_udt(f"_products_{index}")["values"]
-            margins.append(F.aggregate(products, F.lit(regression.intercept), lambda a, b: a + b))
-        return rows.select(*documents.columns, computed_once(F.array(*margins)).alias("_margins"))
+    def _with_margin(self, documents: DataFrame) -> DataFrame:
+        """Add ``_margin``: the one regression's intercept plus its weighted features."""
+        [regression] = self.regressions
+        rows = scale_vectors(self.vocabulary.transform(documents), "features", regression.weights, "_products")
+        margin = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(regression.intercept), lambda a, b: a + b)
+        return rows.select(*documents.columns, computed_once(margin).alias("_margin"))
+
+    def _with_best_class(self, documents: DataFrame) -> DataFrame:
+        """Add ``_best``, by one product with the table of weights per term and class.
+
+        If that table is too large to broadcast, its classes are taken in blocks, a pass for each.
+        """
+        per_block = max(BROADCAST_BYTES // (8 * len(self.vocabulary.terms) + 8), 1)
+        rows = self.vocabulary.sparse_rows(documents).withColumn("_best", F.lit(None))
+        for first in range(0, len(self.classes), per_block):
+            block = slice(first, first + per_block)
+            best = _best_of(documents.sparkSession, self.classes[block], self.regressions[block])
+            rows = (scratch_table(rows) if first else rows).withColumn("_rival", best("term_indexes", "weights"))
+            keeps_lead = F.col("_best.margin") >= F.col("_rival.margin") if first else F.lit(False)
+            rows = rows.withColumn("_best", F.when(keeps_lead, F.col("_best")).otherwise(F.col("_rival")))
+        return rows
+
+
+def _best_of(spark: SparkSession, classes: Sequence[str], regressions: Sequence[Coefficients]) -> Callable:
+    """A function from sparse vectors to the highest ``margin`` and the first ``label`` that has it."""
+    by_term = np.ascontiguousarray(np.array([regression.weights for regression in regressions]).T)
+    model = spark.sparkContext.broadcast((by_term, np.array([regression.intercept for regression in regressions])))
+
+    @F.arrow_udf("struct<margin: double, label: string>")
+    def best(indexes: pa.Array, values: pa.Array) -> pa.Array:
+        weights, intercepts = model.value
+        terms, features, winners = indexes.flatten().to_numpy(), values.flatten().to_numpy(), []
+        for start, end in pairwise([0, *np.cumsum(indexes.value_lengths())]):
+            margins = features[start:end] @ weights[terms[start:end]] + intercepts
+            winners.append({"margin": margins.max(), "label": classes[margins.argmax()]})
+        return pa.array(winners, pa.struct({"margin": pa.float64(), "label": pa.string()}))
+
+    # Marked as non-deterministic, the call is not copied into the filters that follow it.
+    return best.asNondeterministic()
 
 
 def is_labelled(classes: Sequence[str] | None = None) -> Column:

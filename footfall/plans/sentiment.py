@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.domain import SENTIMENTS
-from footfall.jobs.sentiment_report import run_sentiment_report
+from footfall.jobs.sentiment_report import SentimentReport, run_sentiment_report
+from footfall.jobs.sentiment_tuning import run_sentiment_tuning
 from footfall.operators import metrics
 from footfall.operators.splits import TEST, TRAIN, stratified_split, subset
 from footfall.operators.text_classifier import TextClassifier, is_labelled
@@ -19,11 +20,11 @@ from footfall.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Made-up sentences to label, as a quick look at whether a model makes sense.
+# Example sentences to label, as a quick look at whether a model makes sense.
 SPOT_CHECKS = (
-    "A wonderful, gripping film with a great cast.",
-    "Boring from the first scene, and the script is terrible.",
-    "Okay in places and weak in others.",
+    "This movie was fantastic! Great acting and wonderful story.",
+    "I hated this movie. The plot was boring and the acting was terrible.",
+    "It was okay, not the best but not the worst either.",
 )
 
 _REVIEW_NAMES = {"doc_id": "review_id", "label": "sentiment"}
@@ -110,7 +111,7 @@ REVIEW_TFIDF_SQL = f"SELECT * EXCLUDE (term_index) FROM ({_weights_sql('film_rev
 
 def new_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new review as a sparse TF-IDF vector over the training corpus's vocabulary."""
-    vectors = _vocabulary(spark, data_dir).sparse_rows(_new_reviews(spark, data_dir).distinct())
+    vectors = _vocabulary(spark, data_dir).sparse_rows(_new_reviews(spark, data_dir).dropDuplicates(["doc_id"]))
     return vectors.drop("text").withColumnsRenamed(_REVIEW_NAMES)
 
 
@@ -145,12 +146,21 @@ def sentiment_score_reviews(
     return scored.dropDuplicates(["doc_id"]).withColumnsRenamed(_REVIEW_NAMES)
 
 
+def sentiment_sentence_predictions(
+    spark: SparkSession, data_dir: str, sentences: Sequence[str] = SPOT_CHECKS
+) -> DataFrame:
+    """The caller's sentences, numbered from 1, as labelled by the model of all labelled reviews."""
+    labelled = sentiment_model(spark, data_dir).label_texts(spark, sentences)
+    number = (F.col("doc_id") + 1).cast("int").alias("sentence_no")
+    return labelled.select(number, F.col("text").alias("sentence"), "probability", "prediction")
+
+
 def sentiment_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positive or negative review's subset and prediction, to study the model's mistakes."""
     split = stratified_split(_corpus(spark, data_dir).where(is_labelled(SENTIMENTS)), "doc_id", "label")
     stop_words = read_table(spark, data_dir, "stop_words")
-    scored = TextClassifier.fit(subset(split, TRAIN), stop_words, SENTIMENTS).predict(spread(split))
-    return scored.drop("text", "class_test_rows").withColumnsRenamed(_REVIEW_NAMES)
+    model = TextClassifier.fit(subset(split, TRAIN), stop_words, SENTIMENTS, always_predict=True)
+    return model.predict(spread(split)).drop("text", "class_test_rows").withColumnsRenamed(_REVIEW_NAMES)
 
 
 def sentiment_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +177,27 @@ def sentiment_multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFr
     return outcomes.withColumn("support", F.sum("reviews").over(Window.partitionBy("label")))
 
 
-def review_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole sentiment job, and return each label's held-out results."""
-    report = run_sentiment_report(
+def _report(spark: SparkSession, data_dir: str) -> SentimentReport:
+    return run_sentiment_report(
         spark,
         table_path(data_dir, "film_reviews"),
         scratch_folder(spark, "sentiment-report"),
         stop_words=read_table(spark, data_dir, "stop_words"),
         sentences=SPOT_CHECKS,
     )
-    return report.summary.drop("set_aside_rows")
+
+
+def review_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole sentiment job, and return each label's held-out results."""
+    return _report(spark, data_dir).summary.drop("set_aside_rows")
+
+
+def sentiment_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 per sentiment, with their macro and weighted means."""
+    return _report(spark, data_dir).class_report
+
+
+def sentiment_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole tuning job, and return each penalty's cross-validated loss and accuracy."""
+    stop_words, output_dir = read_table(spark, data_dir, "stop_words"), scratch_folder(spark, "sentiment-tuning")
+    return run_sentiment_tuning(_corpus(spark, data_dir), stop_words, output_dir).candidates

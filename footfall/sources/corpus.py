@@ -28,22 +28,26 @@ def load_corpus(
     text: str = "review",
     label: str = "sentiment",
     key_type: str = "bigint",
+    label_type: str = "string",
 ) -> DataFrame:
     """Read a corpus from Parquet, ORC, JSON Lines or CSV files, under the standard names.
 
-    Text and label are declared as strings, and every row is kept. A missing text or label column
-    stops the job; without the key column the corpus simply has no ``doc_id``.
+    The files are read under the declared types, the label then becomes a string, and every row is
+    kept. A missing text or label column stops the job; without the key column the corpus simply
+    has no ``doc_id``.
     """
-    types = {key: DataType.fromDDL(key_type), text: StringType(), label: StringType()}
+    types = {key: DataType.fromDDL(key_type), text: StringType(), label: DataType.fromDDL(label_type)}
     if file_format == "json":
-        fields = [StructField(name, types[name]) for name in types if _json_has_field(spark, path, name)]
-        stored = read_files(spark, path, "json", StructType(fields))
+        present = [name for name in types if _json_has_field(spark, path, name)]
     else:
         # These formats name their columns themselves, so no record has to be read for that.
-        stored = read_files(spark, path, file_format)
-    require_columns(stored.columns, [text, label], path)
-    declared = (stored[name].cast(types[name]) for name in types if name in stored.columns)
-    return as_corpus(stored.select(*declared), key, text, label)
+        present = read_files(spark, path, file_format).columns
+    require_columns(present, [text, label], path)
+    # CSV fields go by position, so those that are not wanted are declared too.
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in present])
+    stored = read_files(spark, path, file_format, schema)
+    corpus = as_corpus(stored.select(*(stored[name] for name in types if name in present)), key, text, label)
+    return corpus.withColumn("label", F.col("label").cast("string"))
 
 
 def _json_has_field(spark: SparkSession, path: str, name: str) -> bool:

@@ -124,7 +124,9 @@ def test_a_generated_clickstream_can_be_reported_on(command_line, tmp_path):
     ("command", "inputs", "options", "shown"),
     [
         ("customer-dashboard", ["shoppers", "region_filters"], ["--bins", 5], "spend_text"),
-        ("purchase-models", ["prospects"], ["--test-share", 0.8], "random_forest"),
+        ("purchase-models", ["prospects"], ["--test-share", 0.8, "--trees", 5], "random_forest"),
+        ("targeting", ["prospects"], [], "lift"),
+        ("sentiment-tuning", ["film_reviews"], ["--folds", 2, "--inverse-strengths", 3], "true"),
         ("sentiment-report", ["film_reviews"], ["--classes", "mixed", "positive"], "mixed"),
         ("ingest", ["event_lines"], [], "bad_price"),
     ],

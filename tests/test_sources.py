@@ -100,12 +100,19 @@ def test_a_corpus_may_have_text_keys_and_numeric_labels(spark, tmp_path, file_fo
     source = inline_table(spark, [("r-1", "fine", 5)], "id string, body string, text int")
     source.write.save(str(tmp_path / "corpus"), file_format)
     location = spark, str(tmp_path / "corpus"), file_format
-    corpus = load_corpus(*location, key="id", text="body", label="text", key_type="string")
+    corpus = load_corpus(*location, key="id", text="body", label="text", key_type="string", label_type="int")
     assert corpus.first().asDict() == {"doc_id": "r-1", "text": "fine", "label": "5"}
     with pytest.raises(MissingColumnsError, match="review, sentiment"):
         load_corpus(*location)
 
 
+def test_parquet_is_read_under_the_declared_types(spark, tmp_path):
+    source = inline_table(spark, [("7", "fine", "positive")], "review_id string, review string, sentiment string")
+    source.write.parquet(str(tmp_path / "corpus"))
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        load_corpus(spark, str(tmp_path / "corpus")).collect()
+
+
 def test_renaming_ignores_absent_columns(spark):
     assert as_corpus(table(spark, "new_reviews", [])).columns == ["doc_id", "posted_at", "text"]
 

@@ -15,6 +15,7 @@ QUERIES_AND_SQL = {
     traffic.daily_conversion: traffic.DAILY_CONVERSION_SQL,
     traffic.daily_peaks: traffic.DAILY_PEAKS_SQL,
     traffic.region_clickstream_summary: traffic.REGION_CLICKSTREAM_SUMMARY_SQL,
+    traffic.cohort_retention: traffic.COHORT_RETENTION_SQL,
     sessions.event_gaps: sessions.EVENT_GAPS_SQL,
     sessions.sessionize_events: sessions.SESSIONIZE_EVENTS_SQL,
     sessions.session_table: sessions.SESSION_TABLE_SQL,
@@ -25,6 +26,7 @@ QUERIES_AND_SQL = {
     sessions.entry_page_conversion: sessions.ENTRY_PAGE_CONVERSION_SQL,
     sessions.session_funnel: sessions.SESSION_FUNNEL_SQL,
     sessions.page_transitions: sessions.PAGE_TRANSITIONS_SQL,
+    sessions.page_revenue_attribution: sessions.PAGE_REVENUE_SQL,
     ingest.event_csv_ingest: ingest.PARSED_LINES_SQL,
     ingest.beacon_decode: ingest.DECODED_BEACONS_SQL,
     ingest.event_feeds_union: ingest.COMBINED_FEEDS_SQL,
@@ -33,6 +35,7 @@ QUERIES_AND_SQL = {
     ingest.purchase_json_export: ingest.PURCHASES_SQL,
     dashboard.customer_dashboard: dashboard.DASHBOARD_PANELS_SQL,
     dashboard.customer_kpi_cards: dashboard.KPI_CARDS_SQL,
+    dashboard.selection_income_histogram: dashboard.SELECTION_HISTOGRAMS_SQL,
     dashboard.selection_spend_points: dashboard.SELECTION_SPEND_POINTS_SQL,
     dashboard.region_options: dashboard.REGION_OPTIONS_SQL,
     dashboard.income_histogram: dashboard.INCOME_HISTOGRAM_SQL,
@@ -42,6 +45,7 @@ QUERIES_AND_SQL = {
     purchase.prospect_preview: purchase.PROSPECT_PREVIEW_SQL,
     purchase.purchase_feature_matrix: purchase.FEATURE_MATRIX_SQL,
     purchase.prospect_standard_scale: purchase.STANDARDISED_PROSPECTS_SQL,
+    purchase.prospect_feature_drift: purchase.FEATURE_DRIFT_SQL,
     purchase.purchase_rule_score: purchase.RULE_SCORE_SQL,
     purchase.rule_accuracy_auc: purchase.RULE_ACCURACY_AUC_SQL,
     purchase.rule_class_report: purchase.RULE_CLASS_REPORT_SQL,
@@ -79,6 +83,8 @@ def test_query_agrees_with_its_sql(spark, request, query, tables):
         traffic.page_reach_exact,
         dashboard.spend_by_age_profile,
         purchase.rule_accuracy_auc,
+        purchase.prospect_feature_drift,
+        sessions.page_revenue_attribution,
     ],
     ids=lambda query: query.__name__,
 )
