@@ -101,7 +101,8 @@ def rows_read_from_files(spark, action) -> int:
 
     def recent_executions() -> set[int]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return {run.executionId() for run in as_java(history.executionsList(max(history.executionsCount() - 50, 0), 50))}
+        last_fifty = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        return {run.executionId() for run in as_java(last_fifty)}
 
     earlier = max(recent_executions(), default=-1)
     action()

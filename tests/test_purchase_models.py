@@ -158,7 +158,9 @@ def test_both_models_share_one_split(spark, request, tables):
     assert logistic.tp + logistic.fn == forest.tp + forest.fn
 
 
-@pytest.mark.parametrize(("people", "counts", "report_rows"), [(20, (14, 6, 6, 0, 0, 0), 6), (1, (0, 1, 0, 0, 1, 0), 0)])
+@pytest.mark.parametrize(
+    ("people", "counts", "report_rows"), [(20, (14, 6, 6, 0, 0, 0), 6), (1, (0, 1, 0, 0, 1, 0), 0)]
+)
 def test_outcomes_add_up_when_training_lacks_a_class(spark, tmp_path, people, counts, report_rows):
     path = write_parquet(tmp_path / "buyers.parquet", TOY, [(n, n / 10, 1, 0) for n in range(people)])
     comparison = run_model_comparison(spark, path, str(tmp_path / "out"), key="id", label="y", trees=3)

@@ -31,7 +31,7 @@ def data_dir(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("worked"),
         web_events=EVENTS,
         app_beacons=BEACONS,
-        shoppers=[(customer, 30, 5e4, 1, 0, region, 0.0) for customer, region in [(1, "North"), (2, None), (3, "West")]],
+        shoppers=[(key, 30, 5e4, 1, 0, region, 0.0) for key, region in [(1, "North"), (2, None), (3, "West")]],
         prospects=[(key, age, 1.0, key, 1.0, 0, 1) for key, age in enumerate([20, 30, 40, 50])],
         new_prospects=[(1, 40, 1.0, 9, None, 0), (1, 40, 1.0, 9, None, 0), (2, 60, 1.0, None, NAN, 1)],
     )
