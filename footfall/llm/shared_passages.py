@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import merged_spans, run_offsets, scrambled
+from footfall.llm.frames import stored
 from footfall.llm.tasks import Columns, in_slices, map_partitions, map_regrouped
 from footfall.llm.words import Words, run_hashes
 from footfall.runtime.session import shuffle_partitions
@@ -22,22 +23,26 @@ from footfall.runtime.session import shuffle_partitions
 # The anchors of this much text, about a million, are compared in memory at once.
 TEXT_BYTES_PER_GROUP = 24 * 2**20
 
+# An anchor that is met more often than this counts as shared, even under a single id.
+_MOST_REPEATS = 64
 _ANCHORS = "anchor int, doc_id bigint, start int, windows smallint, is_shared boolean"
 _PASSAGES = "doc_id bigint, text_hash bigint, start int, n_words int, text string"
 _LOW_HALF = 2**32 - 1
 
 
 def shared_passages(texts: DataFrame, window: int, text_bytes: int) -> DataFrame:
-    """Stretches of text that include every window which occurs under two different ids.
+    """Distinct stretches of text that include every window which occurs under two different ids.
 
     ``texts`` has a non-null ``doc_id``, ``text_hash`` and ``text``, of ``text_bytes`` in all. So does
     a passage, whose ``n_words`` words from word ``start`` on are joined by single spaces.
     """
     groups = max(math.ceil(text_bytes / TEXT_BYTES_PER_GROUP), shuffle_partitions(texts.sparkSession))
     emit, keep = partial(_anchors, window, groups), partial(_shared_spans, window)
-    spans = map_regrouped(texts.select("doc_id", "text"), emit, _ANCHORS, keep, "doc_id bigint, span bigint")
-    marked = texts.join(spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans")), "doc_id")
-    return map_partitions(marked, _cut_out, _PASSAGES)
+    # Where a record is sent depends on its neighbours, so a task that is run again must see the same order.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    spans = map_regrouped(ordered, emit, _ANCHORS, keep, "doc_id bigint, span bigint")
+    marked = texts.join(stored(spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))), "doc_id")
+    return map_partitions(marked, _cut_out, _PASSAGES).distinct()
 
 
 def _anchors(window: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:
@@ -57,7 +62,7 @@ def _anchors(window: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Ite
         # Of an anchor that is seen to be shared right here, one record tells the other tasks. The
         # rest need to meet nothing and are scattered, so that a very common passage loads no group.
         is_shared, is_first = _in_several_documents(anchors, doc_ids, np.zeros(len(anchors), bool))
-        scatter = np.where(is_shared & ~is_first, doc_ids + firsts - words.first_words[rows], 0)
+        scatter = np.where(is_shared & ~is_first, doc_ids + firsts, 0)
         yield (
             scrambled(anchors + scatter.view(np.uint64)) % np.uint64(groups),
             {
@@ -88,7 +93,7 @@ def _in_several_documents(
     run_of = np.empty(len(order), np.int64)
     run_of[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
     first = order[runs[:-1]][run_of]
-    is_shared = np.zeros(len(runs), bool)
+    is_shared = np.diff(runs) > _MOST_REPEATS
     is_shared[run_of[known | (doc_ids != doc_ids[first])]] = True
     return is_shared[run_of], first == np.arange(len(order))
 

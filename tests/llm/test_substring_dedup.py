@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import substring_dedup, suffix_trees
+from footfall.llm import shared_passages, substring_dedup, suffix_trees
 from footfall.llm.substring_dedup import remove_repeated_substrings
 from footfall.llm.words import Words
 from footfall.sources.tables import inline_table
@@ -87,6 +87,17 @@ def test_a_passage_and_a_word_in_most_documents_crowd_no_group(spark):
     assert np.bincount(groups).max() < 5 * 140
 
 
+def test_the_anchors_of_one_endless_word_crowd_no_group():
+    batch = pa.record_batch({"doc_id": [1], "text": ["la " * 50_000]})
+    [(groups, _)] = shared_passages._anchors(13, 100, [batch])
+    assert np.bincount(groups.astype(int)).max() < 1_000
+
+
+def test_repeated_rows_enter_the_tree_once(spark):
+    texts = inline_table(spark, [(1, 0, prose(1, 20))] * 500, "doc_id bigint, text_hash bigint, text string")
+    assert shared_passages.shared_passages(texts.coalesce(1), 13, 10**5).count() == 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.integers(0, 2)] * 3), min_size=1, max_size=30))
 def test_deep_nodes_hold_exactly_the_equal_suffixes(suffixes):
