@@ -146,14 +146,17 @@ class _Pool:
         self._weights = 1 / np.array(limits, float) ** 2
 
     def take(self, room: Limits, may_cut: bool) -> Piece | None:
-        """The fitting piece with the greatest dot product; failing that, the head of the greatest."""
+        """The fitting piece with the greatest dot product; failing that, the head of the greatest.
+
+        If pieces may be cut, the greatest also gets the last segment, so that no room is left over.
+        """
         scores = self._demands @ (self._weights * room)
         fits = (self._demands[:, 0] <= room.tokens) & (self._demands[:, 2] <= room.loss_tokens)
         best = (scores * fits).argmax()
-        if not fits[best]:
-            if not may_cut:
-                return None
+        if may_cut and (room.segments == 1 or not fits[best]):
             best = scores.argmax()
+        elif not fits[best]:
+            return None
         head, rest = self.pieces[best].cut_to_fit(room)
         if successor := rest or next(self._stream, None):
             self.pieces[best], self._demands[best] = successor, successor.demand
