@@ -35,6 +35,8 @@ _COMMON_TAGS = tuple("blockquote body div figure h1 h2 h3 h4 html li ol p pre se
 # kinds of word have a bit as well, so that what is learnt about one word carries over to its like.
 _KINDS = dict.fromkeys(FURNITURE_WORDS, "(furniture)") | dict.fromkeys(CONTENT_WORDS, "(content)")
 _OWN_BITS = {word: bit for bit, word in enumerate(dict.fromkeys((*_KINDS, *_KINDS.values(), *_COMMON_TAGS)))}
+# Python refuses to convert a number of thousands of digits, and no character has one.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -59,7 +61,7 @@ class Block(NamedTuple):
 def parse_blocks(html: str | None) -> list[Block]:
     """The blocks that have visible text, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html or "")
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     parser.close()
     return parser.blocks
 

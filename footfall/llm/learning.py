@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.frames import stored
 
+Arrays = Mapping[str, np.ndarray]
+
 
 def fetch_within_bytes(candidates: DataFrame, text: str, max_bytes: int, per: Sequence[str] = ()) -> pa.Table:
     """The candidates with the lowest ``draw`` whose texts add up to at most ``max_bytes`` in each group.
@@ -30,12 +32,12 @@ class Adam:
 
     MEAN_DECAY, SQUARE_DECAY = 0.9, 0.99
 
-    def __init__(self, weights: Mapping[str, np.ndarray]) -> None:
+    def __init__(self, weights: Arrays) -> None:
         self._weights, self._steps = weights, 0
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, gradients: Mapping[str, np.ndarray], rate: float, l1: Mapping[str, np.ndarray] | None = None) -> None:
+    def step(self, gradients: Arrays, rate: float, l1: Arrays | None = None) -> None:
         """``l1`` gives some arrays a penalty. It is applied by shrinking, which makes weights exactly zero."""
         self._steps += 1
         for name, gradient in gradients.items():

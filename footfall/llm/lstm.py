@@ -73,8 +73,8 @@ def gradients(weights: Weights, taken: list[Step], by_logit: np.ndarray) -> tupl
         admit, retain, emit = np.split(step.gates, 3, axis=2)
         by_state = later_state[:, :running] + own * weights["output"].mT
         by_cell = later_cell[:, :running] + by_state * emit * (1 - step.squashed_cell**2)
-        by_gate = np.concatenate([by_cell * step.candidate, by_cell * step.cell_before, by_state * step.squashed_cell], 2)
-        by_sum = np.concatenate([by_cell * admit * (1 - step.candidate**2), by_gate * step.gates * (1 - step.gates)], 2)
+        by_gate = np.dstack([by_cell * step.candidate, by_cell * step.cell_before, by_state * step.squashed_cell])
+        by_sum = np.dstack([by_cell * admit * (1 - step.candidate**2), by_gate * step.gates * (1 - step.gates)])
         by_read = by_sum @ weights["gates"].mT
         by_weight["output"] += step.state.mT @ own
         by_weight["gates"] += step.read.mT @ by_sum

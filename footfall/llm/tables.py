@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.runtime.filesystem import size_in_bytes
 from footfall.sources.tables import read_declared, table_path
 
 SCHEMAS = {
@@ -11,7 +12,18 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_TASK_BYTES = 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return read_declared(spark, table_path(data_dir, name), SCHEMAS[name])
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+
+    One task would read all of a single small file, so such a table is dealt out to the cores.
+    """
+    path = table_path(data_dir, name)
+    table = read_declared(spark, path, SCHEMAS[name])
+    size = size_in_bytes(spark, path) if len(table.inputFiles()) == 1 else 0
+    if 2 * _LEAST_TASK_BYTES <= size < _ROW_GROUP_BYTES:
+        return table.repartition(min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism), table[0])
+    return table

@@ -25,7 +25,8 @@ def model(spark):
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
-    found = queries.document_languages(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "documents"), "doc_id")
+    truth = read_corpus_table(spark, medium_dir, "documents")
+    found = queries.document_languages(spark, medium_dir).join(truth, "doc_id")
     held_out = found.where("held_out").select("lang", "lang_pred", "score").toArrow().to_pandas()
     assert len(held_out) > 250 and held_out.score.between(0, 1).all()
     assert (held_out.lang == held_out.lang_pred).mean() > 0.98

@@ -33,13 +33,15 @@ def test_the_filters_lose_no_match(spark, containment):
 
 
 def test_phrases_and_notices_are_labelled(spark):
+    reworded = "Permission is granted, free of charge, to any person obtaining a copy"
+    two_in_one_line = "All rights reserved. SPDX-License-Identifier: BSD"
     cases = {
         "See the MIT\nlicense; or: CC-BY cc by": (9, 3, 2, 7, ["cc-by", "mit"], ["cc-by", "mit"], 0.0),
         "x\nLicensed under CC BY-NC 4.0.": (8, 1, 3, 3, ["cc-by"], ["cc-by", "cc-by-nc"], 1.0),
         "Licensed under the GNU Lesser General Public License": (8, 0, None, None, [], ["lgpl"], 1.0),
         "Licensed under the GNU General Public License": (7, 1, 3, 3, ["gpl"], ["gpl"], 1.0),
-        "Permission is granted, free of charge, to any person obtaining a copy": (12, 0, None, None, [], ["mit"], 12 / 13),
-        "All rights reserved. SPDX-License-Identifier: BSD": (7, 0, None, None, [], ["all-rights-reserved", "bsd"], 1.0),
+        reworded: (12, 0, None, None, [], ["mit"], 12 / 13),
+        two_in_one_line: (7, 0, None, None, [], ["all-rights-reserved", "bsd"], 1.0),
         "They submit license plates; acc by": (6, 0, None, None, [], [], 0.0),
     }
     found = scan_licenses(documents(spark, [row(None, text) for text in cases] * 2))

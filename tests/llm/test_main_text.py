@@ -45,9 +45,9 @@ def labeller(spark, small_dir):
     [
         ("<p>un<b>broken</b>,\n\t a<br>b&nbsp;&amp;&#233;&lt;i&gt;<p>next", ["unbroken, a b &é<i>", "next"]),
         ('<title>t</title><script>x="</p><p>";</script><style>p{}</style><!-- <p>no -->yes', ["yes"]),
-        ('<DIV title="a>b">1 < 2<ul><li>x<li>y</ul>after</div></div></span>end &amp', ["1 < 2", "x", "y", "after", "end &"]),
+        ('<DIV title="a>b">1 < 2<ul><li>x<li>y</ul>z</div></div></span>end &amp', ["1 < 2", "x", "y", "z", "end &"]),
         ("<p>kept <![odd[ x ]]>too<button>Go</button><p>last<a href='cut", ["kept too", "last"]),
-        ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<div>" * 20_000 + "deep &#" + "9" * 9_000, ["deep \N{REPLACEMENT CHARACTER}"]),
     ],
     ids=["inline", "invisible", "unbalanced", "broken", "deep"],
 )

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from footfall.llm import queries
+from footfall.llm.__main__ import main
 from footfall.llm.frames import stored
 from footfall.llm.tables import SCHEMAS
 from tests.llm.support import documents, odd_rows, prose, row, run_corpus_sql
@@ -38,8 +39,11 @@ def test_fingerprints_are_written_as_sixteen_hex_digits(spark, tmp_path):
     assert_same_rows(found, [(key, f"{fingerprint(text) % 2**64:016x}", key, 1) for key, text, *_ in rows])
 
 
-def test_deleted_lines_are_counted(spark, tmp_path):
-    found = queries.repeated_line_runs(spark, corpus_folder(tmp_path, [row(1, "a\nb\nc"), row(2, "x\na\nb\nc")]))
+def test_the_command_line_stores_a_query_that_counts_deleted_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.llm.__main__.build_session", lambda _: spark)
+    data_dir = corpus_folder(tmp_path, [row(1, "a\nb\nc"), row(2, "x\na\nb\nc")])
+    main(["repeated_line_runs", data_dir, str(tmp_path / "out")])
+    found = spark.read.parquet(str(tmp_path / "out" / "repeated_line_runs"))
     assert_same_rows(found, [(1, 3, 0, "a\nb\nc"), (2, 4, 3, "x")])
 
 
