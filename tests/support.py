@@ -51,9 +51,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
