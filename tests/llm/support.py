@@ -3,8 +3,6 @@
 import random
 from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +50,3 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))
-
-
-def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return pa.table(database.sql(sql))

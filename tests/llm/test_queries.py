@@ -7,9 +7,9 @@ from footfall.llm import queries
 from footfall.llm.__main__ import main
 from footfall.llm.frames import stored
 from footfall.llm.tables import SCHEMAS
-from tests.llm.support import documents, odd_rows, prose, row, run_corpus_sql
+from tests.llm.support import documents, odd_rows, prose, row
 from tests.llm.test_simhash import fingerprint
-from tests.support import assert_same_rows, rows_of, write_parquet
+from tests.support import assert_same_rows, rows_of, run_sql, write_parquet
 
 
 @pytest.mark.parametrize(
@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, rows_of, write_parquet
     ids=["benchmark", "substrings", "quality", "licenses"],
 )
 def test_query_agrees_with_its_sql(spark, medium_dir, query, sql):
-    expected = run_corpus_sql(sql, medium_dir)
+    expected = run_sql(sql, medium_dir)
     assert_same_rows(query(spark, medium_dir).select(*expected.column_names), expected)
 
 
