@@ -81,7 +81,8 @@ def run_model_comparison(
             *measured.columns[1:],
         )
 
-    outcomes = metrics.confusion(predictions, ["model"]).where(F.lit(logistic.scaler.rows > 0))
+    # At most eight rows, which need no further shuffle.
+    outcomes = metrics.confusion(predictions, ["model"]).where(F.lit(logistic.scaler.rows > 0)).coalesce(1)
     report = metrics.class_report(outcomes, ["model"])
     writes = [
         lambda: output.json("summary", summary()),

@@ -30,6 +30,8 @@ MIN_PIECE_ROWS = 10_000
 PIECES_PER_PARTITION = 8
 MAX_PIECES = 2**16
 SAMPLES_PER_PIECE = 16
+# One task adds up this many rows sooner than the jobs that would divide them can start.
+MAX_UNCUT_TOTAL_ROWS = 200_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,25 +55,28 @@ class Pieces:
         return F.get(self.cuts, F.col(PIECE))
 
 
-def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> Pieces:
-    """Cut a table into balanced pieces. Planning reads it once, for a sample that also tells its size."""
-    place, fraction = F.struct(*order), SAMPLES_PER_PIECE / MIN_PIECE_ROWS
-    sample, sampled = materialize_with_total(rows.select(place.alias("place")).sample(fraction, seed=0), F.lit(1))
+def cut_into_pieces(rows: DataFrame, order: Sequence[str], size: int | None = None) -> Pieces:
+    """Cut a table into balanced pieces. Planning reads it once, whether or not its ``size`` is known."""
+    place = F.struct(*order)
+    places, listed = rows.select(place.alias("place")), size
+    if size is None:
+        # A sample as fine as the smallest pieces need also tells the size.
+        places, listed = materialize_with_total(places.sample(SAMPLES_PER_PIECE / MIN_PIECE_ROWS, 2**40), F.lit(1))
+        size = listed * MIN_PIECE_ROWS // SAMPLES_PER_PIECE
     partitions = shuffle_partitions(rows.sparkSession)
-    wanted = min(sampled // SAMPLES_PER_PIECE, partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    wanted = min(size // MIN_PIECE_ROWS, partitions * PIECES_PER_PARTITION, MAX_PIECES)
     if wanted < 2:
-        no_cuts = F.array(F.lit(None).cast(sample.schema["place"].dataType))
+        no_cuts = F.array(F.lit(None).cast(places.schema["place"].dataType))
         return Pieces(rows.withColumn(PIECE, F.lit(0)), 1, no_cuts)
 
-    thinned = sample.sample(wanted * SAMPLES_PER_PIECE / sampled, seed=2**40)
-    cut_table = materialize(_pick_cuts(thinned))
+    cut_table = materialize(_pick_cuts(places.sample(wanted * SAMPLES_PER_PIECE / listed, seed=0)))
     count, masses = cut_table.select(F.size("cuts"), F.size("masses")).first()
     if masses and _COPY not in order:
         # Identical rows fill a whole piece. Storing them with serial numbers lets a cut fall between them.
         in_mass = F.array_contains(cut_table.select("masses").scalar(), place)
         copies = scratch_table(rows.where(in_mass).withColumn(_COPY, F.monotonically_increasing_id()))
         numbered = rows.where(~in_mass).withColumn(_COPY, F.lit(0).cast("bigint")).union(copies)
-        pieces = cut_into_pieces(numbered, [*order, _COPY])
+        pieces = cut_into_pieces(numbered, [*order, _COPY], size)
         return replace(pieces, rows=pieces.rows.drop(_COPY))
 
     # A binary search for the number of cuts below each row, one projection per step.
@@ -126,7 +131,8 @@ def with_running_total(
 
     The rows are read several times, so pass stored ones.
     """
-    pieces = cut_into_pieces(rows, [*by, *order])
+    size = rows.count()
+    pieces = cut_into_pieces(rows, [*by, *order], size if size > MAX_UNCUT_TOTAL_ROWS else 0)
     so_far = Window.partitionBy(*by, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = pieces.rows.withColumn(name, F.sum(weight).over(so_far))
     if pieces.count > 1:

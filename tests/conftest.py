@@ -61,6 +61,7 @@ def tiny_pieces(monkeypatch) -> None:
     """Have even a few dozen rows cut into pieces, as a large table would be."""
     monkeypatch.setattr(ordered, "MIN_PIECE_ROWS", 4)
     monkeypatch.setattr(ordered, "SAMPLES_PER_PIECE", 3)
+    monkeypatch.setattr(ordered, "MAX_UNCUT_TOTAL_ROWS", 0)
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.seeded import Draws
-from footfall.operators import splits
+from footfall.operators import ordered, splits
 from footfall.plans.purchase import prospect_split
 from footfall.plans.sentiment import review_stratified_split
 from footfall.sources.tables import inline_table, read_table
@@ -54,6 +54,7 @@ def test_a_last_bucket_too_large_for_one_task_gives_the_same_split(spark, monkey
     expected = held_out(splits.stratified_split(rows, "id", "label"))
     monkeypatch.setattr(splits, "BUCKET_BITS", 1)
     monkeypatch.setattr(splits, "MAX_ROWS_FOR_PLAIN_RANK", 0)
+    monkeypatch.setattr(ordered, "MAX_UNCUT_TOTAL_ROWS", 0)
     assert held_out(splits.stratified_split(rows, "id", "label")) == expected
     assert len(held_out(splits.train_test_split(rows, "id"))) == 45_000
 
