@@ -29,7 +29,7 @@ FURNITURE_WORDS = tuple(
     "notice pagination popup promo related replies share sidebar social sponsored subscribe widget".split()
 )
 CONTENT_WORDS = ("article", "content", "entry", "main", "post", "story")
-_COMMON_TAGS = tuple("blockquote body div figure h1 h2 h3 h4 html li ol p pre section table td tr ul".split())
+_COMMON_TAGS = tuple("blockquote div figure h1 h2 h3 h4 li ol p pre section table td tr ul".split())
 
 # Telling words have a bit of the path vector each, and all others share the rest by hash. The two
 # kinds of word have a bit as well, so that what is learnt about one word carries over to its like.
@@ -77,9 +77,10 @@ _WRAPPER_BITS = sum(map(_bit, ("footer", "form", "header", "menu", "nav", "navba
 
 @lru_cache(maxsize=4096)
 def _entered(parent: Place, tag: str, hints: str) -> Place:
-    if tag in _INLINE:
+    # The two outermost elements may be left out, and their classes describe the page, not a part of it.
+    if tag in _INLINE or tag in ("html", "body"):
         return parent._replace(tag=tag, in_link=parent.in_link or tag == "a")
-    words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _HINT_WORD.findall(hints))}
+    words = {tag, *map(str.lower, _HINT_WORD.findall(hints))}
     if parent.zone == ARTICLE:
         words.discard("header")
     inherited = parent.path & ~(_WRAPPER_BITS | _bit("(furniture)")) if tag == "main" else parent.path

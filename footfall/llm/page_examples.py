@@ -69,16 +69,17 @@ class _Layout:
         count = chance.randint(1, min(len(self._article), _PARAGRAPHS_PER_LAYOUT))
         parts = [self._prose(text) + self._phrases() for text in chance.sample(self._article, count)]
         if chance.random() < 0.15:
-            fragment = chance.choice((parts[0], self._phrases(), self._words(1, 40), f"<p>{self._words(1, 9)}"))
-            return _nested(["html", "body"][: chance.randint(0, 2)], fragment)
-        if chance.random() < 0.5:
-            parts.insert(chance.randint(1, len(parts)), self._furniture())
+            return chance.choice((parts[0], self._phrases(), self._words(1, 40), f"<p>{self._words(1, 9)}"))
+        for place in (chance.randint(1, len(parts)), len(parts) + 1):
+            if chance.random() < 0.4:
+                parts.insert(place, self._furniture())
         if chance.random() < 0.8:
             parts.insert(0, _nested([chance.choice(("h1", "h1", "h2"))], self._words(1, 12)))
         body = self._marked("".join(parts), ("article", "main"), CONTENT_WORDS)
+        body = _nested(chance.choice(([], [], ["article"], ["main", "article"])), body)
         before, after = ("".join(self._furniture() for _ in range(chance.randint(0, 3))) for _ in range(2))
         whole = self._wrapped(before + body + after)
-        return _nested(["html", "body"], _nested(["main"] * (chance.random() < 0.2), whole))
+        return _nested(["main"] * (chance.random() < 0.2), whole)
 
     def _furniture(self) -> str:
         chance = self._chance
