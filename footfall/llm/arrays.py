@@ -46,14 +46,3 @@ def cut_strings(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The strings that lie between consecutive offsets in UTF-8 bytes, without copying them."""
     bounds = pa.py_buffer(np.ascontiguousarray(offsets, np.int64))
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(content))
-
-
-def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of half-open spans, as ordered spans that neither overlap nor touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if not merged or start > merged[-1][1]:
-            merged.append((start, end))
-        elif end > merged[-1][1]:
-            merged[-1] = merged[-1][0], end
-    return merged

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import merged_spans
 from footfall.llm.frames import stored, text_or_empty
 from footfall.llm.tasks import Columns, with_computed
 
@@ -112,7 +111,7 @@ def _scan(items: Items, window: int, texts: pa.Array, hits: pa.Array, item_ids:
             position = end
             spans.append((words_passed - length, words_passed))
             found |= holders
-        spans = merged_spans(spans)
+        spans = _merged(spans)
         result["n_words"].append(len(words))
         result["n_hit"].append(sum(end - start for start, end in spans))
         result["hits"].append(_located(spans, text) if spans else [])
@@ -120,6 +119,17 @@ def _scan(items: Items, window: int, texts: pa.Array, hits: pa.Array, item_ids:
     return result
 
 
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The union of half-open spans, as ordered spans that neither overlap nor touch."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if not merged or start > merged[-1][1]:
+            merged.append((start, end))
+        elif end > merged[-1][1]:
+            merged[-1] = merged[-1][0], end
+    return merged
+
+
 def _located(spans: list[tuple[int, int]], text: bytes) -> list[tuple[int, int, int, int]]:
     """Spans of words, each followed by its span of code points in the original text."""
     places = [word.span() for word in _WORD.finditer(text.decode())]

@@ -3,6 +3,9 @@
 Every window of words is represented by its anchor: the half-window inside it that has the smallest
 hash. Equal windows have equal anchors, and neighbouring windows mostly share one. A window whose
 anchor stands in no other document is therefore unique. Colliding hashes only let more text pass.
+
+What passes is cut into short passages at places that depend only on the words there. Copied text
+thus gives equal passages, and only the first document's need to be searched.
 """
 
 import math
@@ -14,35 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import merged_spans, run_offsets, scrambled
+from footfall.llm.arrays import owners, ranges, run_offsets, scrambled
 from footfall.llm.frames import stored
 from footfall.llm.tasks import Columns, in_slices, map_partitions, map_regrouped
 from footfall.llm.words import Words, run_hashes
+from footfall.operators.joins import join_salting_hot_keys
 from footfall.runtime.session import shuffle_partitions
 
 # The anchors of this much text, about a million, are compared in memory at once.
 TEXT_BYTES_PER_GROUP = 24 * 2**20
 
+_WINDOWS_PER_PASSAGE = 24
 # An anchor that is met more often than this counts as shared, even under a single id.
 _MOST_REPEATS = 64
 _ANCHORS = "anchor int, doc_id bigint, start int, windows smallint, is_shared boolean"
+_SPANS = "doc_id bigint, span bigint"
 _PASSAGES = "doc_id bigint, text_hash bigint, start int, n_words int, text string"
 _LOW_HALF = 2**32 - 1
 
 
-def shared_passages(texts: DataFrame, window: int, text_bytes: int) -> DataFrame:
-    """Distinct stretches of text that include every window which occurs under two different ids.
+def shared_passages(texts: DataFrame, window: int, text_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Passages that include every window which occurs under two different ids: originals and copies.
 
     ``texts`` has a non-null ``doc_id``, ``text_hash`` and ``text``, of ``text_bytes`` in all. So does
-    a passage, whose ``n_words`` words from word ``start`` on are joined by single spaces.
+    a passage, whose ``n_words`` words from word ``start`` on are joined by single spaces. A copy is
+    a passage that a smaller id has too, and comes without its text. No original is listed twice.
     """
     groups = max(math.ceil(text_bytes / TEXT_BYTES_PER_GROUP), shuffle_partitions(texts.sparkSession))
-    emit, keep = partial(_anchors, window, groups), partial(_shared_spans, window)
     # Where a record is sent depends on its neighbours, so a task that is run again must see the same order.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    spans = map_regrouped(ordered, emit, _ANCHORS, keep, "doc_id bigint, span bigint")
+    spans = map_regrouped(ordered, partial(_anchors, window, groups), _ANCHORS, _shared_spans, _SPANS)
     marked = texts.join(stored(spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))), "doc_id")
-    return map_partitions(marked, _cut_out, _PASSAGES).distinct()
+    digest = F.unhex(F.sha2("text", 256))
+    passages = stored(map_partitions(marked, partial(_cut_out, window), _PASSAGES).withColumn("digest", digest))
+
+    firsts = stored(passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    is_original = F.col("doc_id") == F.col("first_id")
+    judged = stored(
+        join_salting_hot_keys(passages, firsts, ["digest"], "copies").select(
+            "doc_id", "text_hash", "start", "n_words", F.when(is_original, F.col("text")).alias("text")
+        )
+    )
+    return stored(judged.dropna().distinct()), judged.where(F.col("text").isNull()).drop("text")
 
 
 def _anchors(window: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:
@@ -98,24 +114,31 @@ def _in_several_documents(
     return is_shared[run_of], first == np.arange(len(order))
 
 
-def _shared_spans(window: int, records: pa.Table) -> Columns:
-    """The spans of words under shared anchors, each as its start and end in one number."""
+def _shared_spans(records: pa.Table) -> Columns:
+    """The runs of windows under shared anchors, each as its start and its length in one number."""
     anchors, doc_ids, starts, windows, known = (column.to_numpy() for column in records.columns)
     is_shared, _ = _in_several_documents(anchors, doc_ids, known)
-    starts = starts[is_shared].astype(np.int64)
-    return {"doc_id": doc_ids[is_shared], "span": starts << 32 | (starts + windows[is_shared] + window - 1)}
+    return {"doc_id": doc_ids[is_shared], "span": starts[is_shared].astype(np.int64) << 32 | windows[is_shared]}
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in in_slices(batches):
-        passages = []
-        for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch["spans"])):
-            words = text.encode().split()
-            for start, end in merged_spans([divmod(span, 2**32) for span in spans.values.to_numpy().tolist()]):
-                # Different texts with one id get each other's spans, which may lie past their end.
-                if passage := words[start:end]:
-                    passages.append((row, start, len(passage), b" ".join(passage)))
-        if passages:
-            rows, starts, lengths, texts = map(list, zip(*passages))
-            identity = {name: batch[name].take(rows) for name in ("doc_id", "text_hash")}
-            yield {**identity, "start": starts, "n_words": lengths, "text": texts}
+        words = Words.of(batch["text"])
+        rows = owners(batch["spans"].value_lengths().to_numpy())
+        starts, counts = np.divmod(batch["spans"].flatten().to_numpy(), 2**32)
+        # Different texts with one id get each other's spans, which may lie past their end.
+        counts = np.clip(np.diff(words.first_words)[rows] - window + 1 - starts, 0, counts)
+        firsts = np.flatnonzero(np.bincount(ranges(words.first_words[rows] + starts, counts)))
+
+        openings = words._replace(starts=words.starts[firsts], ends=words.ends[firsts + min(window, 2) - 1])
+        opens_passage = (openings.hashes() % _WINDOWS_PER_PASSAGE == 0) | (np.diff(firsts, prepend=-2) > 1)
+        bounds = np.flatnonzero(opens_passage | np.isin(firsts, words.first_words))
+        firsts, lengths = firsts[bounds], np.diff(bounds, append=len(firsts)) + window - 1
+        rows = np.searchsorted(words.first_words, firsts, "right") - 1
+        content, extents = words.content.tobytes(), zip(words.starts[firsts], words.ends[firsts + lengths - 1])
+        yield {
+            **{name: batch[name].take(rows) for name in ("doc_id", "text_hash")},
+            "start": firsts - words.first_words[rows],
+            "n_words": lengths,
+            "text": [b" ".join(content[start:end].split()) for start, end in extents],
+        }

@@ -1,6 +1,7 @@
 """Removing every long run of words that a document with a smaller id already has.
 
-The result is exact: hashes decide where a suffix is sent, but the suffix trees compare the words.
+The result is exact. Short hashes only decide where a suffix is sent: the suffix trees compare the
+words themselves, and whole passages are merged beforehand by their SHA-256 digests.
 """
 
 from functools import partial
@@ -40,10 +41,11 @@ def remove_repeated_substrings(
         raise ValueError("a repeat needs at least one word")
     texts = docs.dropna(subset=["doc_id", "text"]).select(document_key().alias("key"), "text").select("key.*", "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passages = stored(shared_passages(texts, min_words, text_bytes))
+    originals, copies = shared_passages(texts, min_words, text_bytes)
     shuffle_bytes = max(SHUFFLE_SHARE * text_bytes, MIN_SHUFFLE_BYTES)
     repeats = (
-        later_occurrences(passages, min_words, shuffle_bytes, group_suffixes)
+        later_occurrences(originals, min_words, shuffle_bytes, group_suffixes)
+        .unionByName(_covering_runs(copies, min_words))
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .select(F.struct("doc_id", "text_hash").alias("key"), "starts")
@@ -52,6 +54,13 @@ def remove_repeated_substrings(
     return with_computed(marked, partial(_cut_repeats, min_words), _RESULT, "text", "repeats")
 
 
+def _covering_runs(copies: DataFrame, min_words: int) -> DataFrame:
+    """Just enough starts to cover each copied passage, whose leaves would all hang beside its original's."""
+    last = F.col("start") + F.col("n_words") - min_words
+    starts = F.array_append(F.sequence("start", last, F.lit(min_words)), last)
+    return copies.select("doc_id", "text_hash", F.explode(starts).alias("start"))
+
+
 def _maximal_repeats(starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Chain the repeats at sorted ``starts`` that overlap or touch, into their first and end words."""
     breaks = np.flatnonzero(np.diff(starts) > min_words)

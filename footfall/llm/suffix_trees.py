@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numeric import total
 from footfall.llm.arrays import ranges
 from footfall.llm.frames import stored
 from footfall.llm.tasks import Columns, in_slices, map_partitions, map_regrouped
@@ -91,13 +92,13 @@ def later_occurrences(
     """The ``doc_id``, ``text_hash`` and ``start`` of each leaf that is not its deep node's first document.
 
     Args:
-        passages: A stored table as :func:`footfall.llm.shared_passages.shared_passages` returns it.
+        passages: The originals of :func:`footfall.llm.shared_passages.shared_passages`.
         shuffle_bytes: About the most to shuffle at once. The groups take turns to stay within it.
         group_suffixes: About the most leaves to hold in one task's memory.
     """
-    size = passages.agg(F.sum(F.greatest(F.col("n_words") - depth + 1, F.lit(0))), F.sum(F.octet_length("text")))
-    suffixes, text_bytes = (total or 0 for total in size.first())
-    turns = math.ceil((text_bytes * depth + suffixes * _LEAF_BYTES) / shuffle_bytes) or 1
+    leaves, leaf_bytes = F.col("n_words") - depth + 1, F.octet_length("text") / F.col("n_words") * depth + _LEAF_BYTES
+    suffixes, all_bytes = passages.agg(total(leaves), total(leaves * leaf_bytes)).first()
+    turns = math.ceil(all_bytes / shuffle_bytes) or 1
     groups = max(math.ceil(suffixes / group_suffixes), turns * shuffle_partitions(passages.sparkSession))
     max_suffixes = max(suffixes // min(groups, MAX_CROWDED_PREFIXES), math.isqrt(group_suffixes))
     partitioning = _lengthen_prefixes(passages, _Partitioning(depth, groups, max_suffixes, {}))

@@ -93,9 +93,11 @@ def test_the_anchors_of_one_endless_word_crowd_no_group():
     assert np.bincount(groups.astype(int)).max() < 1_000
 
 
-def test_repeated_rows_enter_the_tree_once(spark):
-    texts = inline_table(spark, [(1, 0, prose(1, 20))] * 500, "doc_id bigint, text_hash bigint, text string")
-    assert shared_passages.shared_passages(texts.coalesce(1), 13, 10**5).count() == 1
+def test_copies_and_repeated_rows_enter_the_tree_once(spark):
+    rows = [(doc_id, 0, prose(1, 20)) for doc_id in range(5)] * 100
+    texts = inline_table(spark, rows, "doc_id bigint, text_hash bigint, text string")
+    originals, _ = shared_passages.shared_passages(texts.coalesce(1), 13, 10**5)
+    assert sum(passage.n_words - 12 for passage in originals.collect()) == 8
 
 
 @settings(deadline=None)
