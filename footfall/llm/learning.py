@@ -1,26 +1,24 @@
 """What the small NumPy models share: a bounded training sample, an activation and an optimiser."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import stored
-
 Arrays = Mapping[str, np.ndarray]
 
 
-def fetch_within_bytes(candidates: DataFrame, text: str, max_bytes: int, per: Sequence[str] = ()) -> pa.Table:
-    """The candidates with the lowest ``draw`` whose texts add up to at most ``max_bytes`` in each group.
+def fetch_within_bytes(candidates: DataFrame, text: str, max_bytes: int) -> pa.Table:
+    """The stored candidates with the lowest ``draw`` whose texts add up to at most ``max_bytes``.
 
     The caller bounds the number of candidates. Their draws must be distinct.
     """
-    rows = stored(candidates.withColumn("bytes", F.octet_length(text)).where(F.col("bytes") <= max_bytes))
-    so_far = F.sum("bytes").over(Window.partitionBy(*per).orderBy("draw"))
-    chosen = rows.select("draw", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes)
-    return rows.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
+    fitting = candidates.where(F.octet_length(text) <= max_bytes)
+    sizes = fitting.select("draw", F.octet_length(text).alias("bytes")).toArrow().sort_by("draw")
+    draws = sizes["draw"].filter(np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes).to_pylist()
+    return fitting.where(F.col("draw") <= max(draws, default=None)).toArrow().sort_by("draw")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -82,7 +82,7 @@ class BlockLabeller:
         drawn = pages.select("html", F.xxhash64("html", F.lit(seed)).alias("draw")).dropna()
         chosen = stored(top_rows(drawn.select("draw").distinct(), max_pages, F.col("draw")))
         candidates = drawn.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"])
-        sample = fetch_within_bytes(candidates, "html", max_bytes)
+        sample = fetch_within_bytes(stored(candidates), "html", max_bytes)
         return cls.train(list(training_examples(sample["html"].to_pylist(), seed)), seed)
 
     @classmethod

@@ -88,13 +88,14 @@ class ToxicityModel:
         known = labels.where(F.col("toxic").isin(0, 1)).dropna(subset="doc_id")
         verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("draw", draw)
         chosen = stack(top_rows(verdicts.where(F.col("toxic") == mark), max_rows // 2, draw) for mark in (0, 1))
-        candidates = (
+        candidates = stored(
             docs.select("doc_id", "text")
             .join(F.broadcast(stored(chosen)), "doc_id")
             .groupBy("draw", "toxic")
             .agg(F.max(text_or_empty()).alias("text"))
         )
-        sample = fetch_within_bytes(candidates, "text", max_bytes // 2, per=["toxic"])
+        classes = (candidates.where(F.col("toxic") == mark) for mark in (0, 1))
+        sample = pa.concat_tables(fetch_within_bytes(members, "text", max_bytes // 2) for members in classes)
         return cls.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
 
     @classmethod
