@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_overriding = threading.RLock()
+_setting_locks = {}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,8 +32,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. Threads take turns, so each restores the original."""
-    with _overriding:
+    """Apply settings for the length of a block. Threads take turns on each setting, so each restores the original."""
+    with ExitStack() as held:
+        for name in sorted(settings):
+            held.enter_context(_setting_locks.setdefault(name, threading.RLock()))
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

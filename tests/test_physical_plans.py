@@ -97,23 +97,17 @@ def test_texts_are_tokenised_once_and_scored_without_a_shuffle(spark, small_dir,
 def rows_read_from_files(spark, action) -> int:
     """The rows that all jobs of an action read from ``web_events``, eager ones included."""
     history = spark._jsparkSession.sharedState().statusStore()
-    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
-    def recent_executions() -> set[int]:
+    def latest_execution() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        last_fifty = history.executionsList(max(history.executionsCount() - 50, 0), 50)
-        return {run.executionId() for run in as_java(last_fifty)}
+        return history.executionsList().last().executionId()
 
-    earlier = max(recent_executions(), default=-1)
+    earlier = latest_execution()
     action()
-    read = 0
-    for run in (run for run in recent_executions() if run > earlier):
-        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(run).toSeq())}
-        for node in as_java(history.planGraph(run).allNodes()):
-            if node.name().startswith("Scan parquet") and "web_events" in node.desc():
-                [rows] = (metric for metric in as_java(node.metrics()) if metric.name() == "number of output rows")
-                read += int(re.sub(r"\D", "", values.get(rows.accumulatorId(), "0")))
-    return read
+    runs = (run for run in range(earlier + 1, latest_execution() + 1) if history.execution(run).isDefined())
+    graphs = "".join(history.planGraph(run).makeDotFile(history.executionMetrics(run)) for run in runs)
+    counts = re.findall(r"<b>Scan parquet.*number of output rows: ([\d,]+).*web_events", graphs)
+    return sum(int(count.replace(",", "")) for count in counts)
 
 
 @pytest.mark.parametrize(
