@@ -81,8 +81,9 @@ def drop_near_duplicates(
     _, components = _components(docs, shingle_words, radius, shard_size)
     key = unused_name(docs)
     keepers = components.where("is_root").select(F.col("first").alias(key))
-    keyed = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return keyed.join(keepers, key, "left_semi").drop(key)
+    # Only under the very type of the stored keys can the join reuse the shuffle that drops repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
 def _first(key: str) -> Column:

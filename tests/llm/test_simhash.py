@@ -62,11 +62,13 @@ def test_groups_agree_with_all_pairs(spark, corpus):
     assert_same_rows(simhash.group_near_duplicates(documents(spark, rows)), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays(spark, corpus, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows, expected = corpus
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).count("Exchange ") == 2
     assert_same_rows(kept, {entry for entry, found in zip(rows_of(docs), expected) if found[0] == found[2]})
 
 
