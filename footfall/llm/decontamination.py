@@ -6,29 +6,34 @@ automaton, so a document is scanned once, however many items there are. Nothing
 """
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache, partial
+from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.arrays import cut_strings, owners, ranges, utf8_bytes
+from footfall.llm.automaton import NO_WORD, Automaton
 from footfall.llm.frames import stored, text_or_empty
 from footfall.llm.tasks import Columns, with_computed
+from footfall.llm.words import Words
 
 WINDOW_WORDS = 10
-# An automaton takes about 500 times the size of its items' text, in every Python worker.
-AUTOMATON_TEXT_BYTES = 2**19
+# In every Python worker, an automaton takes 16 bytes per word of each window: some 25 times its text.
+AUTOMATON_TEXT_BYTES = 2**23
 
-_HITS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_HIT_FIELDS = ("first_word", "end_word", "start", "end")
+_HITS = f"array<struct<{', '.join(f'{name}: int' for name in _HIT_FIELDS)}>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, hits {_HITS}, item_ids array<string>"
-_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
-
-Items = tuple[tuple[str | None, str], ...]
+# Normalising replaces bytes one for one, so a word has the same offsets as in the original.
+_NORMAL_BYTES = np.frombuffer(
+    bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower(), np.uint8
+)
 
 
 def find_contamination(
@@ -62,9 +67,9 @@ def find_contamination(
     found = docs.withColumns({"hits": F.array().cast(_HITS), "item_ids": F.array().cast("array<string>")})
     for share in range(shares):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
-        scan = partial(_scan, tuple(map(tuple, own.collect())), window)
+        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(own.toArrow()), window)
         so_far = stored(found) if share else found
-        found = with_computed(so_far, scan, _FINDINGS, text_or_empty().cast("binary"), "hits", "item_ids")
+        found = with_computed(so_far, scan, _FINDINGS, text_or_empty(), "hits", "item_ids")
     return found
 
 
@@ -74,63 +79,87 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
+class _Benchmark(NamedTuple):
+    """The windows of some items as an automaton, and the way back from its nodes to the items."""
+
+    vocabulary: pa.Array
+    automaton: Automaton
+    window_nodes: np.ndarray
+    """The node of each window, in rising order."""
+    window_items: np.ndarray
+    item_ids: pa.Array
 
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "_Benchmark":
+        words = _normal_words(items["text"].combine_chunks())
+        numbered = words.strings().dictionary_encode()
+        sizes = np.diff(words.first_words)
+        lengths = np.minimum(sizes, window)
+        counts = sizes - lengths + (sizes > 0)
+        holders, firsts = owners(counts), ranges(words.first_words[:-1], counts)
+        automaton, nodes = Automaton.build(numbered.indices.to_numpy(), firsts, lengths[holders])
+        order = np.argsort(nodes)
+        return cls(numbered.dictionary, automaton, nodes[order], holders[order], items["item_id"].combine_chunks())
 
-def _spelled(words: list[bytes]) -> str:
-    """Words with a space on both sides of each, so that only whole words can match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+    def items_at(self, nodes: np.ndarray) -> list[str]:
+        """The ids of the items that have a window at any of the nodes."""
+        first, end = (np.searchsorted(self.window_nodes, np.unique(nodes), side) for side in ("left", "right"))
+        return self.item_ids.take(np.unique(self.window_items[ranges(first, end - first)])).drop_null().to_pylist()
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: Items, window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the items that have it. A worker builds it once."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text.encode()):
-            for start in range(max(len(words) - window, 0) + 1):
-                holders[_spelled(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, item_ids - {None}))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(items: Items, window: int, texts: pa.Array, hits: pa.Array, item_ids: pa.Array) -> Columns:
-    """Add the windows of ``items`` to what earlier passes found in each text."""
-    automaton, result = _automaton(items, window), defaultdict(list)
-    for text, earlier_hits, earlier_ids in zip(texts.to_pylist(), hits.to_pylist(), item_ids.to_pylist()):
-        words = _words(text)
-        spelled = _spelled(words)
-        spans, found = [(hit["first_word"], hit["end_word"]) for hit in earlier_hits], set(earlier_ids)
-        position = words_passed = 0
-        for end, (length, holders) in automaton.iter(spelled) if len(automaton) else ():
-            words_passed += spelled.count(" ", position, end)
-            position = end
-            spans.append((words_passed - length, words_passed))
-            found |= holders
-        spans = _merged(spans)
-        result["n_words"].append(len(words))
-        result["n_hit"].append(sum(end - start for start, end in spans))
-        result["hits"].append(_located(spans, text) if spans else [])
-        result["item_ids"].append(sorted(found))
-    return result
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _worker_benchmark(items: Broadcast, window: int) -> _Benchmark:
+    """Only the items' text is sent, and each Python worker builds the automaton once."""
+    return _Benchmark.of(items.value, window)
+
+
+def _normal_words(texts: pa.Array) -> Words:
+    content, offsets = utf8_bytes(texts)
+    return Words.of(cut_strings(_NORMAL_BYTES[content], offsets))
+
+
+def _scan(items: Broadcast, window: int, texts: pa.Array, hits: pa.Array, item_ids: pa.Array) -> Columns:
+    """Add the windows of ``items`` to the ``hits`` and ``item_ids`` that earlier passes found.
+
+    The automaton reads all texts as one stream of word numbers, with a gap after each text.
+    """
+    benchmark, words = _worker_benchmark(items, window), _normal_words(texts)
+    numbers = pc.index_in(words.strings(), benchmark.vocabulary).fill_null(NO_WORD).to_numpy()
+    starts, ends, nodes = benchmark.automaton.find(np.insert(numbers, words.first_words[1:], NO_WORD))
+    origins = words.first_words + np.arange(len(texts) + 1)
+
+    order, found = np.argsort(starts), item_ids.to_pylist()
+    bounds = np.searchsorted(starts[order], origins)
+    for row in np.flatnonzero(np.diff(bounds)):
+        found[row] = sorted({*found[row], *benchmark.items_at(nodes[order[bounds[row] : bounds[row + 1]]])})
+
+    earlier, shifts = hits.flatten(), origins[owners(hits.value_lengths().to_numpy())]
+    starts, ends = _union(
+        np.append(starts, earlier.field("first_word").to_numpy() + shifts),
+        np.append(ends, earlier.field("end_word").to_numpy() + shifts),
+    )
+    rows = np.searchsorted(origins, starts, "right") - 1
+    return {
+        "n_words": np.diff(words.first_words),
+        "n_hit": np.bincount(rows, ends - starts, len(texts)).astype(np.int64),
+        "hits": _located(texts, words, rows, starts - origins[rows], ends - origins[rows]),
+        "item_ids": found,
+    }
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ordered spans that neither overlap nor touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if not merged or start > merged[-1][1]:
-            merged.append((start, end))
-        elif end > merged[-1][1]:
-            merged[-1] = merged[-1][0], end
-    return merged
-
-
-def _located(spans: list[tuple[int, int]], text: bytes) -> list[tuple[int, int, int, int]]:
-    """Spans of words, each followed by its span of code points in the original text."""
-    places = [word.span() for word in _WORD.finditer(text.decode())]
-    return [(first, end, places[first][0], places[end - 1][1]) for first, end in spans]
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = starts > np.append(-1, ends)[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
+def _located(texts: pa.Array, words: Words, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Per text: its spans of words, each with its span of code points in the original."""
+    continuation_bytes = np.flatnonzero((words.content & 0xC0) == 0x80)
+    text_starts, first_words = utf8_bytes(texts)[1][rows] + rows, words.first_words[rows]
+    in_bytes = np.stack([text_starts, words.starts[first_words + firsts], words.ends[first_words + ends - 1]])
+    origin, start, end = in_bytes - np.searchsorted(continuation_bytes, in_bytes)
+    fields = [pa.array(values, pa.int32()) for values in (firsts, ends, start - origin, end - origin)]
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _HIT_FIELDS))

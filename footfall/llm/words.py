@@ -30,6 +30,11 @@ class Words(NamedTuple):
         starts, ends = np.ascontiguousarray(edges.reshape(-1, 2).T)
         return cls(content, starts, ends, np.searchsorted(starts, offsets))
 
+    def strings(self) -> pa.Array:
+        """Each word as text."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.content))
+        return cut_strings(self.content, edges).take(2 * np.arange(len(self.starts)))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is read eight bytes at a time."""
         padded = np.concatenate([self.content, np.zeros(_CHUNK, np.uint8)])

@@ -81,3 +81,20 @@ def test_dropping_scans_once_and_leaves_clean_rows_unchanged(spark, benchmark_it
 def test_empty_tables(spark, benchmark_items):
     assert find_contamination(documents(spark, []), benchmark_items).isEmpty()
     assert drop_contaminated(documents(spark, [row(1, LONG_ITEM)]), benchmark_items.limit(0)).count() == 1
+
+
+def test_no_window_reaches_from_one_document_into_the_next(spark, benchmark_items):
+    quoted = LONG_ITEM.split()
+    texts = [" ".join(quoted[:5]), "", " ".join(quoted[5:12]), "é la la", "La, la é 漢 la-la", None, "la"]
+    docs = documents(spark, [row(number, text) for number, text in enumerate(texts)]).coalesce(1)
+    found = find_contamination(docs, benchmark_items).orderBy("doc_id").collect()
+    passages = [[doc.text[hit.start : hit.end] for hit in doc.hits] for doc in found]
+    assert passages == [[], [], [], ["la la"], ["La, la", "la-la"], [], []]
+
+
+def test_a_benchmark_of_megabytes_takes_one_pass(spark):
+    items = [(number, prose(number, 100)) for number in range(4_000)]
+    docs = documents(spark, [row(1, f"{items[7][1]} and {items[3_999][1]}"), row(2, prose(-5_000, 200))])
+    found = find_contamination(docs, inline_table(spark, items, "item_id bigint, text string"))
+    assert not found.inputFiles()
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 200, ["3999", "7"]), (2, 0, [])])
