@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import stored
+from footfall.operators.joins import join_salting_hot_keys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of non-null nodes. Large-star and small-star steps (Kiveris et al.,
     2014) turn every component into a star in a logarithmic number of turns, without ever adding to
     the number of links. A node's neighbours are never gathered in one place: their minimum is a
-    partial aggregate, and adaptive execution splits the joins that hand it back.
+    partial aggregate, and the joins that hand it back are salted for the nodes with many links.
     """
     high, low = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = stored(links.select(high, low).where(F.col("high") != F.col("low")).distinct())
@@ -20,26 +21,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = stored(_lowest_neighbours(edges))
         if lowest.where(~F.col("settled")).isEmpty():
             return edges.toDF("node", "root")
-        edges = stored(_small_star(_large_star(edges, lowest)))
+        edges = stored(_small_star(stored(_large_star(edges, lowest))))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Per node: the ``lowest`` of itself and its neighbours, and whether it is a star's hub or tip."""
-    lowest = F.min("low")
+    """Per node: the ``lowest`` of itself and its neighbours, its ``links``, and whether it is a star's hub or tip."""
+    lowest, links = F.min("low"), F.count("*")
+    settled = (lowest == F.col("node")) | (links == 1)
     return (
         edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
         .groupBy("node")
-        .agg(lowest.alias("lowest"), ((lowest == F.col("node")) | (F.count("*") == 1)).alias("settled"))
+        .agg(lowest.alias("lowest"), links.alias("links"), settled.alias("settled"))
     )
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its lowest one."""
-    return edges.join(lowest, F.col("low") == F.col("node")).select("high", F.col("lowest").alias("low"))
+    joined = join_salting_hot_keys(edges, lowest.withColumnRenamed("node", "low"), ["low"], "links")
+    return joined.select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    lowest = stored(edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("links")))
+    joined = join_salting_hot_keys(edges, lowest, ["high"], "links")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from footfall.llm import simhash
 from footfall.llm.bk_tree import BKTree
 from footfall.llm.components import connected_components
+from footfall.operators import joins
 from footfall.sources.tables import inline_table
 from tests.llm.support import documents, odd_rows, prose, row
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -94,6 +95,14 @@ def test_a_long_chain_and_a_star_become_components(spark):
     assert_same_rows(connected_components(inline_table(spark, links * 2, "a bigint, b bigint")), expected)
 
 
+def test_hubs_keep_all_their_links_when_salted(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 10)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = spark.range(1, 600, numPartitions=4).selectExpr("id", "if(id < 300, 150L, 1000L) AS hub")
+    expected = [*((node, 1) for node in range(2, 300)), *((node, 300) for node in [*range(301, 600), 1000])]
+    assert_same_rows(connected_components(links), expected)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-40, 40), min_size=1, unique=True), st.lists(st.integers(-40, 40)), st.integers(0, 4))
 def test_a_tree_finds_just_the_nodes_within_the_radius(nodes, probes, radius):
