@@ -2,12 +2,13 @@
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.functions.numeric import finite
-from footfall.runtime.filesystem import exists, publish_text
+from footfall.runtime.filesystem import exists, move, publish_text
 
 # RFC 4180 quoting. Null is an empty field and the empty string is "". Times are whole seconds.
 CSV_OPTIONS = {
@@ -39,9 +40,10 @@ def read_files(
 class OutputFolder:
     """A folder that holds one subfolder of part files per output.
 
-    Writing an output creates the folder if need be and replaces the earlier output of that name.
-    A subfolder that something else put there is never replaced. Each method returns the stored
-    rows, to be read when they are needed.
+    Writing an output creates the folder if need be. Once it is complete, it takes the place of the
+    earlier output of that name, which is kept under ``_earlier``: nothing is ever deleted, and a
+    run that fails costs no result. A subfolder that something else put there is left alone. Each
+    method returns the stored rows, to be read when they are needed.
     """
 
     path: str
@@ -58,7 +60,7 @@ class OutputFolder:
 
     def parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Parquet, optionally in one folder per value of a column."""
-        return self._write(name, rows, "parquet", partitionBy=partition_by, partitionOverwriteMode="STATIC")
+        return self._write(name, rows, "parquet", partitionBy=partition_by)
 
     def _write(self, name: str, rows: DataFrame, file_format: str, **options) -> DataFrame:
         spark, target, claim = rows.sparkSession, f"{self.path}/{name}", f"{self.path}/_outputs/{name}"
@@ -66,5 +68,13 @@ class OutputFolder:
             if exists(spark, target):
                 raise FileExistsError(f"{target} is not an earlier output, so it is left alone")
             publish_text(spark, claim, "")
-        rows.write.save(target, file_format, mode="overwrite", **options)
+        if exists(spark, target):
+            version = f"{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+            draft = f"{self.path}/_drafts/{version}"
+            rows.write.save(draft, file_format, **options)
+            move(spark, target, f"{self.path}/_earlier/{version}")
+            move(spark, draft, target)
+            spark.catalog.refreshByPath(target)
+        else:
+            rows.write.save(target, file_format, **options)
         return read_files(spark, target, file_format, rows.schema)

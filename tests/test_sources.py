@@ -66,6 +66,18 @@ def test_writing_again_replaces_that_output_and_nothing_else(spark, tmp_path):
     assert other.count() == 2
 
 
+def test_a_replaced_output_is_kept_and_a_failed_rerun_changes_nothing(spark, tmp_path):
+    output = OutputFolder(str(tmp_path))
+    output.parquet("numbers", spark.range(9))
+    with pytest.raises(Exception, match="stopped"):
+        output.parquet("numbers", spark.range(1).select(F.raise_error("stopped").cast("int").alias("id")))
+    current = spark.read.parquet(str(tmp_path / "numbers"))
+    assert current.count() == 9
+    assert rows_of(output.parquet("numbers", current.where("id = 4"))) == [(4,)]
+    (earlier,) = (tmp_path / "_earlier" / "numbers").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 9
+
+
 def test_a_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
     write_parquet(tmp_path / "numbers" / "mine.parquet", "id bigint", [(7,)])
     with pytest.raises(FileExistsError, match="left alone"):
