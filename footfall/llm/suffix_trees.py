@@ -6,16 +6,19 @@ subtrees are expanded from the top, one word at a time. An internal node that is
 deep is a repeat of at least that length, and its leaves are all its occurrences. Deeper nodes
 hold some of the same leaves, so the tree is not expanded further: a longer repeat shows as leaves
 at consecutive positions, which chain into the maximal one.
+
+Neighbouring suffixes have all but one of their words in common. Prefixes are therefore hashed so
+that those of neighbours mostly collide: their subtrees share a group, and their words travel once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,8 @@ MAX_CROWDED_PREFIXES = 2**21
 _LEAVES = "doc_id bigint, text_hash bigint, start int"
 _LEAF_BYTES = 32
 _PASSAGE_SLICE_BYTES = 2**20
+# A hash stands for many prefixes. Several hashes to a group keep the groups even.
+_HASHES_PER_GROUP = 2
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class _Partitioning:
     depth: int
     groups: int
     max_suffixes: int
-    """A prefix that starts more suffixes than this is crowded."""
+    """Prefixes of one hash that start more suffixes than this are crowded."""
     crowded: dict[int, pa.Table]
     """By length: each crowded ``prefix`` as a hash, its ``suffixes``, and the ``first_id`` that has it."""
 
@@ -55,7 +60,7 @@ class _Partitioning:
         word_hashes, under_crowded = words.hashes(), np.arange(len(firsts))
         prefixes = np.empty(len(firsts), np.int64)
         for length in _prefix_lengths(self.depth):
-            prefixes[under_crowded] = run_hashes(word_hashes, length).view(np.int64)[firsts[under_crowded]]
+            prefixes[under_crowded] = _prefix_hashes(word_hashes, firsts[under_crowded], length, self.depth)
             if length not in self.crowded:
                 break
             known = self.crowded[length]["prefix"].to_numpy()
@@ -100,19 +105,30 @@ def later_occurrences(
     suffixes, all_bytes = passages.agg(total(leaves), total(leaves * leaf_bytes)).first()
     turns = math.ceil(all_bytes / shuffle_bytes) or 1
     groups = max(math.ceil(suffixes / group_suffixes), turns * shuffle_partitions(passages.sparkSession))
-    max_suffixes = max(suffixes // min(groups, MAX_CROWDED_PREFIXES), math.isqrt(group_suffixes))
+    max_suffixes = max(suffixes // min(groups * _HASHES_PER_GROUP, MAX_CROWDED_PREFIXES), math.isqrt(group_suffixes))
     partitioning = _lengthen_prefixes(passages, _Partitioning(depth, groups, max_suffixes, {}))
 
     def leaves_of(turn: int) -> DataFrame:
         emit = partial(_suffixes, partitioning, turn, turns)
-        return map_regrouped(passages, emit, f"{_LEAVES}, suffix string", partial(_later_leaves, depth), _LEAVES)
+        return map_regrouped(passages, emit, f"{_LEAVES}, text string", partial(_later_leaves, depth), _LEAVES)
 
     return stack(stored(leaves_of(turn)) for turn in range(turns))
 
 
 def _prefix_lengths(depth: int) -> list[int]:
-    """Lengths double, so that few passes reach the full depth."""
-    return [*(2**power for power in range((depth - 1).bit_length())), depth]
+    """What a prefix has beyond half the depth doubles, so that few passes reach the full depth."""
+    lengths = (depth // 2 + 2**power for power in range(depth.bit_length()))
+    return [*(length for length in lengths if length < depth), depth]
+
+
+def _prefix_hashes(word_hashes: np.ndarray, firsts: np.ndarray, length: int, depth: int) -> np.ndarray:
+    """A hash of each prefix: the least of the runs of words inside it, most of which the next prefix has too.
+
+    At the full depth it is the hash of the whole prefix, since a crowded one must stand for a single node.
+    """
+    shifts = depth // 2 if length < depth else 0
+    runs = run_hashes(word_hashes, length - shifts).view(np.int64)
+    return reduce(np.minimum, (runs[firsts + shift] for shift in range(shifts + 1)))
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -149,7 +165,10 @@ def _count_prefixes(partitioning: _Partitioning, batches: Iterator[pa.RecordBatc
 def _suffixes(
     partitioning: _Partitioning, turn: int, turns: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, Columns]]:
-    """The suffixes of the groups whose turn it is, each with as many words as the tree is deep."""
+    """The suffixes of the groups whose turn it is, each with as many words as the tree is deep.
+
+    Consecutive suffixes that go to one group make one record, whose text holds all of them.
+    """
     for batch in in_slices(batches, max_bytes=_PASSAGE_SLICE_BYTES):
         words = Words.of(batch["text"])
         rows, firsts = words.windows(partitioning.depth)
@@ -157,13 +176,17 @@ def _suffixes(
         starts = firsts - words.first_words[rows] + batch["start"].to_numpy()[rows]
         dealt = partitioning.deal(words, firsts, doc_ids, starts)
         sent, groups = dealt[:, dealt[1] % turns == turn]
+        opens_record = np.ones(len(sent), bool)
+        opens_record[1:] = (np.diff(sent) != 1) | (np.diff(rows[sent]) != 0) | (np.diff(groups) != 0)
+        bounds = np.flatnonzero(opens_record)
+        leading, counts = sent[bounds], np.diff(bounds, append=len(sent))
         yield (
-            groups,
+            groups[bounds],
             {
-                "doc_id": doc_ids[sent],
-                "text_hash": batch["text_hash"].take(rows[sent]),
-                "start": starts[sent],
-                "suffix": words.spelled(firsts[sent], partitioning.depth),
+                "doc_id": doc_ids[leading],
+                "text_hash": batch["text_hash"].take(rows[leading]),
+                "start": starts[leading],
+                "text": words.spelled(firsts[leading], counts + partitioning.depth - 1),
             },
         )
 
@@ -183,10 +206,16 @@ def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later_leaves(depth: int, group: pa.Table) -> Columns:
-    words = pc.split_pattern(group["suffix"].combine_chunks(), " ", max_splits=depth - 1).flatten()
-    leaves, nodes = deep_nodes(words.dictionary_encode().indices.to_numpy().reshape(-1, depth))
-    doc_ids = group["doc_id"].to_numpy()[leaves]
-    first_ids = np.full(len(group), np.iinfo(np.int64).max)
+    words = Words.of(group["text"].combine_chunks())
+    rows, firsts = words.windows(depth)
+    numbers = words.strings().dictionary_encode().indices.to_numpy()
+    leaves, nodes = deep_nodes(sliding_window_view(numbers, depth)[firsts])
+    doc_ids = group["doc_id"].to_numpy()[rows[leaves]]
+    first_ids = np.full(len(firsts), np.iinfo(np.int64).max)
     np.minimum.at(first_ids, nodes, doc_ids)
     later = leaves[doc_ids > first_ids[nodes]]
-    return {name: group[name].to_numpy()[later] for name in ("doc_id", "text_hash", "start")}
+    records = rows[later]
+    return {
+        **{name: group[name].to_numpy()[records] for name in ("doc_id", "text_hash")},
+        "start": group["start"].to_numpy()[records] + firsts[later] - words.first_words[records],
+    }

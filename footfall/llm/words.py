@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import cut_strings, owners, ranges, scrambled, utf8_bytes
+from footfall.llm.arrays import cut_strings, offsets_of, owners, ranges, scrambled, utf8_bytes
 
 _CHUNK = 8
 _CHUNK_MASKS = np.array([256**size - 1 for size in range(_CHUNK + 1)], np.uint64)
@@ -57,11 +57,11 @@ class Words(NamedTuple):
         counts = np.maximum(np.diff(self.first_words) - length + 1, 0)
         return owners(counts), ranges(self.first_words[:-1], counts)
 
-    def spelled(self, firsts: np.ndarray, length: int) -> pa.Array:
-        """Runs of ``length`` words as text, each word with the white space that follows it."""
+    def spelled(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Runs of ``lengths`` words as text, each word with the white space that follows it."""
         words = cut_strings(self.content, np.append(self.starts, len(self.content)))
-        content, offsets = utf8_bytes(words.take((firsts[:, None] + np.arange(length)).ravel()))
-        return cut_strings(content, offsets[::length])
+        content, offsets = utf8_bytes(words.take(ranges(firsts, lengths)))
+        return cut_strings(content, offsets[offsets_of(lengths)])
 
 
 def run_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:

@@ -87,6 +87,35 @@ def test_a_passage_and_a_word_in_most_documents_crowd_no_group(spark):
     assert np.bincount(groups).max() < 5 * 140
 
 
+def suffix_records(texts, depth, groups):
+    ids = list(range(len(texts)))
+    batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "start": [0] * len(texts), "text": texts})
+    none_crowded = dict.fromkeys(range(depth + 1), pa.table({"prefix": pa.array([], pa.int64())}))
+    partitioning = suffix_trees._Partitioning(depth, groups, 10**6, none_crowded)
+    [(_, records)] = suffix_trees._suffixes(partitioning, 0, 1, [batch])
+    return rows_of(pa.table(records))
+
+
+def test_neighbouring_suffixes_share_their_words_on_the_way_to_a_group():
+    text = prose(1, 5_000)
+    records = [(start, words_of(sent)) for _, _, start, sent in suffix_records([text], 13, 100_000)]
+    words, suffixes = words_of(text), [start + step for start, sent in records for step in range(len(sent) - 12)]
+    assert suffixes == list(range(5_000 - 12))
+    assert all(sent == words[start : start + len(sent)] for start, sent in records)
+    assert sum(len(sent) for _, sent in records) < 5 * 5_000
+
+
+def test_a_record_of_suffixes_ends_with_its_passage():
+    records = suffix_records(["a b c d", "e f", "g h i"], 3, 1)
+    assert records == [(0, 0, 0, "a b c d "), (2, 2, 0, "g h i ")]
+
+
+def test_crowded_prefixes_among_odd_rows(spark):
+    rows = [row(n, f"{prose(n, n % 9)} {prose(400, 15)} {prose(500 + n, 5)}") for n in range(200)]
+    rows += [*rows[:20], row(300, "la " * 500), row(301, "la " * 13)]
+    assert_agrees(spark, [*rows, *odd_rows()], 13, group_suffixes=50)
+
+
 def test_the_anchors_of_one_endless_word_crowd_no_group():
     batch = pa.record_batch({"doc_id": [1], "text": ["la " * 50_000]})
     [(groups, _)] = shared_passages._anchors(13, 100, [batch])
