Number paths from their summaries in page_revenue_attribution

Symptom: The page_revenue_attribution query read 27.5 million rows for 5 million events.
Evidence: The running total that numbers paths scanned all 4.8 million stored events four times: to count, to pick cuts, to carry totals across cuts and to sort. Visits that lead to no purchase were then shuffled, stored and read twice.
Fix: Each piece of a user's history is summed up where it is sorted, without the events that can lead to no purchase. The running total now runs over those summaries, so the stored events are scanned twice. Busy users are still split.
Effect: at 1 GB of input CPU 920 -> 766 s, shuffle 4.44 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.52 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3612 -> 2685 s, shuffle 27.22 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 15.92 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 926 -> 728 s, shuffle 4.31 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.47 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,40 +1,42 @@
 """Crediting each purchase's revenue to the pages that led to it.
 
 A purchase's path is all its user's events since their previous purchase, or else the purchase
-itself. Paths can be of any length, so they are numbered by a running total that splits busy users,
-and are never gathered.
+itself. Paths can be of any length, so they are never gathered. The events are cut into pieces that
+split busy users, and each stretch, the part of a path that lies in one piece, is summed up there.
+A running total over these summaries then tells which stretches make up a path.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.domain import PURCHASE
 from footfall.functions.numeric import finite, total
 from footfall.operators.joins import join_salting_hot_keys
-from footfall.operators.ordered import with_running_total
+from footfall.operators.ordered import PIECE, cut_into_pieces, with_running_total
 from footfall.runtime.workspace import scratch_table
 
-_PATH = ["user_id", "path"]
+_STRETCH = ["user_id", "piece", "stretch"]
 
 
 def attribute_revenue(events: DataFrame) -> DataFrame:
     """Per page on any path: its ``touches``, and its revenue by first touch, last touch and equal shares."""
     visits = scratch_table(_visits_per_path(events))
     leads_up = ~F.col("is_purchase")
-    paths = visits.groupBy(*_PATH).agg(
-        F.max("value").alias("path_value"),
-        total(F.when(leads_up, F.col("touches"))).alias("length"),
-        F.min("first").alias("path_first"),
-        F.coalesce(F.max(F.when(leads_up, F.col("last"))), F.max("last")).alias("path_last"),
+    stretches = visits.groupBy(*_STRETCH).agg(
+        F.max("value").alias("value"),
+        total(F.when(leads_up, F.col("touches"))).alias("touches"),
+        F.min("first").alias("first"),
+        F.max(F.when(leads_up, F.col("last"))).alias("last_touch"),
+        F.max("last").alias("last"),
         F.count("*").alias("pages"),
     )
-    bought = scratch_table(paths.where(F.col("path_value").isNotNull()))
+    bought = scratch_table(_whole_paths(scratch_table(stretches)).where(F.col("path_value").isNotNull()))
 
     def credit(share: Column) -> Column:
         return total(F.col("path_value") * share.cast("double"))
 
     return (
-        join_salting_hot_keys(visits, bought, _PATH, "pages")
+        join_salting_hot_keys(visits, bought, _STRETCH, "pages")
         .where(leads_up | (F.col("length") == 0))
         .groupBy("page")
         .agg(
@@ -47,15 +49,44 @@ def attribute_revenue(events: DataFrame) -> DataFrame:
 
 
 def _visits_per_path(events: DataFrame) -> DataFrame:
-    """Per path and page: the ``touches`` and the ``first`` and ``last`` of them; purchases apart, with a ``value``."""
+    """Per stretch of a path and page: the ``touches`` and the ``first`` and ``last`` of them.
+
+    Purchases stand apart, with a ``value``. Within a user's piece, ``stretch`` rises with time.
+    """
     is_purchase = F.col("event").eqNullSafe(PURCHASE)
     value = F.when(is_purchase, F.coalesce(finite(F.col("price")), F.lit(0.0)))
     facts = F.struct("user_id", "ts", "page", is_purchase.alias("is_purchase"), value.alias("value"))
     once = events.groupBy("event_id").agg(F.min_by(facts, "received_at").alias("facts"))
     timed = scratch_table(once.select("event_id", "facts.*").dropna(subset=["user_id", "ts"]))
-    ends_path, moment = F.col("is_purchase").cast("int"), F.struct("ts", "event_id")
+    pieces, moment = cut_into_pieces(timed, ["user_id", "ts", "event_id"]), F.struct("ts", "event_id")
+    backwards = Window.partitionBy("user_id", PIECE).orderBy(F.desc("ts"), F.desc("event_id"))
+    purchases_ahead = F.count_if("is_purchase").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    # With no purchase ahead in its piece, an event can be on a path only if its user goes on in the next.
+    may_be_on_path = (F.col("stretch") < 0) | (F.col("user_id") == pieces.last_row["user_id"])
     return (
-        with_running_total(timed, ["user_id"], ["ts", "event_id"], ends_path, "purchases")
-        .groupBy("user_id", (F.col("purchases") - ends_path).alias("path"), "is_purchase", "page", "value")
-        .agg(F.count("*").alias("touches"), F.min(moment).alias("first"), F.max(moment).alias("last"))
+        pieces.rows.withColumn("stretch", -purchases_ahead)
+        .where(may_be_on_path)
+        .withColumnRenamed(PIECE, "piece")
+        .groupBy(*_STRETCH, "is_purchase", "page")
+        .agg(
+            F.max("value").alias("value"),
+            F.count("*").alias("touches"),
+            F.min(moment).alias("first"),
+            F.max(moment).alias("last"),
+        )
+    )
+
+
+def _whole_paths(stretches: DataFrame) -> DataFrame:
+    """Each stretch with the value, length and both ends of its path, which has at most one stretch per piece."""
+    ends_path = F.col("value").isNotNull().cast("int")
+    numbered = with_running_total(stretches, ["user_id"], ["piece", "stretch"], ends_path, "purchases")
+    path = Window.partitionBy("user_id", "path")
+    return numbered.withColumn("path", F.col("purchases") - ends_path).select(
+        *_STRETCH,
+        "pages",
+        F.max("value").over(path).alias("path_value"),
+        F.sum("touches").over(path).alias("length"),
+        F.min("first").over(path).alias("path_first"),
+        F.coalesce(F.max("last_touch").over(path), F.max("last").over(path)).alias("path_last"),
     )

@@ -1,7 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -94,6 +94,16 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The input rows of all stages of an action, those of stored intermediate results included."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def file_text(folder: Path, suffix: str) -> str:
     """The part files of an output, joined in the order of their names."""
     return "".join(path.read_bytes().decode() for path in sorted(folder.glob(f"part-*{suffix}")))
