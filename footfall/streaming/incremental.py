@@ -14,10 +14,14 @@ from footfall.domain import SESSION_GAP_MINUTES
 from footfall.functions.times import epoch_day, epoch_seconds, from_epoch_seconds
 from footfall.operators.sessions import activity_cells, gap_seconds, merge_spans, session_number, timed_events
 from footfall.operators.traffic import hourly_volume, revenue
+from footfall.runtime.parallel import BROADCAST_BYTES
 from footfall.runtime.workspace import cached
 from footfall.sources.stored_table import StoredTable
 from footfall.sources.tables import SCHEMAS
 
+# About what one id takes in the hash table of a broadcast join.
+_BROADCAST_ID_BYTES = 64
+
 
 class IncrementalTable(ABC):
     """A stored table that knows how a load of events changes it."""
@@ -124,14 +128,7 @@ class EventStore(IncrementalTable):
         super().__init__(spark, folder, schema, epoch_day(F.col("received_at")), key=["event_id"])
 
     def _take(self, load: int, events: DataFrame) -> None:
-        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
-
-        def delivered_again(stored: DataFrame) -> DataFrame:
-            in_range = stored.where(F.col("event_id").between(lowest, highest))
-            return in_range.join(events.select("event_id").distinct(), "event_id", "left_semi")
-
-        days = self.stored.partitions_of(delivered_again(self.read()))
-        with cached(delivered_again(self.stored.read(days))) as known:
+        with cached(events.select("event_id").distinct()) as ids, cached(self._look_up(ids)) as known:
             details = [name for name in known.columns if name not in ("event_id", "deliveries")]
             earliest = F.min_by(F.struct(*details), "received_at").alias("earliest")
             merged = (
@@ -140,3 +137,19 @@ class EventStore(IncrementalTable):
                 .agg(earliest, F.sum("deliveries").alias("deliveries"))
             )
             self.stored.amend(load, merged.select("event_id", "earliest.*", "deliveries"), known)
+
+    def _look_up(self, ids: DataFrame) -> DataFrame:
+        """The stored events that have one of the ``ids``. These are read three times, so pass cached ones."""
+        if not self.stored.partitions():
+            return self.read()
+        lowest, highest, count = ids.agg(F.min("event_id"), F.max("event_id"), F.count("*")).first()
+        if count * _BROADCAST_ID_BYTES > BROADCAST_BYTES:
+            # Cached ids compress so well that Spark could take millions of them for a small table.
+            ids = ids.hint("merge")
+
+        def delivered_again(stored: DataFrame) -> DataFrame:
+            in_range = stored.where(F.col("event_id").between(lowest, highest))
+            return in_range.join(ids, "event_id", "left_semi")
+
+        days = self.stored.partitions_of(delivered_again(self.read()))
+        return delivered_again(self.stored.read(days))

@@ -6,9 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sources import stored_table
+from footfall.sources.tables import read_table
+from footfall.streaming import incremental
 from footfall.streaming.incremental import EventStore, HourlyPageTable, SessionTable
 from tests.brute_force import session_spans
-from tests.support import NAN, assert_same_rows, at, click, rows_in_files, rows_of, table
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    click,
+    physical_plan,
+    rows_in_files,
+    rows_of,
+    rows_read,
+    table,
+    write_tables,
+)
 
 DAY = 86_400
 
@@ -74,6 +87,28 @@ def test_an_earlier_delivery_that_comes_later_takes_the_event_s_place(spark, tmp
     assert_same_rows(store.read(), [(*first, 3)])
 
 
+def test_the_event_store_reads_its_first_load_once_and_later_ones_twice(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+
+    def passes_over(load, ids):
+        data_dir = write_tables(tmp_path / str(load), web_events=[click(n, 1, n) for n in ids])
+        return round(rows_read(spark, lambda: store.apply(load, read_table(spark, data_dir, "web_events"))) / len(ids))
+
+    assert (passes_over(1, range(100)), passes_over(2, range(90, 5_000))) == (1, 2)
+    assert store.read().where("deliveries = 2").count() == 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_the_event_store_takes_empty_loads_null_ids_and_copies(spark, tmp_path, deliver, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(incremental, "BROADCAST_BYTES", broadcast_bytes)
+    store = EventStore(spark, str(tmp_path))
+    blank, no_id, other = click(1, None, None, None, None, None), click(None, 2, 5), click(2, 2, DAY)
+    for load, rows in enumerate([[], [blank, blank, no_id], [], [no_id, no_id], [blank, other]]):
+        deliver(store, load, *rows)
+    assert_same_rows(store.read(), [(*blank, 3), (*no_id, 1), (*no_id, 2), (*other, 1)])
+    assert ("SortMergeJoin" in physical_plan(store._look_up(spark.range(3).toDF("event_id")))) == (not broadcast_bytes)
+
+
 @pytest.mark.parametrize("kind", [SessionTable, EventStore])
 def test_a_load_writes_in_proportion_to_its_own_rows(spark, tmp_path, deliver, kind):
     target = kind(spark, str(tmp_path))
