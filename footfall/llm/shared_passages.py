@@ -55,10 +55,13 @@ def shared_passages(texts: DataFrame, window: int, text_bytes: int) -> tuple[Dat
     is_original = F.col("doc_id") == F.col("first_id")
     judged = stored(
         join_salting_hot_keys(passages, firsts, ["digest"], "copies").select(
-            "doc_id", "text_hash", "start", "n_words", F.when(is_original, F.col("text")).alias("text")
+            "doc_id", "text_hash", "start", "n_words", F.when(is_original, F.col("text")).alias("text"), "copies"
         )
     )
-    return stored(judged.dropna().distinct()), judged.where(F.col("text").isNull()).drop("text")
+    # Repeated rows list an original several times. A passage that was counted once needs no shuffle to rule that out.
+    listed, is_alone = judged.dropna(), F.col("copies") == 1
+    originals = listed.where(is_alone).unionByName(listed.where(~is_alone).distinct())
+    return stored(originals.drop("copies")), judged.where(F.col("text").isNull()).drop("text", "copies")
 
 
 def _anchors(window: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Columns]]:

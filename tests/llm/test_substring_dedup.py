@@ -1,6 +1,7 @@
 """The partitioned suffix tree against a dictionary of all windows."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from footfall.llm.substring_dedup import remove_repeated_substrings
 from footfall.llm.words import Words
 from footfall.sources.tables import inline_table
 from tests.llm.support import documents, odd_rows, prose, row
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stages_of
 
 
 def words_of(text):
@@ -129,6 +130,18 @@ def test_copies_and_repeated_rows_enter_the_tree_once(spark):
     assert sum(passage.n_words - 12 for passage in originals.collect()) == 8
 
 
+def test_originals_that_have_no_equal_are_not_shuffled_again(spark):
+    rows = [(n, 0, f"start{n} {prose(1, 11)} end{n}") for n in range(50)] + [(50, 0, prose(2, 13))] * 2
+    rows.append((51, 0, prose(2, 13)))
+    texts = inline_table(spark, rows, "doc_id bigint, text_hash bigint, text string")
+    with patch.object(shared_passages, "stored", wraps=shared_passages.stored) as stored:
+        originals, copies = shared_passages.shared_passages(texts.coalesce(1), 13, 10**5)
+    assert rows_of(originals.where("doc_id >= 50")) == [(50, 0, 0, 13, prose(2, 13))]
+    assert rows_of(copies) == [(51, 0, 0, 13)]
+    [last_step] = stored.call_args.args
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, last_step.collect)) <= 2 < originals.count()
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.integers(0, 2)] * 3), min_size=1, max_size=30))
 def test_deep_nodes_hold_exactly_the_equal_suffixes(suffixes):

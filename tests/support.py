@@ -94,14 +94,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The input rows of all stages of an action, those of stored intermediate results included."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and return Spark's counters for each of its stages."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The input rows of all stages of an action, those of stored intermediate results included."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def file_text(folder: Path, suffix: str) -> str:
